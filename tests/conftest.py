@@ -1,10 +1,12 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import OddTables, land
 from wakeline.session import build_session
 
 
@@ -34,3 +36,37 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    """The rows of small, awkward input tables. TEST_SEED draws other ones."""
+    return OddTables(int(os.environ.get("TEST_SEED", 1))).build()
+
+
+@pytest.fixture(scope="session")
+def data_dirs(spark, data_root, odd_rows, tmp_path_factory) -> dict[str, Path]:
+    """Three sets of input tables: the `sample`, the `odd` rows, and `empty` ones."""
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    for table, rows in odd_rows.items():
+        land(odd, table, rows[: len(rows) // 2])
+        land(odd, table, rows[len(rows) // 2 :])
+        land(empty, table, [])
+    return {"sample": data_root / "sf0.01", "odd": odd, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request, spark):
+    """Start all selected cases of a slow test at once, a few at a time.
+
+    On small tables a query mostly waits for planning, so several share the session well.
+    `run_ahead(test, check)` gives, for each case's parameters, the future of `check` on them.
+    """
+    with ThreadPoolExecutor(max_workers=5) as pool:
+
+        def start(test, check):
+            cases = [item.callspec.params for item in request.session.items if item.function is test]
+            return {frozenset(case.values()): pool.submit(check, **case) for case in cases}
+
+        yield start
+        pool.shutdown(cancel_futures=True)

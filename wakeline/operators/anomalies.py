@@ -4,8 +4,6 @@ A move is a change of the field from one finite value to another; its size is th
 logarithm of their ratio, so halving and doubling are equally large.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +22,11 @@ JUMP_TIMES_WIDE = 1.5
 _SLIP_TOLERANCE = 1e-6
 
 
-class MoveModel(NamedTuple):
-    """What is usual: the size that 99% of moves stay within, and the moves of a median minute."""
-
-    wide_move: float | None
-    moves_per_minute: int | None
-
-
 def value_moves(committed: DataFrame, snapshot: DataFrame, field: str) -> DataFrame:
-    """Every move of a row field in log order, with `old_value`, `new_value` and their `ratio`."""
+    """Every move of a row field in log order, with `old_value`, `new_value` and their `ratio`.
+
+    `is_mass` marks the moves of a mass update.
+    """
     values = committed.unionByName(snapshot).select(
         *RECORD_ID,
         "id",
@@ -40,49 +34,52 @@ def value_moves(committed: DataFrame, snapshot: DataFrame, field: str) -> DataFr
         F.timestamp_millis("commit_ms").alias("commit_ts"),
         F.when(~is_delete(), finite(F.col("row")[field])).alias("new_value"),
     )
-    return (
+    moves = checkpointed(
         in_order(values, ["id"], ["log_pos"], old_value=previous("new_value"))
         .where(F.col("old_value") != F.col("new_value"))
         .withColumn("ratio", F.try_divide("new_value", "old_value"))
     )
+    return _with_mass_updates(moves)
 
 
-def learn_moves(moves: DataFrame) -> DataFrame:
-    """The one-row table of a `MoveModel`. Slipped decimal points are not learned as usual."""
-    minutes = moves.groupBy(period_start("commit_ts", MINUTE)).count()
-    return moves.where(~_is_decimal_slip()).select(
-        F.percentile_approx(_size(F.col("ratio")), 0.99).alias("wide_move"),
-        minutes.select(F.percentile_approx("count", 0.5)).scalar().alias("moves_per_minute"),
+def _with_mass_updates(moves: DataFrame) -> DataFrame:
+    minute = period_start("commit_ts", MINUTE).alias("minute")
+    usual = moves.groupBy(minute).count().select(F.percentile_approx("count", 0.5)).scalar()
+    batched = moves.withColumn("batch", F.struct(minute, F.round("ratio", 3).alias("ratio")))
+    mass_updates = (
+        batched.groupBy("batch")
+        .agg(F.count_distinct("id").alias("rows"))
+        .where(F.col("rows") >= F.greatest(F.lit(MASS_MIN_ROWS), MASS_TIMES_USUAL * usual))
     )
+    marked = dimension_join(batched, mass_updates, ["batch"], spread_by=RECORD_ID, how="left")
+    return marked.select(*moves.columns, F.isnotnull("rows").alias("is_mass"))
 
 
-def suspect_moves(moves: DataFrame, model: MoveModel) -> DataFrame:
-    """The suspect ones among checkpointed moves, each with the first `reason` that applies.
+def learn_moves(moves: DataFrame) -> DataFrame:
+    """One row with the size of the `median_move` and of the `wide_move` that 99% stay within.
+
+    Mass updates and slipped decimal points are left out, so that faults are not learned as usual.
+    """
+    sizes = F.percentile_approx(_size(F.col("ratio")), [0.5, 0.99])
+    ordinary = moves.where(~F.col("is_mass") & ~_is_decimal_slip())
+    return ordinary.select(sizes[0].alias("median_move"), sizes[1].alias("wide_move"))
+
+
+def suspect_moves(moves: DataFrame, wide_move: float | None) -> DataFrame:
+    """The suspect moves, each with the first `reason` that applies.
 
     The reasons are `mass_update`, `decimal_slip`, `zeroed`, `turned_negative` and `unusual_jump`.
     A jump that undoes the row's previous suspect move is a correction and is not flagged.
     """
-    batch = F.struct(period_start("commit_ts", MINUTE), F.round("ratio", 3))
-    batched = moves.withColumn("batch", batch)
-    least_rows = max(MASS_MIN_ROWS, MASS_TIMES_USUAL * (model.moves_per_minute or 0))
-    mass_updates = (
-        batched.groupBy("batch")
-        .agg(F.count_distinct("id").alias("mass_rows"))
-        .where(F.col("mass_rows") >= least_rows)
-    )
     new_value, size = F.col("new_value"), _size(F.col("ratio"))
     reason = (
-        F.when(F.isnotnull("mass_rows"), "mass_update")
+        F.when(F.col("is_mass"), "mass_update")
         .when(_is_decimal_slip(), "decimal_slip")
         .when(new_value == 0, "zeroed")
         .when((new_value < 0) & (F.col("old_value") > 0), "turned_negative")
-        .when(size > JUMP_TIMES_WIDE * F.lit(model.wide_move), "unusual_jump")
-    )
-    flagged = checkpointed(
-        dimension_join(batched, mass_updates, ["batch"], spread_by=RECORD_ID, how="left")
-        .where(reason.isNotNull())
-        .select(*moves.columns, reason.alias("reason"))
+        .when(size > JUMP_TIMES_WIDE * F.lit(wide_move), "unusual_jump")
     )
+    flagged = moves.withColumn("reason", reason).where(F.isnotnull("reason")).drop("is_mass")
     compared = in_order(
         flagged, ["id"], ["log_pos"], last=previous(F.struct("old_value", "new_value"))
     )

@@ -1,7 +1,7 @@
 """Chains and connected components, each in a number of passes logarithmic in their length.
 
-Every pass is checkpointed. The joins read checkpoints on both sides, which lets adaptive execution
-split the partition of a node that many others point to.
+Every pass is written to the shared folder. No join has an aggregate as its input, which lets
+adaptive execution split the partition of a node that many others point to.
 """
 
 from functools import reduce
@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import checkpointed
+from wakeline.session import materialized
 
 # Three jumps make a link reach four times as far in each pass, and 32 passes cover any bigint.
 _JUMPS_PER_PASS = 3
@@ -21,7 +21,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
     Returns each `node` with that last `target` and the number of `hops` to it.
     """
-    reach = checkpointed(
+    reach = materialized(
         links.select(
             "node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(True).alias("open")
         )
@@ -30,7 +30,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         advanced = reach.where("open")
         for _ in range(_JUMPS_PER_PASS):
             advanced = _jump(advanced, reach)
-        reach = checkpointed(advanced.unionByName(reach.where("NOT open")))
+        reach = materialized(advanced.unionByName(reach.where("NOT open")))
         if reach.where("open").isEmpty():
             return reach.drop("open")
     raise ValueError("The links form a cycle")
@@ -57,14 +57,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     their roots. A root that gathered no one has a smaller neighbor in the next pass, so the number
     of nodes at least halves in two passes, and the number of edges never grows.
     """
-    remaining = checkpointed(_oriented(edges))
+    remaining = materialized(_oriented(edges))
     joined = []
     while True:
         least_neighbors = remaining.groupBy("node").agg(F.min("target").alias("target"))
         roots = follow_chains(least_neighbors).drop("hops")
         joined.append(roots)
         between_roots = _to_roots(remaining.toDF("left", "right"), roots)
-        remaining = checkpointed(_oriented(between_roots))
+        remaining = materialized(_oriented(between_roots))
         if remaining.isEmpty():
             break
     labels = roots if len(joined) == 1 else follow_chains(reduce(DataFrame.union, joined))

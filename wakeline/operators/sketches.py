@@ -57,7 +57,8 @@ def hot_keys(records: DataFrame, share: float, error: float) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "record_key", counters).alias("sketch"),
         )
     )
-    merged = groups.select(
+    # Without a grouping key, a task that has no summary would emit a state that cannot be merged.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
     )

@@ -60,7 +60,8 @@ def watermarked_counts(
     """`window_counts` for a stream in append mode, under Spark's own watermark.
 
     A window is emitted once, when an event `delay` past its end has been seen. Its rows in later
-    batches are dropped, so the result depends on the batch borders.
+    batches are dropped, so the result depends on the batch borders. The watermark starts at
+    1970-01-01, so earlier events are late from the first batch on.
     """
     return window_counts(events.withWatermark(time, _interval(delay)), time, size, keys, name)
 

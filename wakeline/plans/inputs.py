@@ -19,7 +19,7 @@ def mentions_product(text: str = "description") -> Column:
 
 def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product topic's change records, as delivered."""
-    return changes_of(PRODUCT_TOPIC.read(spark, data_dir), PRODUCTS)
+    return changes_of(PRODUCT_TOPIC.read(spark, data_dir, spread=True), PRODUCTS)
 
 
 def product_commits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,9 @@ def flag_abnormal_changes(
     work = work_folder(spark, work_dir)
     commits = checkpointed(inputs.product_commits(spark, data_dir))
     snapshot = inputs.product_snapshot(spark, data_dir)
-    moves = checkpointed(anomalies.value_moves(commits, snapshot, "value"))
-    model = anomalies.MoveModel(*write_table(anomalies.learn_moves(moves), f"{work}/model").first())
-    suspects = write_table(anomalies.suspect_moves(moves, model), f"{work}/suspects")
+    moves = anomalies.value_moves(commits, snapshot, "value")
+    model = write_table(anomalies.learn_moves(moves), f"{work}/model").first()
+    suspects = write_table(anomalies.suspect_moves(moves, model.wide_move), f"{work}/suspects")
 
     cleared = anomalies.cleared(commits, suspects).unionByName(snapshot)
     documents = versioned_documents(cleared, PRODUCTS, LOG_ORDER)

@@ -59,6 +59,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but through a Parquet table. Use it in loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply those estimates, so in a
+    loop they grow into numbers that take minutes to compute. A table has its real size.
+    """
+    path = work_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost partitions are computed again."""

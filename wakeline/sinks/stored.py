@@ -191,7 +191,12 @@ class DailyTable(StoredTable):
     def replace_from(self, rows: DataFrame, since: date = date.min) -> None:
         """Replace the dates from `since` on. A date that now has no rows is emptied."""
         label = since.isoformat()
-        self._commit(rows.where(F.col(self.date_column) >= label), label)
+        replaces_from = 0 if since == date.min else None
+        self._commit(rows.where(F.col(self.date_column) >= label), label, replaces_from)
+
+    def compact(self) -> None:
+        """Store the current rows of all dates as one run."""
+        self.replace_from(self.read())
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         parts, replaced_from = [], date.max.isoformat()

@@ -6,27 +6,47 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wakeline.sources.filesystem import is_file
+from wakeline.sources.filesystem import is_file, row_groups
 
 Schema = StructType | str
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a Parquet file or folder."""
-    return spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, path: str, schema: Schema, spread: bool = False) -> DataFrame:
+    """Read a Parquet file or folder.
+
+    Set `spread` if the rows are costly to process. A lone file with too few row groups to keep the
+    cores busy is then dealt out to all of them. Folders and large files are never shuffled.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    return _spread(rows, path) if spread and is_file(spark, path) else rows
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    spread: bool = False,
+    bytes_per_batch: str | None = None,
 ) -> DataFrame:
-    """Read a Parquet file, or a folder that files keep landing in, as a stream from its start."""
+    """Read a Parquet file, or a folder that files keep landing in, as a stream from its start.
+
+    Args:
+        spread: As for `read_table`.
+        bytes_per_batch: A size like `512g`, to work off a long backlog in several batches.
+    """
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if is_file(spark, path):
-        # A file stream accepts a folder or a pattern, so the file is named by a pattern.
-        path = re.sub(r"([^/]+)$", r"{\1}", path)
-    return reader.parquet(path)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    if not is_file(spark, path):
+        return reader.parquet(path)
+    # A file stream accepts a folder or a pattern, so the file is named by a pattern.
+    rows = reader.parquet(re.sub(r"([^/]+)$", r"{\1}", path))
+    return _spread(rows, path) if spread else rows
+
+
+def _spread(rows: DataFrame, file: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * row_groups(rows.sparkSession, file) < cores else rows
 
 
 @dataclass(frozen=True)
@@ -40,10 +60,10 @@ class InputTable:
         """The table's location in the data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read the whole table."""
-        return read_table(spark, self.path(data_dir), self.schema)
+    def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+        """Read the whole table. See `read_table`."""
+        return read_table(spark, self.path(data_dir), self.schema, spread)
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
         """Read the table as a stream."""
-        return stream_table(spark, self.path(data_dir), self.schema)
+        return stream_table(spark, self.path(data_dir), self.schema, spread)

@@ -22,6 +22,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share it."""
+    _, location = _resolve(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, for code that does not know Spark's defaults."""
     file_system, location = _resolve(spark, path)

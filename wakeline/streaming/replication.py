@@ -136,5 +136,5 @@ def replicate(
     job = Replication(table, DocumentIndex(spark, index_dir, mapping), state_dir, order)
     if snapshot is not None:
         job.load_snapshot(snapshot)
-    job.start(stream_table(spark, source, TOPIC_RECORD), every).awaitTermination()
+    job.start(stream_table(spark, source, TOPIC_RECORD, spread=True), every).awaitTermination()
     return job
