@@ -51,7 +51,7 @@ def _comparable(value, is_inexact: bool):
 
 
 def assert_equals_sql(result: DataFrame, sql: str, data_dir: Path, inexact=()) -> None:
-    """Assert equal columns, types and rows. Only `inexact` columns may differ in the last digits."""
+    """Assert equal columns, types and rows. Only `inexact` columns may differ in last digits."""
     actual, expected = _in_utc(result.toArrow()), _duckdb_table(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
@@ -63,6 +63,4 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir: Path, inexact=()) -
         for table in (actual, expected)
     )
     surplus, missing = list(found - wanted), list(wanted - found)
-    assert not surplus and not missing, (
-        f"{len(surplus)} surplus rows, like {surplus[:2]}; {len(missing)} missing, like {missing[:2]}"
-    )
+    assert not surplus and not missing, f"Surplus rows: {surplus[:3]}; missing: {missing[:3]}"

@@ -65,7 +65,8 @@ def run_ahead(request, spark):
     with ThreadPoolExecutor(max_workers=5) as pool:
 
         def start(test, check):
-            cases = [item.callspec.params for item in request.session.items if item.function is test]
+            selected = request.session.items
+            cases = [item.callspec.params for item in selected if item.function is test]
             return {frozenset(case.values()): pool.submit(check, **case) for case in cases}
 
         yield start

@@ -29,8 +29,9 @@ WORDS = (
 ).split(" ") + ['"quoted"\\', "line\nbreak\x01 "]
 FINITE = [0.0, -137.25, 5e-4, 0.001, 9.99, 10.0, 21.0, 0.1 + 0.2, 100.0, 500.0, 1e7, 1.25e7, 2e23]
 NUMBERS = [*FINITE, None, float("nan"), float("inf"), float("-inf")]
-# The third from last is a time that the test session's zone skips when daylight saving begins.
-EPOCH_MICROS = [None, 0, -2750, -1000, 999, -(10**15) - 1, 1710037800123456, 1710037800123999, 4 * 10**15]
+# 2024-03-10 02:30, a time that the test session's zone skips when daylight saving begins.
+SKIPPED = 1710037800123456
+EPOCH_MICROS = [None, 0, -2750, -1000, 999, -(10**15) - 1, SKIPPED, SKIPPED + 543, 4 * 10**15]
 
 BROKEN_ENVELOPES = [
     "",
@@ -147,7 +148,9 @@ class OddTables:
                 }
                 row.pop(self.pick([*row, *[None] * 20]), None)
             op = self.op()
-            images = {"before": row} if op == "d" else {"after": row, "before": self.pick([None, 7])}
+            images = {"before": row}
+            if op != "d":
+                images = {"after": row, "before": self.pick([None, 7])}
             source = self.source("lsn", len(payloads) // 4 + self.pick([0, 0, 0, -9, 9]))
             payloads.append({**images, "source": source, "op": op})
         return payloads
@@ -188,7 +191,8 @@ class OddTables:
         return payloads
 
     def envelope(self, payload: dict) -> str | None:
-        text = json.dumps({"schema": {"fields": [1]}, "payload": payload}, indent=self.pick([None, 1]))
+        wrapped = {"schema": {"fields": [1]}, "payload": payload}
+        text = json.dumps(wrapped, indent=self.pick([None, 1]))
         if self.chance(0.82):
             return text
         corrupted = [text[:-1], text[: len(text) // 2], text + "}", text + text, f"[{text}]"]
@@ -219,7 +223,8 @@ class OddTables:
             return None if self.chance(0.05) else self.random.choices(terms, k=self.pick(range(5)))
 
         clauses = [clause() for _ in range(self.pick([0, 1, 1, 2, 2, 3]))]
-        return number, self.pick(["team", None]), self.pick([clauses] * 8 + [[["oak"]]] * 3 + [None])
+        subscriber = self.pick(["team", None])
+        return number, subscriber, self.pick([clauses] * 8 + [[["oak"]]] * 3 + [None])
 
     def order_change(self, position: int) -> tuple:
         def row() -> dict | None:

@@ -14,7 +14,8 @@ QUERIES = all_queries()
 
 def test_replicate_and_then_search(spark, data_dirs, tmp_path):
     data = data_dirs["odd"]
-    main(f"replicate --source {data}/product_topic.parquet --index {tmp_path}/index --state {tmp_path}".split())
+    source = data / "product_topic.parquet"
+    main(f"replicate --source {source} --index {tmp_path}/index --state {tmp_path}".split())
     main(f"search --index {tmp_path}/index --any-of product --output {tmp_path}/hits".split())
     hits = spark.read.parquet(f"{tmp_path}/hits").drop("is_deleted", "note")
     assert_equals_sql(hits, equivalent_sql(QUERIES["replicate_then_search"]), data)

@@ -37,7 +37,8 @@ def test_posting_the_spooled_requests_gives_the_index(spark, odd_rows, tmp_path)
             else:
                 service.setdefault(action["update"]["_id"], {}).update(next(lines)["doc"])
 
-    expected = {row["id"]: row for row in duckdb_records(equivalent_sql(replicate_to_index), data_dir)}
+    index = duckdb_records(equivalent_sql(replicate_to_index), data_dir)
+    expected = {row["id"]: row for row in index}
     for row in expected.values():
         time = row.pop("ts")
         row["timestamp"] = time and f"{time.isoformat(timespec='milliseconds')}Z"
@@ -50,7 +51,8 @@ def test_passing_failures_are_retried_and_refusals_become_dead_letters(spark, tm
 
     def service(name, actions):
         assert len(actions) <= 2
-        targets = [target for action in actions for target in json.loads(action.split("\n")[0]).values()]
+        headers = [json.loads(action.split("\n")[0]) for action in actions]
+        targets = [target for header in headers for target in header.values()]
         return [Answer(scripts[target["_id"]].pop(0)) for target in targets]
 
     job = ServiceReplication(spark, str(tmp_path), PRODUCTS, PRODUCT_MAPPING, service, IMPATIENT)
@@ -66,10 +68,10 @@ def test_passing_failures_are_retried_and_refusals_become_dead_letters(spark, tm
 
 
 def test_an_outage_fails_the_batch_and_loses_nothing(spark, tmp_path):
-    def unreachable(name, actions):
+    def offline(name, actions):
         raise ConnectionError("no route")
 
-    job = ServiceReplication(spark, str(tmp_path), PRODUCTS, PRODUCT_MAPPING, unreachable, IMPATIENT)
+    job = ServiceReplication(spark, str(tmp_path), PRODUCTS, PRODUCT_MAPPING, offline, IMPATIENT)
     changes, batch = topic(spark, [envelope("c", "a")]), BatchId("test", 0)
     with pytest.raises(PythonException, match="Gave up after 3 attempts"):
         job.write_batch(changes, batch)
@@ -82,9 +84,9 @@ def test_an_outage_fails_the_batch_and_loses_nothing(spark, tmp_path):
 def http_endpoint(monkeypatch):
     def answer(request, timeout):
         actions = request.data.decode().split()
-        status = {"locked": 401, "overloaded": 429}.get(actions[0], 413 if "huge" in actions else 200)
-        if status != 200:
-            raise urllib.error.HTTPError(request.full_url, status, "refused", {}, None)
+        for action, status in {"locked": 401, "huge": 413, "overloaded": 429}.items():
+            if action in actions:
+                raise urllib.error.HTTPError(request.full_url, status, "refused", {}, None)
         results = {"good": {"status": 200}, "bad": {"status": 400, "error": {"type": "mapping"}}}
         items = [{"update": results[action]} for action in actions]
         return io.BytesIO(json.dumps({"items": items}).encode())

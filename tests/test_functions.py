@@ -8,7 +8,6 @@ from decimal import Decimal
 
 import pytest
 import regex
-from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.samples import frame
@@ -36,13 +35,17 @@ def test_times_are_cut_toward_1970_and_written_in_utc(spark):
         -62135596800000000: "0001-01-01T00:00:00.000Z",
         None: None,
     }
-    found = applied(spark, lambda us: times.iso_timestamp(times.cut_to_millis(us)), expected, "long")
-    assert found == list(expected.values())
+
+    def written(micros):
+        return times.iso_timestamp(times.cut_to_millis(micros))
+
+    assert applied(spark, written, expected, "long") == list(expected.values())
 
 
 def test_wall_clock_times_are_read_as_utc(spark):
-    clocks = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime.max]
-    expected = [(clock - datetime(1970, 1, 1)) // timedelta(microseconds=1) for clock in clocks]
+    epoch, microsecond = datetime(1970, 1, 1), timedelta(microseconds=1)
+    clocks = [datetime(2024, 3, 10, 2, 30), epoch - microsecond, datetime.max]
+    expected = [(clock - epoch) // microsecond for clock in clocks]
     assert applied(spark, times.wall_clock_micros, clocks, "timestamp_ntz") == expected
 
 
@@ -82,7 +85,7 @@ def test_tokens_are_lower_cased_runs_of_word_characters(spark):
         ("_a_1_ ___ ケトル_a ケトルa", "_a_1_ ケトル_a ケトル a"),
         ("霧棚 ひら コーヒー 한국어 ภาษาไทย", "霧 棚 ひ ら コーヒー 한국어 ภาษาไทย"),
         ('צה"ל ג\' a"b', 'צה"ל ג\' a b'),
-        ("fix🔧it 👩‍🔧 🇵🇹", "fix 🔧 it 👩‍🔧 🇵🇹"),
+        ("fix🔧it 👩\N{ZWJ}🔧 🇵🇹", "fix 🔧 it 👩\N{ZWJ}🔧 🇵🇹"),
         (None, ""),
     ],
 )
@@ -92,7 +95,7 @@ def test_standard_words(spark, text, words):
 
 def test_standard_words_of_any_length_stay_whole(spark):
     texts = ["a1'" * 3 + "x" * 200_000, "a." * 100_000 + "a", "_" * 200_000]
-    lengths = applied(spark, lambda text: F.transform(standard_words(text), F.length), texts, "string")
+    lengths = [list(map(len, words)) for words in applied(spark, standard_words, texts, "string")]
     assert lengths == [[2, 2, 2, 200_000], [200_001], []]
 
 

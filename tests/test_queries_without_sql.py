@@ -54,7 +54,7 @@ def test_documents_hold_their_change(spark, data_dir, tmp_path):
         expected[change["partition_id"], change["record_offset"]] = document
 
     built = records(build_index_documents(spark, str(data_dir), str(tmp_path)))
-    lines = [line for file in tmp_path.glob("documents/*.txt") for line in file.read_bytes().splitlines()]
+    lines = b"".join(file.read_bytes() for file in tmp_path.glob("documents/*.txt")).splitlines()
     assert sorted(lines) == sorted(row["document"].encode() for row in built)
     assert len(built) == len(expected)
     for row in built:
@@ -87,7 +87,8 @@ def test_replay_groups_equal_a_comparison_of_all_pairs(spark, data_dir):
         for one, other in combinations(table, 2):
             same_row = one["row_key"] is not None and one["row_key"] == other["row_key"]
             if same_row or "t" in (one["op"], other["op"]):
-                first, second = (groups[each["server_name"], each["tx_id"]] for each in (one, other))
+                first = groups[one["server_name"], one["tx_id"]]
+                second = groups[other["server_name"], other["tx_id"]]
                 first |= second
                 groups |= dict.fromkeys(second, first)
     expected = [
@@ -108,7 +109,8 @@ def test_latency_percentiles_are_near_their_rank(spark, data_dir):
         assert (row["change_count"], row["max_ms"]) == (len(waits), waits[-1])
         for name, share in {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}.items():
             places = [place for place, wait in enumerate(waits, 1) if wait == row[name]]
-            assert min(abs(place - share * len(waits)) for place in places) <= 0.005 * len(waits) + 1
+            distance = min(abs(place - share * len(waits)) for place in places)
+            assert distance <= 0.005 * len(waits) + 1
 
 
 def keyed_rows(data_dir) -> list[dict]:
@@ -155,7 +157,8 @@ def test_learned_delays_cover_95_percent_of_the_training_waits(spark, data_dir):
     training, held_out = defaultdict(list), defaultdict(list)
     for click in clicks:
         side = held_out if click["arrival_ts"].date() == last_date else training
-        side[click["channel"]].append(max(0, (click["arrival_ts"] - click["event_ts"]) // MILLISECOND))
+        wait = (click["arrival_ts"] - click["event_ts"]) // MILLISECOND
+        side[click["channel"]].append(max(0, wait))
     learned = rows(learn_watermark_delay(spark, str(data_dir)))
     assert Counter(row[0] for row in learned) == Counter(list(training))
     for channel, train_rows, test_rows, delay, covered in learned:

@@ -129,8 +129,8 @@ def test_redrive_applies_only_what_is_still_newest(spark, job):
     def bare(*arguments):
         return envelope(*arguments).removeprefix('{"payload": ').removesuffix("}")
 
-    log = [bare("c", "a", "old"), envelope("u", "a", "new"), envelope("c", "b"), bare("d", "b"), "{"]
-    job.write_batch(topic(spark, log), batch(0))
+    log = [bare("c", "a", "old"), envelope("u", "a", "new"), envelope("c", "b"), bare("d", "b")]
+    job.write_batch(topic(spark, [*log, "{"]), batch(0))
     for _ in range(2):
         assert rows(job.redrive(run=0), "record_offset", "applied") == [(0, False), (3, True)]
     assert rows(job.index.documents(), "id", "description") == [("a", "new")]

@@ -1,4 +1,4 @@
-"""Streaming jobs give the same result however their input is cut up and wherever they are stopped."""
+"""Streaming jobs give the same result however their input is cut up and wherever they stop."""
 
 from pathlib import Path
 

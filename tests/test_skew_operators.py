@@ -62,7 +62,8 @@ def test_in_order_spreads_a_key_with_a_third_of_the_rows(skewed):
 
 
 def test_as_of_joins_include_facts_at_the_same_point(wide):
-    probes = frame(wide, [(1, "a", 4), (2, "a", 5), (3, "a", 8), (4, "b", 5)], "n int, k string, t int")
+    asked = [(1, "a", 4), (2, "a", 5), (3, "a", 8), (4, "b", 5)]
+    probes = frame(wide, asked, "n int, k string, t int")
     facts = frame(wide, [("a", 5, 30), ("a", 7, 20), ("c", 1, 99)], "k string, t int, v int")
     until = ordered.greatest_until(probes, facts, ["k"], "t", "v", "n")
     onward = ordered.least_from(probes, facts, ["k"], "t", "v", "n")

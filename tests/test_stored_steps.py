@@ -4,11 +4,13 @@ import json
 
 import pytest
 
-from tests.compare import duckdb_records, rows
-from tests.samples import topic
+from tests.compare import rows
+from tests.samples import at, envelope, frame, topic
+from wakeline.jobs.takeover import take_over
 from wakeline.operators.envelopes import RejectedRecordError
 from wakeline.plans.catalog import all_queries
-from wakeline.sources.captured import CUSTOMERS
+from wakeline.sources.captured import CUSTOMERS, PRODUCTS
+from wakeline.sources.tables import CONSUMER_COMMITS
 from wakeline.streaming.evolving import EvolvingReplication
 from wakeline.streaming.job import BatchId
 
@@ -44,14 +46,14 @@ def test_strict_validation_fails_on_any_reject(spark, data_dirs):
         QUERIES["rejected_records"](spark, str(data_dirs["odd"]), strict=True)
 
 
-def test_a_takeover_stores_offsets_past_every_record(spark, data_dirs, tmp_path):
-    QUERIES["resume_from_committed_offsets"](spark, str(data_dirs["sample"]), str(tmp_path))
-    ends = duckdb_records(
-        "SELECT partition_id, max(record_offset) + 1 FROM product_topic GROUP BY ALL ORDER BY ALL",
-        data_dirs["sample"],
-    )
-    stored = spark.read.parquet(str(tmp_path / "offsets"))
-    assert rows(stored) == [tuple(end.values()) for end in ends]
+def test_a_takeover_stores_offsets_past_tombstones_and_rejects(spark, tmp_path):
+    records = topic(spark, [envelope("c", "a"), envelope("d", "b"), None, "{"])
+    committed = [(1, "g", 0, 3, at(0)), (2, "g", 0, 1, at(0)), (3, "g", 7, 9, at(0))]
+    commits = frame(spark, committed, CONSUMER_COMMITS.schema)
+    for _ in range(2):
+        owed, offsets = take_over(records, commits, "g", PRODUCTS, str(tmp_path))
+        assert rows(owed, "id", "write_action") == [("b", "delete")]
+        assert rows(offsets) == [(0, 4), (7, 9)]
 
 
 def test_columns_are_added_and_widened_without_losing_rows(spark, tmp_path):

@@ -60,7 +60,8 @@ def test_closed_windows_survive_batch_borders_and_stops(spark, odd_rows, tmp_pat
     land(tmp_path, CLICK_LOG, clicks)
     job = ClosedWindowCounts(spark, str(tmp_path / "work"), MINUTE, timedelta(seconds=3))
     for number, start in enumerate(range(0, len(clicks), 250)):
-        part, batch = frame(spark, clicks[start : start + 250], CLICK_LOG.schema), BatchId("t", number)
+        part = frame(spark, clicks[start : start + 250], CLICK_LOG.schema)
+        batch = BatchId("test", number)
         # The first attempt emits its windows but stops before it stores the open ones.
         with monkeypatch.context() as stopped:
             stopped.setattr(StoredTable, "replace", lambda *_: None)

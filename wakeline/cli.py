@@ -19,6 +19,7 @@ from wakeline.sinks.index import DocumentIndex
 from wakeline.sources.broker import stream_topic
 from wakeline.sources.captured import CUSTOMER_MAPPING, CUSTOMERS, PRODUCT_MAPPING, PRODUCTS
 from wakeline.sources.files import stream_table
+from wakeline.sources.service import HttpClient, scan_service, terms_query
 from wakeline.sources.tables import TOPIC_RECORD
 from wakeline.streaming.delivery import ServiceReplication
 from wakeline.streaming.progress import MeasuredReplication
@@ -49,7 +50,8 @@ def _replicate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     else:
         records = stream_table(spark, options.source, TOPIC_RECORD, spread=True)
     if options.service:
-        job = ServiceReplication(spark, options.state, table, mapping, HttpEndpoint(options.service))
+        endpoint = HttpEndpoint(options.service)
+        job = ServiceReplication(spark, options.state, table, mapping, endpoint)
         job.start(records, options.every).awaitTermination()
         return job.receipts.read().groupBy("outcome").count()
     index = DocumentIndex(spark, options.index, mapping)
@@ -59,6 +61,10 @@ def _replicate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.service:
+        query = terms_query(options.field, options.any_of)
+        hits = scan_service(spark, HttpClient(options.service), options.index, query, options.tasks)
+        return write_table(hits, options.output)
     clauses = [has_term(options.field, terms) for terms in options.any_of]
     return search(spark, options.index, clauses, options.output, mapping=_TABLES[options.table][1])
 
@@ -111,11 +117,13 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--table", choices=_TABLES, default="products")
     follow.add_argument("--order", choices=_ORDERS, default="offset", help="which change is later")
     follow.add_argument("--strict", action="store_true", help="fail on an unusable record")
-    follow.add_argument("--every", type=_seconds, help="keep running, a batch every so many seconds")
+    follow.add_argument("--every", type=_seconds, help="keep running; seconds between batches")
 
     find = commands.add_parser("search", help="find the documents that meet all clauses")
     find.set_defaults(run=_search)
     find.add_argument("--index", required=True, help="a stored index, or a table of documents")
+    find.add_argument("--service", help="the URL of a search service; --index is then a name there")
+    find.add_argument("--tasks", type=int, default=8, help="how many tasks read from the service")
     find.add_argument("--output", required=True, help="a new folder for the hits")
     find.add_argument("--table", choices=_TABLES, default="products")
     find.add_argument("--field", default="description", help="the text field to search")

@@ -1,6 +1,6 @@
 """Small helpers for building and comparing columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -25,6 +25,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def looked_up(key: ColumnOrName, table: Mapping[str, str]) -> Column:
+    """The entry of a small, fixed table, or null. Unlike a chain of cases, it reads `key` once."""
+    entries = F.create_map(*[F.lit(text) for entry in table.items() for text in entry])
+    return F.try_element_at(entries, key)
+
+
 def floor_div(number: ColumnOrName, divisor: int) -> Column:
     """Divide integers and round down, without the precision loss of a floating-point quotient."""
     number = as_column(number)

@@ -4,13 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-from wakeline.functions.columns import ColumnOrName
+from wakeline.functions.columns import ColumnOrName, looked_up
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# The JSON type of each type that Spark reports for a variant. All others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
 
 
 def json_text(fields: Column) -> Column:
@@ -69,14 +77,7 @@ def _as_text(data_type: DataType) -> DataType:
 def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     spark_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "OBJECT", "object")
-        .when(spark_type == "ARRAY", "array")
-        .otherwise("number")
-    )
+    return F.coalesce(looked_up(spark_type, _JSON_TYPES), F.lit("number"))
 
 
 def is_json_integer(value: ColumnOrName) -> Column:

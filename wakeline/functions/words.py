@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import ColumnOrName, as_column
 
 # The word break classes of the standard, in the character properties that Java offers.
-_EXTEND = r"[[\p{M}\p{Cf}ﾞﾟ\x{1F3FB}-\x{1F3FF}]&&[^​]]"
-_KATAKANA = r"[\p{IsKatakana}〱-〵゛゜゠ーｰ]"
+_EXTEND = r"[[\p{M}\p{Cf}\x{FF9E}\x{FF9F}\x{1F3FB}-\x{1F3FF}]&&[^\x{200B}]]"
+_KATAKANA = r"[\p{IsKatakana}\x{3031}-\x{3035}\x{309B}\x{309C}\x{30A0}\x{30FC}\x{FF70}]"
 _SINGLE = r"[\p{IsIdeographic}\p{IsHiragana}]"
 _UNSPACED = r"[[\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}]&&\p{L}]"
 _LETTER = rf"[\p{{IsAlphabetic}}&&[^{_EXTEND}{_KATAKANA}{_SINGLE}{_UNSPACED}]]"
 _HEBREW = r"[\p{IsHebrew}&&\p{L}]"
-_DIGIT = r"[\p{Nd}٫]"
-_CONNECTOR = r"[\p{Pc} ]"
-_MID_EITHER = r"'.‘’․﹒＇．"
-_MID_LETTER = rf"[{_MID_EITHER}:··՟״‧︓﹕：]"
-_MID_DIGIT = rf"[{_MID_EITHER},;;։،؍٬߸⁄﹐﹔，；]"
-_PICTOGRAPH = r"[☀-➿\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}\x{1F900}-\x{1FAFF}]"
+_DIGIT = r"[\p{Nd}\x{066B}]"
+_CONNECTOR = r"[\p{Pc}\x{202F}]"
+# Apostrophes and full stops join letters or digits; colons and middle dots join only letters;
+# commas and semicolons join only digits.
+_MID_EITHER = r"'.\x{2018}\x{2019}\x{2024}\x{FE52}\x{FF07}\x{FF0E}"
+_COLONS = r":\x{00B7}\x{0387}\x{055F}\x{05F4}\x{2027}\x{FE13}\x{FE55}\x{FF1A}"
+_COMMAS = r",;\x{037E}\x{0589}\x{060C}\x{060D}\x{066C}\x{07F8}\x{2044}"
+_WIDE_COMMAS = r"\x{FE50}\x{FE54}\x{FF0C}\x{FF1B}"
+_MID_LETTER = f"[{_MID_EITHER}{_COLONS}]"
+_MID_DIGIT = f"[{_MID_EITHER}{_COMMAS}{_WIDE_COMMAS}]"
+_PICTOGRAPH = r"[\x{2600}-\x{27BF}\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}\x{1F900}-\x{1FAFF}]"
+_JOINER = r"\x{200D}"
 _FLAG_HALF = r"[\x{1F1E6}-\x{1F1FF}]"
 
 _MARKS = f"{_EXTEND}*+"
@@ -43,7 +49,7 @@ WORD_PATTERN = "|".join(
         f"(?:(?<!{_CONNECTOR}){_CONNECTORS})?+{_RUN}(?:{_CONNECTORS}{_RUN}?+)*+",
         f"{_SINGLE}{_MARKS}",
         f"(?:{_UNSPACED}{_MARKS})++",
-        rf"{_PICTOGRAPH}{_MARKS}(?:(?<=‍){_PICTOGRAPH}{_MARKS})*+",
+        f"{_PICTOGRAPH}{_MARKS}(?:(?<={_JOINER}){_PICTOGRAPH}{_MARKS})*+",
         f"{_FLAG_HALF}{{2}}",
     ]
 )

@@ -78,7 +78,7 @@ def initial_entries(documents: DataFrame, mapping: StructType) -> DataFrame:
             {"_version": just_after(never_set()), "_written_at": F.lit(None).cast("timestamp")}
         ),
         values={name: F.when(~is_marker, F.col(name)) for name in mapping.names},
-        versions=dict.fromkeys(mapping.names, F.col("_version")),
+        versions={},
     )
 
 
@@ -95,11 +95,12 @@ def upsert_entries(
         F.max(F.when(F.col("is_deleted"), F.col("_version"))).alias("_last_delete"),
     )
     cleared = F.coalesce("_last_delete", never_set())
-    values = {field.name: F.lit(None).cast(field.dataType) for field in mapping}
-    versions = {name: never_set() if name in spare else cleared for name in mapping.names}
-    for name in sent:
-        values[name], versions[name] = F.col(name).cast(mapping[name].dataType), F.col("_version")
-    return _entries(newest.select("id", "_newest.*", "_last_delete"), values, versions)
+    unsent = [name for name in mapping.names if name not in sent]
+    return _entries(
+        newest.select("id", "_newest.*", "_last_delete"),
+        values=_values(mapping, sent),
+        versions={name: never_set() if name in spare else cleared for name in unsent},
+    )
 
 
 def patch_entries(patches: DataFrame, mapping: StructType) -> DataFrame:
@@ -121,10 +122,7 @@ def patch_entries(patches: DataFrame, mapping: StructType) -> DataFrame:
 
 def edit_entries(edits: DataFrame, mapping: StructType) -> DataFrame:
     """One entry per edit (`id`, `_version`, some fields), which never creates a document."""
-    values = {field.name: F.lit(None).cast(field.dataType) for field in mapping}
-    versions = dict.fromkeys(mapping.names, never_set())
-    for name in set(mapping.names) & set(edits.columns):
-        values[name], versions[name] = F.col(name).cast(mapping[name].dataType), F.col("_edit")
+    sent = edits.columns
     unborn = edits.withColumnRenamed("_version", "_edit").withColumns(
         {
             "is_deleted": F.lit(True),
@@ -132,7 +130,8 @@ def edit_entries(edits: DataFrame, mapping: StructType) -> DataFrame:
             "_written_at": F.lit(None).cast("timestamp"),
         }
     )
-    return _entries(unborn, values, versions)
+    versions = {name: F.col("_edit") if name in sent else never_set() for name in mapping.names}
+    return _entries(unborn, _values(mapping, sent), versions)
 
 
 def merge_entries(entries: DataFrame, mapping: StructType) -> DataFrame:
@@ -153,11 +152,19 @@ def merge_entries(entries: DataFrame, mapping: StructType) -> DataFrame:
     )
 
 
+def _values(mapping: StructType, sent: Sequence[str]) -> dict[str, Column]:
+    """Every mapped field in its declared type, null unless it is among the `sent` columns."""
+    return {
+        field.name: (F.col(field.name) if field.name in sent else F.lit(None)).cast(field.dataType)
+        for field in mapping
+    }
+
+
 def _entries(rows: DataFrame, values: dict[str, Column], versions: dict[str, Column]) -> DataFrame:
-    field_versions = [
-        F.when(version != F.col("_version"), version).alias(name)
-        for name, version in versions.items()
-    ]
+    """Lay rows out as entries. A field that `versions` leaves out has the row's `_version`."""
+    own = dict.fromkeys(values, F.lit(None).cast(VERSION))
+    own |= {name: F.nullif(version, F.col("_version")) for name, version in versions.items()}
+    field_versions = [version.alias(name) for name, version in own.items()]
     return rows.select(
         "id",
         "is_deleted",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from wakeline.functions.columns import ColumnOrName, any_of
+from wakeline.functions.columns import ColumnOrName, any_of, looked_up
 from wakeline.functions.json_values import json_text, parse_objects
 from wakeline.operators.keyed import earliest
 from wakeline.sources.captured import CapturedTable
@@ -58,8 +58,7 @@ class RejectedRecordError(ValueError):
 
 def operation_name(op: ColumnOrName) -> Column:
     """The name of an operation code, null if the code is unknown."""
-    names = F.create_map(*[F.lit(text) for pair in OPERATION_NAMES.items() for text in pair])
-    return F.try_element_at(names, op)
+    return looked_up(op, OPERATION_NAMES)
 
 
 def is_delete() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import differing_fields
+from wakeline.functions.json_values import json_text
 from wakeline.operators.documents import live
 from wakeline.operators.envelopes import RECORD_ID, TOPIC_ORDER, is_delete
 from wakeline.operators.ordered import earlier_max, in_order, previous
@@ -27,7 +28,7 @@ def resends(changes: DataFrame) -> DataFrame:
 
 
 def lifecycle_violations(committed: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Creates of rows that exist and updates or deletes of rows that don't: signs of lost changes."""
+    """Signs of lost changes: creates of existing rows, and updates or deletes of missing ones."""
     steps = committed.unionByName(snapshot).select("id", "log_pos", "op")
     op, existed = F.col("op"), F.col("existed").eqNullSafe(True)
     violation = (
@@ -79,3 +80,32 @@ def index_differences(expected: DataFrame, stored: DataFrame, fields: Sequence[s
             "id", problem.alias("problem"), F.when(problem == "stale", differing).alias("fields")
         )
     )
+
+
+def range_checksums(
+    expected: DataFrame, stored: DataFrame, fields: Sequence[str], hex_digits: int
+) -> DataFrame:
+    """Per `id_range` of hashed ids: the documents on each side, and whether they are `in_sync`.
+
+    Each task combines the hashes of its documents, so only one row per range is shuffled. That
+    makes this a cheap routine check, and `index_differences` is needed only where it fails.
+    """
+
+    def hashed(documents: DataFrame, is_stored: bool) -> DataFrame:
+        return documents.select(
+            F.substring(F.md5("id"), 1, hex_digits).alias("id_range"),
+            F.lit(is_stored).alias("is_stored"),
+            F.xxhash64(json_text(F.struct("id", *fields))).alias("content"),
+        )
+
+    # Ids are distinct on each side, so equal documents cancel out in pairs.
+    return (
+        hashed(expected, False)
+        .union(hashed(live(stored), True))
+        .groupBy("id_range")
+        .agg(
+            F.count_if(~F.col("is_stored")).alias("source_rows"),
+            F.count_if("is_stored").alias("index_rows"),
+            (F.bit_xor("content") == 0).alias("in_sync"),
+        )
+    )

@@ -19,31 +19,29 @@ from wakeline.operators.documents import json_name
 _PLAIN_INTEGER = r"^-?\d+\z"
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 # ISO 8601 in groups: the date, hour and minute, the seconds, the offset.
-_ISO_8601 = (
-    r"^(\d{4}-\d\d-\d\d)(?:T(\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-)
+_ISO_8601 = r"^(\d{4}-\d\d-\d\d)(?:T(\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 
-def _as_text(sent: Column) -> Column:
-    return F.when(F.schema_of_variant(sent) == "STRING", sent.cast("string"))
+def _as_text(sent: Column, kind: Column) -> Column:
+    return F.when(kind == "string", sent.cast("string"))
 
 
-def _as_boolean(sent: Column) -> Column:
-    return F.when(F.schema_of_variant(sent) == "BOOLEAN", sent.try_cast("boolean"))
+def _as_boolean(sent: Column, kind: Column) -> Column:
+    return F.when(kind == "boolean", sent.try_cast("boolean"))
 
 
-def _as_long(sent: Column) -> Column:
-    fits = is_json_integer(sent) | _as_text(sent).rlike(_PLAIN_INTEGER)
+def _as_long(sent: Column, kind: Column) -> Column:
+    fits = is_json_integer(sent) | _as_text(sent, kind).rlike(_PLAIN_INTEGER)
     return F.when(fits, sent.try_cast("bigint"))
 
 
-def _as_double(sent: Column) -> Column:
-    fits = (json_type(sent) == "number") | _as_text(sent).rlike(_PLAIN_DECIMAL)
+def _as_double(sent: Column, kind: Column) -> Column:
+    fits = (kind == "number") | _as_text(sent, kind).rlike(_PLAIN_DECIMAL)
     return F.when(fits, sent.try_cast("double"))
 
 
-def _as_timestamp(sent: Column) -> Column:
-    text = sent.cast("string")
+def _as_timestamp(sent: Column, kind: Column) -> Column:
+    text = _as_text(sent, kind)
 
     def part(group: int, default: str = "") -> Column:
         found = F.regexp_extract(text, _ISO_8601, group)
@@ -80,21 +78,27 @@ def with_fields(rows: DataFrame, text: str, fields: StructType) -> DataFrame:
         raise ValueError(f"No JSON conversion for the type of {', '.join(unsupported)}")
     schema = StructType([StructField(json_name(field), VariantType()) for field in fields])
     sent = {field.name: F.col("parsed")[json_name(field)] for field in fields}
-    converted = parse_objects(rows, text, schema).withColumns(
-        {field.name: _CONVERTERS[field.dataType](sent[field.name]) for field in fields}
-        | {"_present": F.json_object_keys(text)}
+    kind = {name: F.col(f"_{name}_kind") for name in sent}
+    values = {name: _CONVERTERS[fields[name].dataType](sent[name], kind[name]) for name in sent}
+    named = [F.when(F.array_contains("_present", json_name(field)), field.name) for field in fields]
+    # Sharing a projection with `array_compact` keeps the conversions out of whole-stage code
+    # generation, which would make of them one method too long for the JVM to compile.
+    converted = (
+        parse_objects(rows, text, schema)
+        .withColumns({f"_{name}_kind": json_type(value) for name, value in sent.items()})
+        .withColumn("_present", F.json_object_keys(text))
+        .withColumns({**values, "named": F.array_compact(F.array(*named))})
     )
     misfits = [
-        F.when(F.isnull(field.name) & (json_type(sent[field.name]) != "null"), json_name(field))
+        F.when(F.isnull(field.name) & (kind[field.name] != "null"), json_name(field))
         for field in sorted(fields, key=json_name)
     ]
-    named = [F.when(F.array_contains("_present", json_name(field)), field.name) for field in fields]
     return converted.select(
         *rows.columns,
         *fields.names,
         F.isnotnull("parsed").alias("is_object"),
         F.coalesce(*misfits).alias("bad_field"),
-        F.array_compact(F.array(*named)).alias("named"),
+        "named",
     )
 
 

@@ -106,17 +106,24 @@ def in_order(
     are checkpointed when this is called, because their borders come from a sample and every later
     reader must see the same ones.
     """
-    sliced = _sliced(rows, keys, order).withColumns(
+    sliced = _sliced(rows, keys, order)
+    slice_count = max(sliced.rdd.getNumPartitions(), 1)
+    sliced = sliced.withColumns(
         {f"_{name}_value": measure.value for name, measure in measures.items()}
     )
-    within = sliced.withColumns(
+    # Each slice moves whole to a task of its own. Hashing would put several into the same one.
+    within = sliced.repartitionById(slice_count, "_slice").withColumns(
         {
             name: measure.look(F.col(f"_{name}_value"), _window(["_slice", "_key"], order, measure))
             for name, measure in measures.items()
         }
     )
-    carried = F.broadcast(_carried(sliced, order, measures))
-    return within.join(carried, ["_slice", "_key"], "left").select(
+    if slice_count == 1:
+        within = within.withColumns({f"_{name}_carried": F.lit(None) for name in measures})
+    else:
+        carried = F.broadcast(_carried(sliced, order, measures))
+        within = within.join(carried, ["_slice", "_key"], "left")
+    return within.select(
         *rows.columns,
         *[
             measure.combine(F.col(name), F.col(f"_{name}_carried")).alias(name)
@@ -126,8 +133,8 @@ def in_order(
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    slice_number = F.spark_partition_id().cast("bigint")
-    first_id = F.shiftleft(slice_number, _ROW_NUMBER_BITS)
+    slice_number = F.spark_partition_id()
+    first_id = F.shiftleft(slice_number.cast("bigint"), _ROW_NUMBER_BITS)
     ranged = rows.repartitionByRange(*keys, *order)
     return checkpointed(
         (ranged.sortWithinPartitions(*keys) if keys else ranged).withColumns(

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import floor_div
 from wakeline.operators.envelopes import TOPIC_ORDER, is_delete
 from wakeline.operators.keyed import latest, salted_join
+from wakeline.operators.ordered import numbered
 from wakeline.session import checkpointed
 
 ORDER_STATE_SCHEMA = (
@@ -33,7 +35,7 @@ def customer_documents(customer_changes: DataFrame, orders: DataFrame) -> DataFr
     """One row per live customer: its `row`, and the ids and totals of its live orders.
 
     A document lists all its order ids in one array, at eight bytes each. Everything else about an
-    order is summed before the shuffle.
+    order is summed before the shuffle. For customers too large for one row, see `order_pages`.
     """
     images = customer_changes.select("id", *TOPIC_ORDER, "op", "row")
     customers = latest(images, ["id"], TOPIC_ORDER).where(~is_delete())
@@ -57,6 +59,23 @@ def customer_documents(customer_changes: DataFrame, orders: DataFrame) -> DataFr
     )
 
 
+def order_pages(orders: DataFrame, page_size: int) -> DataFrame:
+    """Each customer's order ids, ascending, cut into rows of at most `page_size`.
+
+    This is the form to index where one customer has more orders than a document should hold.
+    """
+    owned = orders.where(F.isnotnull("customer_id")).select("customer_id", "order_id", "quantity")
+    page_number = (floor_div(F.col("place") - 1, page_size) + 1).alias("page_number")
+    return (
+        numbered(owned, ["customer_id"], ["order_id"], "place")
+        .groupBy("customer_id", page_number)
+        .agg(
+            F.sort_array(F.collect_list("order_id")).alias("order_ids"),
+            F.zeroifnull(F.sum("quantity")).alias("total_quantity"),
+        )
+    )
+
+
 def orphans(customer_changes: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders whose `problem` is `no_customer`, `unknown_customer` or `deleted_customer`."""
     customers = latest(customer_changes.select("id", *TOPIC_ORDER, "op"), ["id"], TOPIC_ORDER)

@@ -24,6 +24,8 @@ BM25_B = 0.75
 
 # No token is empty, so the empty term is free to stand for "any document".
 _ANY = ""
+# How many of the commonest terms that no query joins on are broadcast, to drop them early.
+_IDLE_TERMS = 10_000
 
 
 def matches(documents: DataFrame, queries: DataFrame, text: str, key: Sequence[str]) -> DataFrame:
@@ -75,8 +77,7 @@ def _bm25(doc_total: int, mean_length: float) -> Column:
         frequency = F.size("tokens") - F.size(F.array_remove("tokens", known["term"]))
         return score + rarity * (BM25_K1 + 1) * frequency / (frequency + damping)
 
-    query_terms = F.flatten("ranked_clauses.terms")
-    found = F.filter(query_terms, lambda known: F.array_contains("tokens", known["term"]))
+    found = F.filter("known_terms", lambda known: F.array_contains("tokens", known["term"]))
     return F.aggregate(F.sort_array(F.array_distinct(found)), F.lit(0.0), add_term)
 
 
@@ -105,28 +106,38 @@ def _distinct_forms(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _pairs(analyzed: DataFrame, queries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The matching pairs, with the document's `tokens` and the query's `ranked_clauses`."""
+    """The matching pairs, with the document's `tokens` and the query's `known_terms`."""
+    identity = queries.drop("clauses").columns
     held_terms = F.array_union("tokens", F.array(F.lit(_ANY)))
     held = analyzed.select(*key, F.explode(held_terms).alias("term"))
-    planned = checkpointed(_rank_clauses(queries, held.groupBy("term").count()))
+    doc_counts = checkpointed(held.groupBy("term").agg(F.count("*").alias("doc_count")))
 
     anchor = F.get("ranked_clauses", 0)["terms"]
-    anchors = planned.select("*", F.inline(anchor))
-    load = anchors.groupBy("term").agg(F.sum("doc_count").alias("count"))
-    # A common word that anchors nothing still has many postings to shuffle, so they count too.
-    load = load.unionByName(held.groupBy("term").count()).groupBy("term").agg(
-        F.max("count").alias("count")
+    others = F.slice("ranked_clauses", 2, F.size("ranked_clauses"))
+    anchors = (
+        checkpointed(_rank_clauses(queries, doc_counts))
+        .select("*", F.posexplode(anchor).alias("place", "anchor"))
+        .select(
+            *identity,
+            "anchor.*",
+            F.slice(anchor["term"], 1, F.col("place")).alias("earlier_terms"),
+            F.transform(others, lambda clause: clause["terms"]["term"]).alias("others"),
+            F.flatten("ranked_clauses.terms").alias("known_terms"),
+        )
     )
-    candidates = salted_join(held, anchors, ["term"], spread_by=key, load=load)
+    load = anchors.groupBy("term").agg(F.sum("doc_count").alias("count"))
+    # Most postings are of common words that anchor no query. They need not be shuffled.
+    idle = doc_counts.join(load, "term", "left_anti").orderBy(F.desc("doc_count"), "term")
+    useful = held.join(F.broadcast(idle.limit(_IDLE_TERMS)), "term", "left_anti")
+    candidates = salted_join(useful, anchors, ["term"], spread_by=key, load=load)
 
-    # A document that holds several anchor terms is found once by each; the first one keeps it.
-    first_held = F.array_min(F.array_intersect(anchor["term"], held_terms))
-    others = F.slice("ranked_clauses", 2, F.size("ranked_clauses"))
-    others_match = F.forall(others, lambda other: F.arrays_overlap(other["terms"]["term"], "tokens"))
-    return candidates.join(analyzed, list(key)).where(others_match & (F.col("term") == first_held))
+    # A document that holds several anchor terms is found by each of them. The first keeps it.
+    is_first = ~F.arrays_overlap("earlier_terms", "tokens")
+    others_match = F.forall("others", lambda clause: F.arrays_overlap(clause, "tokens"))
+    return candidates.join(analyzed, list(key)).where(is_first & others_match)
 
 
-def _rank_clauses(queries: DataFrame, term_counts: DataFrame) -> DataFrame:
+def _rank_clauses(queries: DataFrame, doc_counts: DataFrame) -> DataFrame:
     """Replace `clauses` by `ranked_clauses`, rarest first, of the terms that some document holds.
 
     A query with a clause that no document can meet is dropped here.
@@ -137,7 +148,6 @@ def _rank_clauses(queries: DataFrame, term_counts: DataFrame) -> DataFrame:
         F.size("clauses").alias("clause_count"),
         F.posexplode("clauses").alias("clause", "terms"),
     ).select(*identity, "clause_count", "clause", F.explode("terms").alias("term"))
-    doc_counts = term_counts.withColumnRenamed("count", "doc_count")
     return (
         salted_join(query_terms, doc_counts, ["term"], spread_by=identity)
         .repartition(*identity)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import all_of, finite
+from wakeline.functions.columns import all_of, finite, floor_div
 from wakeline.functions.text import tokens
 from wakeline.functions.times import utc_date
 from wakeline.operators.documents import live
@@ -80,7 +80,7 @@ def phrase_matches(documents: DataFrame, text: str, phrase: Sequence[str]) -> Da
 def fuzzy_matches(documents: DataFrame, text: str, term: str, max_edits: int = 2) -> DataFrame:
     """The live documents with a token within `max_edits` of `term`.
 
-    Adds the nearest token as `matched_term`, the first in byte order among ties, and its `distance`.
+    Adds the nearest token as `matched_term`, with its `distance`. Ties go by byte order.
     """
 
     def scored(token: Column) -> Column:
@@ -131,7 +131,7 @@ def paged(hits: DataFrame, page_size: int) -> DataFrame:
     """Put every hit, in id order, on a page: `page_number` and `page_slot` count from 1."""
     before = F.col("_place") - 1
     return numbered(hits, [], ["id"], "_place").select(
-        (F.call_function("div", before, F.lit(page_size)) + 1).alias("page_number"),
+        (floor_div(before, page_size) + 1).alias("page_number"),
         (before % page_size + 1).cast("int").alias("page_slot"),
         *hits.columns,
     )

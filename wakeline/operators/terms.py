@@ -19,34 +19,54 @@ def analyze_text(
     return documents.select(key, F.explode(F.array_distinct(tokenizer(text))).alias("term"))
 
 
-def postings(
+def term_frequencies(
     documents: DataFrame, text: str, key: str = "id", tokenizer: Tokenizer = tokens
 ) -> DataFrame:
-    """One row per document and distinct `term`, with its `frequency` and `positions` from 0.
+    """One row per document and distinct `term`, with its `frequency`."""
+    runs = _runs(documents, key, tokenizer(text), lambda token: token)
+    return runs.select("term", key, "frequency")
 
-    A document's tokens are sorted within its row and cut where the term changes, so the postings
-    are complete without a shuffle.
-    """
+
+def postings(
+    documents: DataFrame, text: str, key: str = "id", tokenizer: Tokenizer = tokens
+) -> DataFrame:
+    """`term_frequencies` with each term's `positions`, ascending and counted from 0."""
     placed = F.transform(
         tokenizer(text), lambda term, at: F.struct(term.alias("term"), at.alias("position"))
     )
+    runs = _runs(documents, key, placed, lambda token: token["term"], with_members=True)
+    return runs.select("term", key, "frequency", F.col("members.position").alias("positions"))
+
+
+def _runs(
+    documents: DataFrame,
+    key: str,
+    items: Column,
+    term_of: Callable[[Column], Column],
+    with_members: bool = False,
+) -> DataFrame:
+    """Sort each document's items within its row, and emit one row per run of equal terms.
+
+    This groups by document and term without any shuffle.
+    """
 
-    def end_of_run(token: Column, at: Column) -> Column:
-        return F.when(~token["term"].eqNullSafe(F.get("placed", at + 1)["term"]), at + 1)
+    def ends_run(end: Column) -> Column:
+        return ~term_of(F.get("sorted", end - 1)).eqNullSafe(term_of(F.get("sorted", end)))
 
-    def posting(end: Column, run: Column) -> Column:
+    def described(end: Column, run: Column) -> Column:
         start = F.zeroifnull(F.get("ends", run - 1))
-        return F.struct(
-            F.get("placed", start)["term"].alias("term"),
+        fields = [
+            term_of(F.get("sorted", end - 1)).alias("term"),
             (end - start).cast("bigint").alias("frequency"),
-            F.slice("placed", start + 1, end - start)["position"].alias("positions"),
-        )
+        ]
+        if with_members:
+            fields.append(F.slice("sorted", start + 1, end - start).alias("members"))
+        return F.struct(*fields)
 
     return (
-        documents.select(key, F.sort_array(placed).alias("placed"))
-        .withColumn("ends", F.array_compact(F.transform("placed", end_of_run)))
-        .select(key, F.inline(F.transform("ends", posting)))
-        .select("term", key, "frequency", "positions")
+        documents.select(key, F.sort_array(items).alias("sorted"))
+        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("sorted") + 1), ends_run))
+        .select(key, F.inline(F.transform("ends", described)))
     )
 
 

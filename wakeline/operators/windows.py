@@ -105,7 +105,8 @@ def merge_sessions(sessions: DataFrame, key: str, gap: timedelta, count: str) ->
         F.max("last_event_ts").alias("last_event_ts"),
         F.sum(count).alias(count),
     ]
-    periods = sessions.groupBy(key, period_start("session_start", gap).alias("_period")).agg(*totals)
+    period = period_start("session_start", gap).alias("_period")
+    periods = sessions.groupBy(key, period).agg(*totals)
     in_time = Window.partitionBy(key).orderBy("_period")
     active_until = F.max("last_event_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -120,10 +121,10 @@ def merge_sessions(sessions: DataFrame, key: str, gap: timedelta, count: str) ->
 def rollup(
     events: DataFrame, time: str, element: str, grains: Mapping[str, timedelta]
 ) -> DataFrame:
-    """Per `grain` and period: `event_count`, `element_count` and the `peak_count` of a finest period.
+    """Per `grain` and period: its `event_count`, distinct `element_count` and `peak_count`.
 
-    Every grain must be a multiple of the finest. The events are counted once, per finest period
-    and element, and all grains are derived from those counts.
+    The peak is that of the finest grain, of which all others must be multiples. The events are
+    counted once, per finest period and element, and all grains are derived from those counts.
     """
     finest = period_start(time, min(grains.values())).alias("_step")
     counts = events.where(F.isnotnull(time)).groupBy(finest, element).count()

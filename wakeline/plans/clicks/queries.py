@@ -10,11 +10,11 @@ from wakeline.jobs.windows import count_clicks, measure_lag
 from wakeline.operators import watermarks, windows
 from wakeline.operators.envelopes import changes_of
 from wakeline.operators.keyed import dimension_join
-from wakeline.plans.inputs import live_documents
+from wakeline.plans.inputs import live_documents, product_stream
 from wakeline.session import checkpointed, work_folder
 from wakeline.sinks.files import write_table
 from wakeline.sources.captured import PRODUCTS
-from wakeline.sources.tables import CLICK_LOG, PRODUCT_TOPIC
+from wakeline.sources.tables import CLICK_LOG
 from wakeline.streaming import clicks
 
 LAG_WINDOW = timedelta(seconds=2)
@@ -81,7 +81,7 @@ def clicks_after_change(
 ) -> DataFrame:
     """Count each product's clicks in the ten minutes after each of its creates and updates."""
     job = clicks.ClicksAfterChange(spark, work_folder(spark, work_dir), span=10 * MINUTE)
-    changes = changes_of(PRODUCT_TOPIC.stream(spark, data_dir), PRODUCTS)
+    changes = changes_of(product_stream(spark, data_dir), PRODUCTS)
     job.catch_up(job.combined(changes, CLICK_LOG.stream(spark, data_dir)))
     return job.counts()
 

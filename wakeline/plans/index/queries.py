@@ -29,7 +29,7 @@ def apply_partial_updates(
     """Apply the stream of patches to the index, keeping the fields that a patch doesn't name."""
     work = work_folder(spark, work_dir)
     job = PartialUpdates(inputs.index_copy(spark, data_dir, work), work)
-    job.catch_up(DOC_PATCHES.stream(spark, data_dir))
+    job.catch_up(DOC_PATCHES.stream(spark, data_dir, spread=True))
     return job.index.documents().drop("is_deleted")
 
 
@@ -44,7 +44,7 @@ def merge_changes_into_index(
     work, label = work_folder(spark, work_dir), new_label("merge")
     index = inputs.index_copy(spark, data_dir, work)
     live_before = index.documents().select("id", F.lit(True).alias("was_live"))
-    with cached(decode(PRODUCT_TOPIC.read(spark, data_dir), PRODUCTS)) as decoded:
+    with cached(decode(PRODUCT_TOPIC.read(spark, data_dir, spread=True), PRODUCTS)) as decoded:
         index.upsert(versioned_documents(usable(decoded), PRODUCTS), label)
         quarantine_table(spark, work).add(rejects(decoded), label)
 

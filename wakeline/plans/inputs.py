@@ -17,6 +17,11 @@ def mentions_product(text: str = "description") -> Column:
     return has_term(text, [SEARCH_TERM])
 
 
+def product_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product topic's records as a stream, spread out for decoding."""
+    return PRODUCT_TOPIC.stream(spark, data_dir, spread=True)
+
+
 def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product topic's change records, as delivered."""
     return changes_of(PRODUCT_TOPIC.read(spark, data_dir, spread=True), PRODUCTS)

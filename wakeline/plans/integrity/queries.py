@@ -12,12 +12,19 @@ from wakeline.sinks.files import write_table
 from wakeline.sources.captured import CUSTOMER_MAPPING, PRODUCTS
 from wakeline.sources.tables import INDEX_DOCS
 
+_COMPARED = ("derived", "description", "ts", "value")
+
 
 def reconcile_source_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the product table with the index: every missing, stray or stale document."""
     expected = build_documents(inputs.product_snapshot(spark, data_dir), PRODUCTS)
-    fields = ["derived", "description", "ts", "value"]
-    return integrity.index_differences(expected, INDEX_DOCS.read(spark, data_dir), fields)
+    return integrity.index_differences(expected, INDEX_DOCS.read(spark, data_dir), _COMPARED)
+
+
+def index_range_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which of 4,096 id ranges differ between product table and index, without a join."""
+    expected = build_documents(inputs.product_snapshot(spark, data_dir), PRODUCTS)
+    return integrity.range_checksums(expected, INDEX_DOCS.read(spark, data_dir), _COMPARED, 3)
 
 
 def resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.orders import customer_documents, live_orders, orphans
+from wakeline.operators.orders import customer_documents, live_orders, order_pages, orphans
 from wakeline.plans.inputs import customer_changes
 from wakeline.session import work_folder
 from wakeline.sinks.files import write_table
@@ -27,6 +27,11 @@ def customer_order_documents(
     return write_table(documents, f"{work_folder(spark, work_dir)}/customers")
 
 
+def customer_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each customer's current orders in documents of at most 100, however many there are."""
+    return order_pages(live_orders(ORDER_CHANGES.read(spark, data_dir)), page_size=100)
+
+
 def live_order_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep each product's orders, quantity and customers current on the order change stream."""
     job = OrderTotals(spark, work_folder(spark, work_dir))

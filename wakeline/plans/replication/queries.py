@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import topics
-from wakeline.operators.documents import build_documents, live
-from wakeline.operators.envelopes import LOG_ORDER, RECORD_ID, TOPIC_ORDER, changes_of, write_action
-from wakeline.operators.keyed import latest
+from wakeline.jobs.takeover import take_over
+from wakeline.operators.documents import live
+from wakeline.operators.envelopes import LOG_ORDER, RECORD_ID
 from wakeline.operators.search import bool_must
-from wakeline.plans.inputs import mentions_product, product_index, product_table
+from wakeline.plans.inputs import mentions_product, product_index, product_stream, product_table
 from wakeline.session import work_folder
 from wakeline.sinks.bulk import Endpoint, SpoolEndpoint
-from wakeline.sinks.files import write_table
 from wakeline.sources.captured import CUSTOMER_MAPPING, CUSTOMERS, PRODUCT_MAPPING, PRODUCTS
 from wakeline.sources.files import InputTable
 from wakeline.sources.filesystem import qualified
@@ -101,7 +99,7 @@ def live_replication_progress(
     """Replicate the product topic and return each batch's rows, rejects, throughput and delay."""
     work = work_folder(spark, work_dir)
     job = MeasuredReplication(PRODUCTS, product_index(spark, work), work)
-    job.catch_up(PRODUCT_TOPIC.stream(spark, data_dir))
+    job.catch_up(product_stream(spark, data_dir))
     return job.progress.read()
 
 
@@ -118,7 +116,7 @@ def replicate_to_search_service(
     work = work_folder(spark, work_dir)
     endpoint = endpoint or SpoolEndpoint(qualified(spark, f"{work}/requests"))
     job = ServiceReplication(spark, work, PRODUCTS, PRODUCT_MAPPING, endpoint)
-    job.catch_up(PRODUCT_TOPIC.stream(spark, data_dir))
+    job.catch_up(product_stream(spark, data_dir))
     return job.receipts.read().drop("action")
 
 
@@ -136,26 +134,14 @@ def two_writer_index(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Keep one index current from the product topic and from another writer's notes."""
     work = work_folder(spark, work_dir)
     job = TwoWriterIndex(PRODUCTS, product_index(spark, work), work, field="note")
-    job.catch_up(
-        job.combined(PRODUCT_TOPIC.stream(spark, data_dir), DOC_PATCHES.stream(spark, data_dir))
-    )
+    job.catch_up(job.combined(product_stream(spark, data_dir), DOC_PATCHES.stream(spark, data_dir)))
     return job.index.documents().select("id", "description", "value", "derived", "note")
 
 
 def resume_from_committed_offsets(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, group: str = "indexer"
 ) -> DataFrame:
-    """Take over from a stopped consumer group and produce the index writes that it still owes.
-
-    The new offsets are stored after the writes, so a stop in between loses nothing.
-    """
-    work = work_folder(spark, work_dir)
-    records = PRODUCT_TOPIC.read(spark, data_dir)
-    offsets = topics.committed_offsets(CONSUMER_COMMITS.read(spark, data_dir), group)
-    changes = changes_of(topics.unconsumed(records, offsets), PRODUCTS)
-    writes = build_documents(changes, PRODUCTS, *RECORD_ID, write_action()).select(
-        "id", *RECORD_ID, "write_action", "description", "value", "derived"
-    )
-    owed = write_table(latest(writes, ["id"], TOPIC_ORDER), f"{work}/writes")
-    write_table(topics.advanced_offsets(records, offsets), f"{work}/offsets")
-    return owed
+    """Take over from a stopped consumer group and produce the index writes that it still owes."""
+    records, commits = PRODUCT_TOPIC.read(spark, data_dir), CONSUMER_COMMITS.read(spark, data_dir)
+    owed, _ = take_over(records, commits, group, PRODUCTS, work_folder(spark, work_dir))
+    return owed.select("id", *RECORD_ID, "write_action", "description", "value", "derived")

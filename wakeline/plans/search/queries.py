@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wakeline.jobs.search import search as run_search
 from wakeline.operators import saved_queries, search, terms
-from wakeline.plans.inputs import SEARCH_TERM, live_documents, mentions_product
+from wakeline.plans.inputs import SEARCH_TERM, live_documents, mentions_product, product_stream
 from wakeline.session import work_folder
 from wakeline.sinks.files import write_sorted_table, write_table
 from wakeline.sources.captured import PRODUCTS
-from wakeline.sources.tables import CLICK_LOG, INDEX_DOCS, LONG_TEXTS, PRODUCT_TOPIC, SAVED_QUERIES
+from wakeline.sources.tables import CLICK_LOG, INDEX_DOCS, LONG_TEXTS, SAVED_QUERIES
 from wakeline.streaming.search import Percolation, TermIndexing
 
 PAGE_SIZE = 100
@@ -88,7 +88,8 @@ def search_term_index(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def long_text_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyze a collection of long texts, whole, into a term dictionary."""
-    return terms.term_dictionary(terms.postings(LONG_TEXTS.read(spark, data_dir), "text", "doc_id"))
+    texts = LONG_TEXTS.read(spark, data_dir, spread=True)
+    return terms.term_dictionary(terms.term_frequencies(texts, "text", "doc_id"))
 
 
 def standard_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def percolate_changes(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Raise an alert for every streamed product change and saved query that it matches."""
     queries = SAVED_QUERIES.read(spark, data_dir)
     job = Percolation(spark, work_folder(spark, work_dir), PRODUCTS, "description", queries)
-    job.catch_up(PRODUCT_TOPIC.stream(spark, data_dir))
+    job.catch_up(product_stream(spark, data_dir))
     return job.alerts.read().drop("broker_ts")
 
 
@@ -121,5 +122,5 @@ def maintain_term_index(
 ) -> DataFrame:
     """Keep an inverted index in step with the product topic, through edits and deletes."""
     job = TermIndexing(spark, work_folder(spark, work_dir), PRODUCTS, "description")
-    job.catch_up(PRODUCT_TOPIC.stream(spark, data_dir))
+    job.catch_up(product_stream(spark, data_dir))
     return job.terms.read()

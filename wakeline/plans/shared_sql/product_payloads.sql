@@ -1,4 +1,4 @@
--- Every product record but the tombstones, decoded. A bare payload is decoded as if it were wrapped.
+-- Every product record but the tombstones, decoded. A bare payload is read as if wrapped.
 -- uses: product_records
 WITH payloads AS (
     SELECT *,

@@ -29,12 +29,12 @@ class TimedTable(StoredTable):
     ):
         super().__init__(spark, path, schema, partition_by)
         self.time = time
+        self._with_second = StoredTable(spark, path, f"{schema}, _second bigint")
 
     def within(self, seconds: range) -> DataFrame:
         """The rows whose time lies in a range of epoch seconds."""
-        with_second = StoredTable(self.spark, self.path, f"{self.schema}, _second bigint").read()
         in_range = F.col("_second").between(seconds.start, seconds.stop - 1)
-        return with_second.where(in_range).drop("_second")
+        return self._with_second.read().where(in_range).drop("_second")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Spark's default timestamp encoding has no Parquet statistics, so a number repeats it.

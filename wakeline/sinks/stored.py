@@ -12,7 +12,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -57,14 +57,9 @@ class StoredTable:
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of the declared columns."""
-        return self._declared.names
-
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._combine(self._live())
@@ -105,10 +100,6 @@ class StoredTable:
         live = set(self._live())
         return [commit.path for commit in self._commits() if commit not in live]
 
-    @cached_property
-    def _declared(self) -> StructType:
-        return self.spark.read.schema(self.schema).parquet().schema
-
     def _commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         markers = matching_paths(self.spark, f"{self.path}/commit=*/_SUCCESS")
@@ -162,11 +153,11 @@ class StoredTable:
             self._commit(self._combine(commits), label, commits[0].replaces_from)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if commits:
-            reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*[commit.path for commit in commits]).select(*self.columns)
-        return rows if commits else rows.limit(0)
+        if not commits:
+            nothing = self.spark.range(1).where("false")
+            return nothing.select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[commit.path for commit in commits]).select(*self.schema.names)
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         """The rows that several commits amount to."""
@@ -174,7 +165,7 @@ class StoredTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, in their declared types."""
-        return rows.select(*self.columns).to(self._declared)
+        return rows.select(*self.schema.names).to(self.schema)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """The rows in the order in which they are best stored."""

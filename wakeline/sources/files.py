@@ -26,13 +26,13 @@ def stream_table(
     path: str,
     schema: Schema,
     spread: bool = False,
-    bytes_per_batch: str | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Read a Parquet file, or a folder that files keep landing in, as a stream from its start.
 
     Args:
         spread: As for `read_table`.
-        bytes_per_batch: A size like `512g`, to work off a long backlog in several batches.
+        bytes_per_batch: A limit that works off a long backlog in several batches.
     """
     reader = spark.readStream.schema(schema)
     if bytes_per_batch:

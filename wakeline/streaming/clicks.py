@@ -32,7 +32,9 @@ class ClickDeduplication(StreamJob):
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
         first = partial(earliest, keys=["click_id"], order=["arrival_ts"])
-        self.clicks = KeyedTable(spark, f"{state_dir}/clicks", CLICK_LOG.schema, ["click_id"], first)
+        self.clicks = KeyedTable(
+            spark, f"{state_dir}/clicks", CLICK_LOG.schema, ["click_id"], first
+        )
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Merge the batch's clicks into the table."""
@@ -58,7 +60,8 @@ class SlidingCounts(StreamJob):
         self._count = partial(
             windows.sliding_counts, time="event_ts", size=size, slide=slide, keys=keys
         )
-        schema = ", ".join([_WINDOW_SCHEMA, *[f"{key} string" for key in keys], "click_count bigint"])
+        key_columns = [f"{key} string" for key in keys]
+        schema = ", ".join([_WINDOW_SCHEMA, *key_columns, "click_count bigint"])
         self.counts = CounterTable(spark, f"{state_dir}/counts", schema, [*WINDOW, *keys])
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
@@ -122,8 +125,9 @@ class ClosedWindowCounts(StreamJob):
         """Set the late clicks aside, count the others and emit the windows that this closes."""
         clicks = windows.tumbling_window(rows, "event_ts", self.size)
         closed_until = self._closed_until()
+        is_overdue = F.col("arrival_ts") >= shifted("window_end", self.delay)
         # A click that breaks the arrival order can find its window closed although it is on time.
-        is_late = (F.col("arrival_ts") >= shifted("window_end", self.delay)) | _ends_by(closed_until)
+        is_late = is_overdue | _ends_by(closed_until)
         self.late.append(clicks.where(is_late), batch.label)
         counts = (
             clicks.where(~is_late)

@@ -8,7 +8,7 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wakeline.functions.json_values import is_json_integer, json_type
 from wakeline.operators import envelopes
@@ -46,10 +46,11 @@ class EvolvingTable(KeyedTable):
     schema change rewrites nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, key_type: str):
-        schema = f"{key} {key_type}, _deleted boolean, _version array<bigint>"
-        newest = partial(latest, keys=[key], order=["_version"])
-        super().__init__(spark, path, f"{schema}, _sent_as map<string, string>", [key], newest)
+    def __init__(self, spark: SparkSession, path: str, key: StructField):
+        bookkeeping = "_deleted boolean, _version array<bigint>, _sent_as map<string, string>"
+        schema = StructType([key, *StructType.fromDDL(bookkeeping)])
+        newest = partial(latest, keys=[key.name], order=["_version"])
+        super().__init__(spark, path, schema, [key.name], newest)
 
     def fields(self) -> FieldKinds:
         """The fields seen so far, each with the kinds of value it has had."""
@@ -84,7 +85,7 @@ class EvolvingTable(KeyedTable):
             about = {"field": field, "kinds": " ".join(kinds)}
             return value.cast(_COLUMN_TYPES.get(tuple(kinds), "string")).alias(name, metadata=about)
 
-        return rows.select(*self.columns, *[typed(*field) for field in fields.items()])
+        return rows.select(*self.schema.names, *[typed(*field) for field in fields.items()])
 
 
 class EvolvingReplication(StreamJob):
@@ -99,7 +100,7 @@ class EvolvingReplication(StreamJob):
         key = table.row[table.key]
         self.table = replace(table, row=StructType([key]))
         self.quarantine = quarantine_table(spark, state_dir)
-        self._rows = EvolvingTable(spark, f"{state_dir}/rows", key.name, key.dataType.simpleString())
+        self._rows = EvolvingTable(spark, f"{state_dir}/rows", key)
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Widen the columns to what the batch needs, and merge its changes."""
@@ -127,7 +128,8 @@ class EvolvingReplication(StreamJob):
         The kinds are string, integer, big_integer, number, boolean, object and array.
         """
         pair = "struct<field_name: string, field_value: string>"
-        texts = [F.struct(F.lit(name), column_name(name)).cast(pair) for name in self._rows.fields()]
+        fields = self._rows.fields()
+        texts = [F.struct(F.lit(field), column_name(field)).cast(pair) for field in fields]
         pairs = F.array(*texts).cast(f"array<{pair}>")
         kind = F.try_element_at("_sent_as", "field_name").alias("kind")
         return (

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructType
 from wakeline.operators import entries, saved_queries
 from wakeline.operators.documents import build_documents, live
 from wakeline.operators.envelopes import RECORD_ID, changes_of
-from wakeline.operators.terms import postings
+from wakeline.operators.terms import term_frequencies
 from wakeline.session import cached
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sinks.keyed import CounterTable
@@ -51,7 +51,7 @@ class TermIndexing(StreamJob):
 
     def _counted(self, documents: DataFrame, sign: int) -> DataFrame:
         frequency = (F.col("frequency") * sign).alias("frequency")
-        return postings(documents, self.text).select("term", "id", frequency)
+        return term_frequencies(documents, self.text).select("term", "id", frequency)
 
 
 class Percolation(StreamJob):
