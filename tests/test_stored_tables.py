@@ -11,7 +11,7 @@ from tests.compare import rows
 from tests.samples import at, executed_plan, frame
 from wakeline.sinks.files import write_table
 from wakeline.sinks.keyed import CounterTable
-from wakeline.sinks.ledger import Ledger
+from wakeline.sinks.ledger import Ledger, seconds_spanned
 from wakeline.sinks.stored import DailyTable, StoredTable
 
 
@@ -89,7 +89,11 @@ def test_a_ledger_stores_a_key_once_and_reads_by_time_range(spark, tmp_path):
     ledger.add(frame(spark, [(2, at(9.9)), (3, at(5))], schema), "c")
     assert rows(ledger.read(), "id") == [(1,), (2,), (3,)]
     assert rows(ledger.written("c"), "id") == [(3,)]
-    assert "GreaterThanOrEqual(_second,7)" in executed_plan(ledger.within(range(7, 9)))
+    reopened = Ledger(spark, str(tmp_path), schema, ["id"], "seen")
+    last_second = reopened.within(seconds_spanned(frame(spark, [(0, at(9))], schema), "seen"))
+    assert rows(last_second, "id") == [(2,)]
+    assert all(".a." in file for file in last_second.inputFiles())
+    assert "GreaterThanOrEqual(_second" in executed_plan(last_second)
 
 
 def test_a_daily_run_replaces_its_dates_even_with_nothing(spark, tmp_path):

@@ -46,7 +46,8 @@ def closed_window_counts(
 ) -> DataFrame:
     """Emit each minute's click count once, when it closes, and set the late clicks aside."""
     job = clicks.ClosedWindowCounts(spark, work_folder(spark, work_dir), MINUTE, WATERMARK_DELAY)
-    job.catch_up(CLICK_LOG.stream(spark, data_dir))
+    # Stored files are in no order, so only a single batch of all of them respects arrival order.
+    job.catch_up(CLICK_LOG.stream(spark, data_dir, bytes_per_batch=None))
     job.finish()
     return job.closed.read()
 

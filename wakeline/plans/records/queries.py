@@ -32,7 +32,8 @@ def rejected_records(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Quarantine the product topic's unusable records with a reason; if `strict`, then fail."""
-    rejected = envelopes.rejects(envelopes.decode(PRODUCT_TOPIC.read(spark, data_dir), PRODUCTS))
+    records = PRODUCT_TOPIC.read(spark, data_dir, spread=True)
+    rejected = envelopes.rejects(envelopes.decode(records, PRODUCTS))
     quarantine = write_table(rejected, f"{work_folder(spark, work_dir)}/quarantine")
     if strict:
         envelopes.fail_on_rejects(quarantine)

@@ -173,7 +173,7 @@ def window_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_close(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the counts per minute and product, each emitted when Spark's watermark passes it."""
-    clicks = CLICK_LOG.stream(spark, data_dir)
+    clicks = CLICK_LOG.stream(spark, data_dir, bytes_per_batch=None)
     counts = windows.watermarked_counts(
         clicks, "event_ts", times.MINUTE, WATERMARK_DELAY, ["product_id"], "click_count"
     )

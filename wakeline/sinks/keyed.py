@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import any_of
+from wakeline.functions.columns import all_of, any_of
 from wakeline.operators.keyed import with_keys, without_keys
 from wakeline.sinks.stored import Commit, StoredTable
 from wakeline.sources.files import Schema
@@ -51,15 +51,22 @@ class KeyedTable(StoredTable):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`, which should be cached or stored.
 
-        For a batch of checked, small size the table is only scanned. Beyond it, it is shuffled.
+        Only the range between the least and greatest wanted key is read, which is little if keys
+        rise over time. Keys of a checked, small number are broadcast; more go through a shuffle.
         """
         live = self._live()
+        stored = self._scan(live)
         if not live:
-            return self._scan(live)
+            return stored
+        ranges = [F.struct(F.min(key), F.max(key)) for key in self.keys]
+        row_count, *bounds = wanted.agg(F.count("*"), *ranges).first()
+        in_range = all_of(
+            F.isnull(key) | F.col(key).between(*bound) for key, bound in zip(self.keys, bounds)
+        )
         keys = wanted.select(*self.keys).distinct()
-        if wanted.count() <= self.broadcast_keys:
+        if row_count <= self.broadcast_keys:
             keys = F.broadcast(keys)
-        return self.merge(with_keys(self._scan(live), keys))
+        return self.merge(with_keys(stored.where(in_range), keys))
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         if len(commits) < 2:

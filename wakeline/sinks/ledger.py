@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.keyed import without_keys
 from wakeline.session import cached
-from wakeline.sinks.stored import StoredTable
+from wakeline.sinks.stored import Commit, StoredTable
+from wakeline.sources.filesystem import child_names, touch
 
 
 def seconds_spanned(rows: DataFrame, time: str) -> range:
@@ -17,7 +18,11 @@ def seconds_spanned(rows: DataFrame, time: str) -> range:
 
 
 class TimedTable(StoredTable):
-    """A table sorted by the timestamp column `time`, so that a range is found by statistics."""
+    """A table that is read by ranges of its timestamp column `time`.
+
+    Commits outside a range are not even listed, and within the others Parquet statistics skip most
+    rows. The cost of a read therefore follows the range and not the table's age.
+    """
 
     def __init__(
         self,
@@ -30,11 +35,29 @@ class TimedTable(StoredTable):
         super().__init__(spark, path, schema, partition_by)
         self.time = time
         self._with_second = StoredTable(spark, path, f"{schema}, _second bigint")
+        self._spans: dict[Commit, range] = {}
 
     def within(self, seconds: range) -> DataFrame:
         """The rows whose time lies in a range of epoch seconds."""
+        self._spans = {commit: self._span(commit) for commit in self._live()}
+        overlapping = [
+            commit
+            for commit, span in self._spans.items()
+            if max(span.start, seconds.start) < min(span.stop, seconds.stop)
+        ]
         in_range = F.col("_second").between(seconds.start, seconds.stop - 1)
-        return self._with_second.read().where(in_range).drop("_second")
+        return self._with_second._scan(overlapping).where(in_range).drop("_second")
+
+    def _span(self, commit: Commit) -> range:
+        """A commit's time range. It is measured once, and noted in the name of an empty file."""
+        if commit in self._spans:
+            return self._spans[commit]
+        if notes := child_names(self.spark, commit.path, "_seconds."):
+            _, start, stop = notes[0].split(".")
+            return range(int(start), int(stop))
+        span = seconds_spanned(self._scan([commit]), self.time)
+        touch(self.spark, f"{commit.path}/_seconds.{span.start}.{span.stop}")
+        return span
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Spark's default timestamp encoding has no Parquet statistics, so a number repeats it.

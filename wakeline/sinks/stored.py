@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.sources.files import Schema
-from wakeline.sources.filesystem import matching_paths, total_bytes
+from wakeline.sources.filesystem import child_names, is_file, total_bytes
 
 _LABEL = r"[A-Za-z0-9_-]+"
 _FOLDER = re.compile(rf"commit=(\d+)\.(\d+)\.({_LABEL})\.\w+")
@@ -59,6 +59,7 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self._finished: set[Commit] = set()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -74,7 +75,7 @@ class StoredTable:
 
     def was_started(self) -> bool:
         """Whether the location holds a table of this kind, even one with no finished write."""
-        return bool(matching_paths(self.spark, f"{self.path}/commit=*"))
+        return bool(child_names(self.spark, self.path, "commit="))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
@@ -102,13 +103,19 @@ class StoredTable:
 
     def _commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        names = [_FOLDER.fullmatch(marker.split("/")[-2]) for marker in markers]
-        return sorted(
-            Commit(int(name[1]), int(name[2]), name[3], f"{self.path}/{name[0]}")
-            for name in names
-            if name
-        )
+        folders = map(_FOLDER.fullmatch, child_names(self.spark, self.path, "commit="))
+        attempts = {
+            Commit(int(folder[1]), int(folder[2]), folder[3], f"{self.path}/{folder[0]}")
+            for folder in folders
+            if folder
+        }
+        # A finished write stays finished, so the file system is asked about each one only once.
+        self._finished = {
+            attempt
+            for attempt in attempts
+            if attempt in self._finished or is_file(self.spark, f"{attempt.path}/_SUCCESS")
+        }
+        return sorted(self._finished)
 
     def _live(self) -> list[Commit]:
         live: list[Commit] = []

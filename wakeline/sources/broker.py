@@ -13,6 +13,8 @@ def stream_topic(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
+        # Splits a busy partition's offsets over several tasks.
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
     )
     if records_per_batch:
         reader = reader.option("maxOffsetsPerTrigger", records_per_batch)

@@ -10,6 +10,9 @@ from wakeline.sources.filesystem import is_file, row_groups
 
 Schema = StructType | str
 
+# A longer backlog is worked off in several batches, so that a failure costs one of them at most.
+BYTES_PER_BATCH = 1 << 40
+
 
 def read_table(spark: SparkSession, path: str, schema: Schema, spread: bool = False) -> DataFrame:
     """Read a Parquet file or folder.
@@ -26,13 +29,13 @@ def stream_table(
     path: str,
     schema: Schema,
     spread: bool = False,
-    bytes_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Read a Parquet file, or a folder that files keep landing in, as a stream from its start.
 
     Args:
         spread: As for `read_table`.
-        bytes_per_batch: A limit that works off a long backlog in several batches.
+        bytes_per_batch: The most that one batch reads. With None it reads all that has landed.
     """
     reader = spark.readStream.schema(schema)
     if bytes_per_batch:
@@ -64,6 +67,6 @@ class InputTable:
         """Read the whole table. See `read_table`."""
         return read_table(spark, self.path(data_dir), self.schema, spread)
 
-    def stream(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-        """Read the table as a stream."""
-        return stream_table(spark, self.path(data_dir), self.schema, spread)
+    def stream(self, spark: SparkSession, data_dir: str, **options) -> DataFrame:
+        """Read the table as a stream, with the options of `stream_table`."""
+        return stream_table(spark, self.path(data_dir), self.schema, **options)

@@ -1,4 +1,4 @@
-"""Read-only questions to whichever file system a path names: local, HDFS or an object store."""
+"""Small requests to whichever file system a path names: local, HDFS or an object store."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -10,10 +10,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a pattern with at least one wildcard."""
-    file_system, location = _resolve(spark, pattern)
-    return [found.getPath().toString() for found in file_system.globStatus(location)]
+def child_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that start with `prefix`. A missing folder has none."""
+    file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
+    return [found.getPath().getName() for found in file_system.globStatus(pattern)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless the path exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
