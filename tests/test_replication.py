@@ -104,6 +104,21 @@ def test_doubling_every_value_twice(spark, job):
     assert job.audit.read().count() == 15
 
 
+def test_extreme_records_do_not_stop_the_stream(spark, job):
+    far_future, deep = 9223372036825200000, "[" * 5000 + "]" * 5000
+    log = [
+        envelope("c", "far", value=1e308, timestamp=far_future).replace("1704067200000", "9" * 18),
+        envelope("c", "long", "x" * 2_000_000, timestamp=-far_future),
+        envelope("c", "beyond", timestamp=2**63),
+        f'{{"payload": {deep}}}',
+    ]
+    job.write_batch(topic(spark, log), batch(0))
+    stored = job.index.documents().selectExpr("unix_micros(ts)", "length(description)", "derived")
+    assert rows(stored) == [(-far_future, 2_000_000, None), (far_future, None, float("inf"))]
+    assert rows(job.quarantine.read(), "reason") == [("malformed",)] * 2
+    assert len(rows(document_sizes(job.index.documents(), PRODUCT_MAPPING))) == 2
+
+
 def test_strict_mode_fails_before_it_writes(spark, job):
     job.strict = True
     with pytest.raises(RejectedRecordError, match="partition 0"):

@@ -31,6 +31,11 @@ def wall_clock_micros(wall_clock: ColumnOrName) -> Column:
     return (seconds * micros(SECOND)).cast("bigint")
 
 
+def from_epoch_millis(epoch_millis: ColumnOrName) -> Column:
+    """The timestamp of epoch milliseconds, or null if they are too large to be a time."""
+    return F.timestamp_micros(F.try_multiply(epoch_millis, F.lit(micros(MILLISECOND))))
+
+
 def cut_to_millis(epoch_micros: ColumnOrName) -> Column:
     """The timestamp of epoch microseconds, cut to milliseconds toward 1970-01-01."""
     epoch_micros = as_column(epoch_micros)

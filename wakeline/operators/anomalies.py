@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import finite
 from wakeline.functions.times import MINUTE, period_start
-from wakeline.operators.envelopes import RECORD_ID, is_delete
+from wakeline.operators.envelopes import RECORD_ID, after_snapshot, is_delete
 from wakeline.operators.keyed import dimension_join
 from wakeline.operators.ordered import in_order, previous
 from wakeline.session import checkpointed
@@ -27,7 +27,7 @@ def value_moves(committed: DataFrame, snapshot: DataFrame, field: str) -> DataFr
 
     `is_mass` marks the moves of a mass update.
     """
-    values = committed.unionByName(snapshot).select(
+    values = after_snapshot(committed, snapshot).select(
         *RECORD_ID,
         "id",
         "log_pos",

@@ -10,12 +10,15 @@ A change record has the columns:
     source_table, log_pos, commit_ms         where and when the database committed it
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wakeline.functions.columns import ColumnOrName, any_of, looked_up
 from wakeline.functions.json_values import json_text, parse_objects
+from wakeline.functions.times import from_epoch_millis
 from wakeline.operators.keyed import earliest
 from wakeline.sources.captured import CapturedTable
 
@@ -119,7 +122,7 @@ def decode(records: DataFrame, table: CapturedTable, *keep: ColumnOrName) -> Dat
             "before": payload["before"],
             "source_table": payload["source"]["table"],
             "log_pos": payload["source"][table.log_position],
-            "commit_ms": payload["source"]["ts_ms"],
+            "commit_ms": F.unix_millis(from_epoch_millis(payload["source"]["ts_ms"])),
         }
     )
     is_reject = F.col("reason").isNotNull()
@@ -181,13 +184,20 @@ def changes_of(records: DataFrame, table: CapturedTable) -> DataFrame:
     return usable(decode(records, table))
 
 
-def committed_once(changes: DataFrame) -> DataFrame:
+def committed_once(changes: DataFrame, carry: Sequence[str] = ("op", "row")) -> DataFrame:
     """One record per database change: the first delivery of each id and log position.
 
     Changes without a log position or a commit time cannot be placed in history and are left out.
+    Besides the columns that place a change, only those to `carry` are shuffled and returned.
     """
     placed = changes.where(F.isnotnull("log_pos") & F.isnotnull("commit_ms"))
-    return earliest(placed, ["id", "log_pos"], TOPIC_ORDER)
+    narrow = placed.select(*RECORD_ID, "id", "log_pos", "commit_ms", *carry)
+    return earliest(narrow, ["id", "log_pos"], TOPIC_ORDER)
+
+
+def after_snapshot(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Change records together with the snapshot records that precede them, in the same columns."""
+    return changes.union(snapshot.select(*changes.columns))
 
 
 def snapshot_changes(rows: DataFrame, table: CapturedTable) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.times import utc_date
 from wakeline.operators.documents import build_documents
-from wakeline.operators.envelopes import RECORD_ID, TOPIC_ORDER, is_delete, write_action
+from wakeline.operators.envelopes import (
+    RECORD_ID,
+    TOPIC_ORDER,
+    after_snapshot,
+    is_delete,
+    write_action,
+)
 from wakeline.operators.keyed import latest
 from wakeline.operators.ordered import earlier_sum, following, greatest_until, in_order, previous
 from wakeline.sources.captured import CapturedTable
@@ -60,7 +66,7 @@ def rows_as_of(committed: DataFrame, snapshot: DataFrame, moment: datetime) -> D
     if moment.tzinfo is None:
         raise ValueError("The moment needs a time zone")
     until_then = committed.where(F.col("commit_ms") <= F.unix_millis(F.lit(moment)))
-    return latest(until_then.unionByName(snapshot), ["id"], ["log_pos"]).where(~is_delete())
+    return latest(after_snapshot(until_then, snapshot), ["id"], ["log_pos"]).where(~is_delete())
 
 
 def net_changes(committed: DataFrame, snapshot: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -69,7 +75,7 @@ def net_changes(committed: DataFrame, snapshot: DataFrame, fields: Sequence[str]
     `old` and `new` hold those fields before and after the date, or null where there is no row.
     """
     compared = F.struct(*[F.col("row")[name].alias(name) for name in fields])
-    dated = committed.unionByName(snapshot).select(
+    dated = after_snapshot(committed, snapshot).select(
         "id",
         utc_date(F.timestamp_millis("commit_ms")).alias("commit_date"),
         "log_pos",
@@ -94,7 +100,7 @@ def with_version_in_force(
     That is the change furthest on in the log among those committed by then. `status` is `live`,
     `deleted` or `unknown`; only a live row has a `row`.
     """
-    versions = committed.unionByName(snapshot).select(
+    versions = after_snapshot(committed, snapshot).select(
         F.col("id").alias(key),
         F.col("commit_ms").alias("_millis"),
         F.struct("log_pos", _state().alias("row")).alias("_version"),

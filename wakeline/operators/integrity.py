@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import differing_fields
 from wakeline.functions.json_values import json_text
 from wakeline.operators.documents import live
-from wakeline.operators.envelopes import RECORD_ID, TOPIC_ORDER, is_delete
+from wakeline.operators.envelopes import RECORD_ID, TOPIC_ORDER, after_snapshot, is_delete
 from wakeline.operators.ordered import earlier_max, in_order, previous
 
 
@@ -29,7 +29,7 @@ def resends(changes: DataFrame) -> DataFrame:
 
 def lifecycle_violations(committed: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Signs of lost changes: creates of existing rows, and updates or deletes of missing ones."""
-    steps = committed.unionByName(snapshot).select("id", "log_pos", "op")
+    steps = after_snapshot(committed, snapshot).select("id", "log_pos", "op")
     op, existed = F.col("op"), F.col("existed").eqNullSafe(True)
     violation = (
         F.when((op == "c") & existed, "create_existing")

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 )
 
 from wakeline.functions.json_values import is_json_integer, json_type, parse_objects
+from wakeline.functions.times import from_epoch_millis
 from wakeline.operators.documents import json_name
 
 _PLAIN_INTEGER = r"^-?\d+\z"
@@ -48,7 +49,7 @@ def _as_timestamp(sent: Column, kind: Column) -> Column:
         return F.when(found == "", default).otherwise(found)
 
     spelled_out = F.concat(part(1), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    from_millis = F.timestamp_micros(F.try_multiply(sent.try_cast("bigint"), F.lit(1000)))
+    from_millis = from_epoch_millis(sent.try_cast("bigint"))
     return F.when(is_json_integer(sent), from_millis).when(
         text.rlike(_ISO_8601), spelled_out.try_cast("timestamp")
     )

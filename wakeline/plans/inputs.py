@@ -27,9 +27,9 @@ def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes_of(PRODUCT_TOPIC.read(spark, data_dir, spread=True), PRODUCTS)
 
 
-def product_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product topic's change records, each database change once."""
-    return committed_once(product_changes(spark, data_dir))
+def product_commits(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The product topic's change records, each database change once. See `committed_once`."""
+    return committed_once(product_changes(spark, data_dir), **options)
 
 
 def product_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +60,6 @@ def product_index(spark: SparkSession, work: str) -> DocumentIndex:
 def index_copy(spark: SparkSession, data_dir: str, work: str) -> DocumentIndex:
     """The product index in a work folder, which starts as a copy of the given index."""
     index = product_index(spark, work)
-    index.load(INDEX_DOCS.read(spark, data_dir), "copy")
+    if index.is_new():
+        index.load(INDEX_DOCS.read(spark, data_dir), "copy")
     return index

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators import anomalies, integrity
 from wakeline.operators.documents import build_documents
 from wakeline.operators.entries import versioned_documents
-from wakeline.operators.envelopes import LOG_ORDER
+from wakeline.operators.envelopes import LOG_ORDER, after_snapshot
 from wakeline.plans import inputs
 from wakeline.session import checkpointed, work_folder
 from wakeline.sinks.files import write_table
@@ -35,9 +35,8 @@ def resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost changes by creates of existing products and writes to missing ones."""
-    violations = integrity.lifecycle_violations(
-        inputs.product_commits(spark, data_dir), inputs.product_snapshot(spark, data_dir)
-    )
+    commits = inputs.product_commits(spark, data_dir, carry=["op"])
+    violations = integrity.lifecycle_violations(commits, inputs.product_snapshot(spark, data_dir))
     return violations.withColumnRenamed("log_pos", "lsn")
 
 
@@ -61,7 +60,7 @@ def flag_abnormal_changes(
     model = write_table(anomalies.learn_moves(moves), f"{work}/model").first()
     suspects = write_table(anomalies.suspect_moves(moves, model.wide_move), f"{work}/suspects")
 
-    cleared = anomalies.cleared(commits, suspects).unionByName(snapshot)
+    cleared = after_snapshot(anomalies.cleared(commits, suspects), snapshot)
     documents = versioned_documents(cleared, PRODUCTS, LOG_ORDER)
     inputs.product_index(spark, work).upsert(documents, "cleared")
     return suspects

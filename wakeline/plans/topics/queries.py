@@ -1,7 +1,5 @@
 """Keeping and watching the change topics."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +66,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which product changes took over a minute from commit to broker."""
-    found = latency.stalls(product_commits(spark, data_dir), MINUTE, timedelta(minutes=10))
+    commits = product_commits(spark, data_dir, carry=["broker_ts"])
+    found = latency.stalls(commits, slow_above=MINUTE, quiet_gap=10 * MINUTE)
     return found.withColumnRenamed("row_count", "product_count")
 
 

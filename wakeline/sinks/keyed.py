@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from wakeline.functions.columns import all_of, any_of
 from wakeline.operators.keyed import with_keys, without_keys
@@ -51,17 +52,19 @@ class KeyedTable(StoredTable):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`, which should be cached or stored.
 
-        Only the range between the least and greatest wanted key is read, which is little if keys
-        rise over time. Keys of a checked, small number are broadcast; more go through a shuffle.
+        Of a numeric key, only the range from the least to the greatest wanted is read, which is
+        little if keys rise over time. A checked, small number of keys is broadcast; more go through
+        a shuffle.
         """
         live = self._live()
         stored = self._scan(live)
         if not live:
             return stored
-        ranges = [F.struct(F.min(key), F.max(key)) for key in self.keys]
+        numeric = [key for key in self.keys if self.schema[key].dataType == LongType()]
+        ranges = [F.struct(F.min(key), F.max(key)) for key in numeric]
         row_count, *bounds = wanted.agg(F.count("*"), *ranges).first()
         in_range = all_of(
-            F.isnull(key) | F.col(key).between(*bound) for key, bound in zip(self.keys, bounds)
+            F.isnull(key) | F.col(key).between(*bound) for key, bound in zip(numeric, bounds)
         )
         keys = wanted.select(*self.keys).distinct()
         if row_count <= self.broadcast_keys:

@@ -5,7 +5,6 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators import envelopes
 from wakeline.session import cached
 from wakeline.sinks.stored import StoredTable
 from wakeline.streaming.job import BatchId
@@ -32,7 +31,7 @@ class MeasuredReplication(Replication):
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Replicate the batch, then summarize it from the same decoded records."""
         started = time.monotonic()
-        with cached(envelopes.decode(rows, self.table)) as decoded:
+        with cached(self.decode(rows)) as decoded:
             self.write_decoded(decoded, batch)
             seconds = time.monotonic() - started
             finished_ms = F.lit(time.time_ns() // 1_000_000)

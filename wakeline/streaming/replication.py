@@ -17,6 +17,7 @@ from wakeline.sinks.ledger import Ledger
 from wakeline.sinks.stored import StoredTable
 from wakeline.sources.captured import PRODUCT_MAPPING, PRODUCTS, CapturedTable
 from wakeline.sources.files import stream_table
+from wakeline.sources.filesystem import is_file, touch
 from wakeline.sources.tables import TOPIC_RECORD
 from wakeline.streaming.job import BatchId, StreamJob
 
@@ -60,13 +61,21 @@ class Replication(StreamJob):
 
     def load_snapshot(self, rows: DataFrame) -> None:
         """Seed the index with the source table's rows. A finished snapshot is not repeated."""
-        self.write_changes(envelopes.snapshot_changes(rows, self.table), "snapshot")
+        # The marker outlasts the snapshot's own commit, which is folded away in time.
+        marker = f"{self.index.path}/_snapshot_loaded"
+        if not is_file(self.spark, marker):
+            self.write_changes(envelopes.snapshot_changes(rows, self.table), "snapshot")
+            touch(self.spark, marker)
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Decode the records once and write them to the index, the quarantine and the audit."""
-        with cached(envelopes.decode(rows, self.table)) as decoded:
+        with cached(self.decode(rows)) as decoded:
             self.write_decoded(decoded, batch)
 
+    def decode(self, records: DataFrame) -> DataFrame:
+        """The decoded records, without the columns that replication would cache in vain."""
+        return envelopes.decode(records, self.table).drop("before", "source_table")
+
     def write_decoded(self, decoded: DataFrame, batch: BatchId) -> None:
         """Write a batch of cached, decoded records."""
         changes, rejected = envelopes.usable(decoded), envelopes.rejects(decoded)
