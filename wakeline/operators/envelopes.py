@@ -191,7 +191,7 @@ def committed_once(changes: DataFrame, carry: Sequence[str] = ("op", "row")) ->
     Besides the columns that place a change, only those to `carry` are shuffled and returned.
     """
     placed = changes.where(F.isnotnull("log_pos") & F.isnotnull("commit_ms"))
-    narrow = placed.select(*RECORD_ID, "id", "log_pos", "commit_ms", *carry)
+    narrow = placed.select(*RECORD_ID, "broker_ts", "id", "log_pos", "commit_ms", *carry)
     return earliest(narrow, ["id", "log_pos"], TOPIC_ORDER)
 
 

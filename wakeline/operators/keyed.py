@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import checkpointed
+from wakeline.session import checkpointed, shuffle_partitions
 
 ROWS_PER_SALT = 20_000
 MAX_SALTED_KEYS = 10_000
@@ -79,7 +79,7 @@ def salted_join(
         raise ValueError(f"A {how} join would repeat the copied right rows")
     if load is None:
         load = left.groupBy(*keys).count()
-    most_salts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * shuffle_partitions(left.sparkSession)
     busy_keys = F.broadcast(
         load.where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), *keys)

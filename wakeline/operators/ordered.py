@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import ColumnOrName, as_column
-from wakeline.session import checkpointed
+from wakeline.session import checkpointed, shuffle_partitions
 
 # `monotonically_increasing_id` holds the partition number above this many bits of row number.
 _ROW_NUMBER_BITS = 33
@@ -106,24 +106,18 @@ def in_order(
     are checkpointed when this is called, because their borders come from a sample and every later
     reader must see the same ones.
     """
-    sliced = _sliced(rows, keys, order)
-    slice_count = max(sliced.rdd.getNumPartitions(), 1)
-    sliced = sliced.withColumns(
+    sliced = _sliced(rows, keys, order).withColumns(
         {f"_{name}_value": measure.value for name, measure in measures.items()}
     )
     # Each slice moves whole to a task of its own. Hashing would put several into the same one.
-    within = sliced.repartitionById(slice_count, "_slice").withColumns(
+    within = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").withColumns(
         {
             name: measure.look(F.col(f"_{name}_value"), _window(["_slice", "_key"], order, measure))
             for name, measure in measures.items()
         }
     )
-    if slice_count == 1:
-        within = within.withColumns({f"_{name}_carried": F.lit(None) for name in measures})
-    else:
-        carried = F.broadcast(_carried(sliced, order, measures))
-        within = within.join(carried, ["_slice", "_key"], "left")
-    return within.select(
+    carried = F.broadcast(_carried(sliced, order, measures))
+    return within.join(carried, ["_slice", "_key"], "left").select(
         *rows.columns,
         *[
             measure.combine(F.col(name), F.col(f"_{name}_carried")).alias(name)

@@ -66,7 +66,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which product changes took over a minute from commit to broker."""
-    commits = product_commits(spark, data_dir, carry=["broker_ts"])
+    commits = product_commits(spark, data_dir, carry=[])
     found = latency.stalls(commits, slow_above=MINUTE, quiet_gap=10 * MINUTE)
     return found.withColumnRenamed("row_count", "product_count")
 

@@ -33,6 +33,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most partitions that a shuffle has before adaptive execution coalesces them."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 
