@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import all_of, finite, floor_div
+from wakeline.functions.columns import all_of, any_of, finite, floor_div
 from wakeline.functions.text import tokens
 from wakeline.functions.times import utc_date
 from wakeline.operators.documents import live
@@ -14,13 +14,20 @@ from wakeline.operators.terms import Tokenizer
 
 Step = Callable[[DataFrame], DataFrame]
 
+_FEW_TERMS = 4
+
 
 def has_term(text: str, terms: Sequence[str], tokenizer: Tokenizer = tokens) -> Column:
     """Clause: the text holds any of the terms.
 
     The text is tokenized and the terms are not, so a term with capitals or spaces finds nothing.
     """
-    return F.arrays_overlap(tokenizer(text), F.lit(list(terms)).cast("array<string>"))
+    holds = F.arrays_overlap(tokenizer(text), F.lit(list(terms)).cast("array<string>"))
+    if tokenizer is not tokens or len(terms) > _FEW_TERMS:
+        return holds
+    # Looking for a few substrings is much cheaper than tokenizing, and rules out most texts.
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return any_of(lowered.contains(term) for term in terms) & holds
 
 
 def has_value(field: str, values: Sequence[object]) -> Column:
