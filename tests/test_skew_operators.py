@@ -11,7 +11,8 @@ from tests.compare import rows
 from tests.samples import executed_plan, frame
 from wakeline.operators import ordered
 from wakeline.operators.graph import connected_components, follow_chains
-from wakeline.operators.keyed import dimension_join, latest, salted_join
+from wakeline.operators.joins import dimension_join, salted_join, tiled_join
+from wakeline.operators.keyed import latest
 
 
 @pytest.fixture(scope="module")
@@ -79,15 +80,25 @@ def labels(wide):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(skewed, labels, how):
-    salted = salted_join(skewed, labels, ["key"], ["place"], how, rows_per_salt=20)
+    salted = salted_join(skewed, labels, ["key"], ["place"], how, rows_per_part=20)
     assert rows(salted) == rows(skewed.join(labels, "key", how))
 
 
 def test_salted_join_spreads_busy_and_null_keys(skewed, labels):
-    salted = salted_join(skewed, labels, ["key"], ["place"], "left", rows_per_salt=20)
+    salted = salted_join(skewed, labels, ["key"], ["place"], "left", rows_per_part=20)
     assert largest_share(salted) < 0.15
 
 
+def test_tiled_join_spreads_a_key_that_is_busy_on_both_sides(skewed):
+    left = skewed.where("place < 400").select("key", "place")
+    right = skewed.where("place >= 2700").selectExpr("key", "place AS other")
+    counts = [side.groupBy("key").count() for side in (left, right)]
+    sizes = counts[0].join(counts[1], "key").toDF("key", "left_rows", "right_rows")
+    tiled = tiled_join(left, right, ["key"], ["place"], ["other"], sizes, rows_per_part=10)
+    assert rows(tiled) == rows(left.join(right, "key"))
+    assert largest_share(tiled) < 0.15
+
+
 def test_salted_join_refuses_joins_that_would_repeat_rows(skewed, labels):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, labels, ["key"], ["place"], "full")

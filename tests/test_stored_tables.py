@@ -59,7 +59,7 @@ def test_folding_keeps_the_rows_and_leaves_a_large_base_alone(spark, table):
 
 def test_small_updates_do_not_shuffle_a_large_base(spark, tmp_path):
     counters = CounterTable(spark, str(tmp_path), "id bigint, total bigint", ["id"])
-    counters.broadcast_bytes = 20_000
+    counters.large_bytes = 20_000
     base = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("id"), F.lit(1).alias("total"))
     counters.update(base, "base")
     counters.update(frame(spark, [(None, 4), (1, -1), (-5, 2)], "id long, total long"), "update")

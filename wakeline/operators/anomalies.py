@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import finite
 from wakeline.functions.times import MINUTE, period_start
 from wakeline.operators.envelopes import RECORD_ID, after_snapshot, is_delete
-from wakeline.operators.keyed import dimension_join
+from wakeline.operators.joins import dimension_join
 from wakeline.operators.ordered import in_order, previous
 from wakeline.session import checkpointed
 

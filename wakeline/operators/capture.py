@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.envelopes import ROW_OPS
-from wakeline.operators.keyed import dimension_join, latest
+from wakeline.operators.joins import dimension_join
+from wakeline.operators.keyed import latest
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,10 @@
-"""Reductions and joins by key that stay balanced when one key holds much of the data."""
+"""Pick and match rows by key."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import checkpointed, shuffle_partitions
-
-ROWS_PER_SALT = 20_000
-MAX_SALTED_KEYS = 10_000
-MAX_BROADCAST_ROWS = 200_000
-
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row in `order`, in which nulls come first.
@@ -50,69 +44,3 @@ def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     renamed = keys.toDF(*[f"_key_{name}" for name in keys.columns])
     equal = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
     return rows.join(renamed, equal, how)
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    load: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Join on `keys`, spreading the left rows of a busy key over many tasks.
-
-    Adaptive execution cannot split a join whose other side is an aggregate, nor one that is
-    skewed only in its output; this covers both. Only the right rows of busy keys are copied. The
-    busiest `MAX_SALTED_KEYS` are salted, which bounds the broadcast; any other key carries less
-    than one part in `MAX_SALTED_KEYS` of the load and joins as usual.
-
-    Args:
-        spread_by: Left columns that tell a key's rows apart. Their hash is the salt, so a retried
-            task sends each row where it went before.
-        how: `inner`, `left`, `left_semi` or `left_anti`.
-        load: The expected output rows per key, in a column `count`. Without it `left` is read
-            twice, once to count, and so should be cheap or checkpointed.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat the copied right rows")
-    if load is None:
-        load = left.groupBy(*keys).count()
-    most_salts = 4 * shuffle_partitions(left.sparkSession)
-    busy_keys = F.broadcast(
-        load.where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .withColumn("_salts", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts)))
-        .select(F.struct(*keys).alias("_busy"), "_salts")
-    )
-    # Structs compare nulls as equal, so rows with a null key are spread too. They match nothing.
-    is_busy = F.struct(*keys) == F.col("_busy")
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = left.join(busy_keys, is_busy, "left").select(
-        *left.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt")
-    )
-    copied = right.join(busy_keys, is_busy, "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def dimension_join(
-    left: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join with a table of narrow rows that is usually small, such as one row per partition.
-
-    The table is counted first. If it is small it is broadcast and `left` is not shuffled at all;
-    if not, this is a `salted_join`.
-    """
-    dimension = checkpointed(dimension)
-    if dimension.count() <= max_broadcast_rows:
-        return left.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(left, dimension, keys, spread_by, how)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import floor_div
 from wakeline.functions.times import MILLISECOND, period_start
 from wakeline.operators.envelopes import RECORD_ID
-from wakeline.operators.keyed import dimension_join
+from wakeline.operators.joins import dimension_join
 from wakeline.operators.ordered import earlier_max, in_order
 from wakeline.session import checkpointed
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.columns import floor_div
 from wakeline.operators.envelopes import TOPIC_ORDER, is_delete
-from wakeline.operators.keyed import latest, salted_join
+from wakeline.operators.joins import salted_join
+from wakeline.operators.keyed import latest
 from wakeline.operators.ordered import numbered
 from wakeline.session import checkpointed
 

@@ -6,7 +6,7 @@ matches none.
 
 Joining on all terms would pair every document that holds a common word with every query that
 names it. Instead each query is joined only on its rarest clause, its anchor, and the other clauses
-are checked on the few documents that this finds.
+are checked on the few documents that this finds. Equal queries share one `form`, which runs once.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.text import tokens
-from wakeline.operators.keyed import salted_join
+from wakeline.operators.joins import salted_join, tiled_join
 from wakeline.session import checkpointed
 
 # The usual BM25 constants: how fast repeats of a term stop counting, and how much length matters.
@@ -33,8 +33,12 @@ def matches(documents: DataFrame, queries: DataFrame, text: str, key: Sequence[s
 
     `key` names the columns that identify a document.
     """
-    pairs = _pairs(_analyzed(documents, text), _normalized(queries), key)
-    return pairs.select(*documents.drop(text).columns, *queries.drop("clauses").columns)
+    forms, members = _distinct_forms(queries)
+    pairs = _pairs(_analyzed(documents, text), forms, key)
+    hits = checkpointed(pairs.select("form", *documents.drop(text).columns))
+    hit_sizes = hits.groupBy("form").agg(F.count("*").alias("left_rows"))
+    sizes = hit_sizes.join(members.groupBy("form").agg(F.count("*").alias("right_rows")), "form")
+    return tiled_join(hits, members, ["form"], key, ["query_id"], sizes).drop("form")
 
 
 def hit_counts(documents: DataFrame, queries: DataFrame, text: str, time: str) -> DataFrame:
@@ -99,37 +103,25 @@ def _normalized(queries: DataFrame) -> DataFrame:
 
 
 def _distinct_forms(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Equal queries run once: the distinct (`form`, `clauses`), and each query's `form`."""
+    """The distinct (`form`, `clauses`), and the queries with their `form` in place of clauses."""
     form = F.unhex(F.sha2(F.to_json(F.struct("clauses")), 256))
-    formed = checkpointed(_normalized(queries).select("query_id", "clauses", form.alias("form")))
-    return formed.drop("query_id").dropDuplicates(["form"]), formed.drop("clauses")
+    formed = checkpointed(_normalized(queries).withColumn("form", form))
+    return formed.select("form", "clauses").distinct(), formed.drop("clauses")
 
 
-def _pairs(analyzed: DataFrame, queries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The matching pairs, with the document's `tokens` and the query's `known_terms`."""
-    identity = queries.drop("clauses").columns
+def _pairs(analyzed: DataFrame, forms: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The matching pairs, with the document's `tokens` and the form's `known_terms`."""
     held_terms = F.array_union("tokens", F.array(F.lit(_ANY)))
     held = analyzed.select(*key, F.explode(held_terms).alias("term"))
     doc_counts = checkpointed(held.groupBy("term").agg(F.count("*").alias("doc_count")))
-
-    anchor = F.get("ranked_clauses", 0)["terms"]
-    others = F.slice("ranked_clauses", 2, F.size("ranked_clauses"))
-    anchors = (
-        checkpointed(_rank_clauses(queries, doc_counts))
-        .select("*", F.posexplode(anchor).alias("place", "anchor"))
-        .select(
-            *identity,
-            "anchor.*",
-            F.slice(anchor["term"], 1, F.col("place")).alias("earlier_terms"),
-            F.transform(others, lambda clause: clause["terms"]["term"]).alias("others"),
-            F.flatten("ranked_clauses.terms").alias("known_terms"),
-        )
+    anchors = _anchors(checkpointed(_rank_clauses(forms, doc_counts)))
+    sizes = anchors.groupBy("term").agg(
+        F.max("doc_count").alias("left_rows"), F.count("*").alias("right_rows")
     )
-    load = anchors.groupBy("term").agg(F.sum("doc_count").alias("count"))
     # Most postings are of common words that anchor no query. They need not be shuffled.
-    idle = doc_counts.join(load, "term", "left_anti").orderBy(F.desc("doc_count"), "term")
+    idle = doc_counts.join(sizes, "term", "left_anti").orderBy(F.desc("doc_count"), "term")
     useful = held.join(F.broadcast(idle.limit(_IDLE_TERMS)), "term", "left_anti")
-    candidates = salted_join(useful, anchors, ["term"], spread_by=key, load=load)
+    candidates = tiled_join(useful, anchors, ["term"], key, ["form"], sizes)
 
     # A document that holds several anchor terms is found by each of them. The first keeps it.
     is_first = ~F.arrays_overlap("earlier_terms", "tokens")
@@ -137,27 +129,39 @@ def _pairs(analyzed: DataFrame, queries: DataFrame, key: Sequence[str]) -> DataF
     return candidates.join(analyzed, list(key)).where(is_first & others_match)
 
 
-def _rank_clauses(queries: DataFrame, doc_counts: DataFrame) -> DataFrame:
-    """Replace `clauses` by `ranked_clauses`, rarest first, of the terms that some document holds.
+def _rank_clauses(forms: DataFrame, doc_counts: DataFrame) -> DataFrame:
+    """Each form's `ranked` clauses, rarest first, with only the terms that some document holds.
 
-    A query with a clause that no document can meet is dropped here.
+    A form with a clause that no document can meet is dropped here. What is collected is never more
+    than the one query that was exploded.
     """
-    identity = queries.drop("clauses").columns
-    query_terms = queries.select(
-        *identity,
-        F.size("clauses").alias("clause_count"),
-        F.posexplode("clauses").alias("clause", "terms"),
-    ).select(*identity, "clause_count", "clause", F.explode("terms").alias("term"))
+    form = ["form", "clause_count"]
+    terms = (
+        forms.withColumn("clause_count", F.size("clauses"))
+        .select(*form, F.posexplode("clauses").alias("clause", "terms"))
+        .select(*form, "clause", F.explode("terms").alias("term"))
+    )
     return (
-        salted_join(query_terms, doc_counts, ["term"], spread_by=identity)
-        .repartition(*identity)
-        .groupBy(*identity, "clause_count", "clause")
+        salted_join(terms, doc_counts, ["term"], spread_by=["form"])
+        .repartition("form")
+        .groupBy(*form, "clause")
         .agg(
             F.sum("doc_count").alias("reach"),
             F.collect_list(F.struct("term", "doc_count")).alias("terms"),
         )
-        .groupBy(*identity, "clause_count")
-        .agg(F.sort_array(F.collect_list(F.struct("reach", "terms"))).alias("ranked_clauses"))
-        .where(F.size("ranked_clauses") == F.col("clause_count"))
-        .drop("clause_count")
+        .groupBy(*form)
+        .agg(F.sort_array(F.collect_list(F.struct("reach", "terms"))).alias("ranked"))
+        .where(F.size("ranked") == F.col("clause_count"))
+    )
+
+
+def _anchors(ranked: DataFrame) -> DataFrame:
+    """One row per term of a form's rarest clause, with all that checking a candidate takes."""
+    rarest, others = F.get("ranked", 0)["terms"], F.slice("ranked", 2, F.size("ranked"))
+    return ranked.select("*", F.posexplode(rarest).alias("place", "anchor")).select(
+        "form",
+        "anchor.*",
+        F.slice(rarest["term"], 1, F.col("place")).alias("earlier_terms"),
+        F.transform(others, lambda clause: clause["terms"]["term"]).alias("others"),
+        F.flatten("ranked.terms").alias("known_terms"),
     )

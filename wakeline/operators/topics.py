@@ -11,7 +11,8 @@ from pyspark.sql.types import MapType, StringType, StructField, VariantType
 from wakeline.functions.json_values import json_type, parse_objects
 from wakeline.functions.times import millis_between, shifted
 from wakeline.operators.envelopes import RECORD_ID, envelope_schema
-from wakeline.operators.keyed import dimension_join, latest
+from wakeline.operators.joins import dimension_join
+from wakeline.operators.keyed import latest
 from wakeline.operators.ordered import greatest_until, in_order, least_from, previous
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.graph import connected_components
-from wakeline.operators.keyed import dimension_join, salted_join
+from wakeline.operators.joins import dimension_join, salted_join
 from wakeline.operators.ordered import earlier_sum, in_order, later_sum
 from wakeline.session import checkpointed
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import SECOND, micros, millis_between, period_start, shifted, utc_date
-from wakeline.operators.keyed import dimension_join
+from wakeline.operators.joins import dimension_join
 from wakeline.operators.ordered import earlier_max, in_order
 
 

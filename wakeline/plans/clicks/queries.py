@@ -9,7 +9,7 @@ from wakeline.functions.times import DAY, HOUR, MINUTE
 from wakeline.jobs.windows import count_clicks, measure_lag
 from wakeline.operators import watermarks, windows
 from wakeline.operators.envelopes import changes_of
-from wakeline.operators.keyed import dimension_join
+from wakeline.operators.joins import dimension_join
 from wakeline.plans.inputs import live_documents, product_stream
 from wakeline.session import checkpointed, work_folder
 from wakeline.sinks.files import write_table

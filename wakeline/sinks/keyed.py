@@ -24,12 +24,12 @@ class KeyedTable(StoredTable):
     `merge` must be associative and commutative, so that batch borders do not matter.
 
     Attributes:
-        broadcast_bytes: The stored size up to which the keys of new commits are broadcast.
-        broadcast_keys: The number of keys up to which a lookup broadcasts them.
+        large_bytes: The size from which a read tries to keep the oldest commit out of its shuffle.
+        broadcast_keys: The number of keys up to which they are broadcast.
     """
 
     sealed_bytes = math.inf
-    broadcast_bytes = 32 << 20
+    large_bytes = 32 << 20
     broadcast_keys = 1_000_000
 
     def __init__(
@@ -74,11 +74,11 @@ class KeyedTable(StoredTable):
     def _combine(self, commits: list[Commit]) -> DataFrame:
         if len(commits) < 2:
             return self._scan(commits)
-        oldest_bytes, *newer_bytes = (total_bytes(self.spark, commit.path) for commit in commits)
-        if not sum(newer_bytes) <= self.broadcast_bytes < oldest_bytes:
-            return self.merge(self._scan(commits))
-        # A large base under small updates: only the updated keys go through a shuffle.
         base, updates = self._scan(commits[:1]), self._scan(commits[1:])
+        is_large = total_bytes(self.spark, commits[0].path) >= self.large_bytes
+        if not is_large or updates.count() > self.broadcast_keys:
+            return self.merge(base.unionByName(updates))
+        # A large base under few updates: only the updated keys go through a shuffle.
         updated = F.broadcast(updates.select(*self.keys).distinct())
         merged = self.merge(with_keys(base, updated).unionByName(updates))
         return without_keys(base, updated).unionByName(merged)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from wakeline.operators import envelopes
 from wakeline.operators.entries import versioned_documents
 from wakeline.operators.envelopes import RECORD_ID, TOPIC_ORDER
-from wakeline.operators.keyed import salted_join
+from wakeline.operators.joins import salted_join
 from wakeline.session import cached
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sinks.ledger import Ledger

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import transactions
 from wakeline.operators.capture import IncludeLists, capture, surviving_writes, table_writes
-from wakeline.operators.keyed import salted_join
+from wakeline.operators.joins import salted_join
 from wakeline.operators.transactions import TRANSACTION
 from wakeline.session import cached
 from wakeline.sinks.keyed import KeyedTable
