@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
@@ -13,7 +14,7 @@ from tests.samples import at, envelope, executed_plan, frame, topic_rows
 from wakeline.plans.inputs import product_index
 from wakeline.sources.broker import as_topic_records
 from wakeline.sources.captured import PRODUCTS
-from wakeline.sources.database import uuid_ranges
+from wakeline.sources.database import read_uuid_keyed
 from wakeline.sources.files import stream_table
 from wakeline.sources.service import scan_service, terms_query
 from wakeline.sources.tables import PRODUCT_TOPIC, TOPIC_RECORD
@@ -49,7 +50,11 @@ def test_a_backlog_can_be_worked_off_in_several_batches(spark, tmp_path):
 def test_every_uuid_lies_in_exactly_one_range(spark, count):
     numbers = [0, 2**128 - 1, 2**128 // 7, *[random.Random(n).getrandbits(128) for n in range(99)]]
     ids = frame(spark, [(str(uuid.UUID(int=number)),) for number in numbers], "id string")
-    hits = sum(F.expr(condition).cast("int") for condition in uuid_ranges("id", count))
+    session = Mock()
+    read_uuid_keyed(session, "jdbc:postgresql://db.example/shop", PRODUCTS, count, {})
+    ranges = session.read.jdbc.call_args.kwargs["predicates"]
+    assert len(ranges) == count
+    hits = sum(F.expr(condition).cast("int") for condition in ranges)
     assert rows(ids.select(hits.alias("hits")).distinct()) == [(1,)]
 
 

@@ -129,7 +129,8 @@ def in_order(
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     slice_number = F.spark_partition_id()
     first_id = F.shiftleft(slice_number.cast("bigint"), _ROW_NUMBER_BITS)
-    ranged = rows.repartitionByRange(*keys, *order)
+    # Adaptive execution would even out bytes, not rows, and a busy key compresses unusually well.
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     return checkpointed(
         (ranged.sortWithinPartitions(*keys) if keys else ranged).withColumns(
             {

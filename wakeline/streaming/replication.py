@@ -117,7 +117,7 @@ class Replication(StreamJob):
         self.quarantine.withdraw(recovered, batch.label)
 
         with_text_id = recovered.withColumn("id", F.col("id").cast("string"))
-        shown = self.index.read().select("id", "_version")
+        shown = self.index.lookup(with_text_id).select("id", "_version")
         compared = salted_join(with_text_id, shown, ["id"], spread_by=RECORD_ID)
         applied = F.col("_version") == F.array(*self.order)
         return compared.select(*recovered.columns, applied.alias("applied"))
