@@ -19,7 +19,7 @@ def _latency_ms() -> Column:
     return (F.unix_millis("broker_ts") - F.col("commit_ms")).alias("latency_ms")
 
 
-def latency_percentiles(changes: DataFrame, period: timedelta, accuracy: int = 10_000) -> DataFrame:
+def latency_percentiles(changes: DataFrame, period: timedelta, accuracy: int = 1000) -> DataFrame:
     """Percentiles of latency per period of commit time, each within 1 / `accuracy` of its rank."""
     window_start = period_start(F.timestamp_millis("commit_ms"), period).alias("window_start")
     estimates = F.percentile_approx("latency_ms", list(PERCENTILES.values()), accuracy)

@@ -93,10 +93,11 @@ def split_waits(events: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
     return waits.where(arrival_date < last_date), waits.where(arrival_date == last_date)
 
 
-def learn_delays(waits: DataFrame, group: str, coverage: float) -> DataFrame:
-    """Per group, the `delay_ms` within which the share `coverage` of its events arrived."""
+def learn_delays(waits: DataFrame, group: str, coverage: float, accuracy: int = 1000) -> DataFrame:
+    """Per group, the `delay_ms` that covers the share `coverage` of its waits, ± 1 / `accuracy`."""
     return waits.groupBy(group).agg(
-        F.count("*").alias("train_rows"), F.percentile_approx("wait_ms", coverage).alias("delay_ms")
+        F.count("*").alias("train_rows"),
+        F.percentile_approx("wait_ms", coverage, accuracy).alias("delay_ms"),
     )
 
 
