@@ -11,7 +11,7 @@ from tests.compare import rows
 from tests.samples import at, executed_plan, frame
 from wakeline.sinks.files import write_table
 from wakeline.sinks.keyed import CounterTable
-from wakeline.sinks.ledger import Ledger, seconds_spanned
+from wakeline.sinks.ledger import Ledger, occupied_spans
 from wakeline.sinks.stored import DailyTable, StoredTable
 
 
@@ -90,12 +90,25 @@ def test_a_ledger_stores_a_key_once_and_reads_by_time_range(spark, tmp_path):
     assert rows(ledger.read(), "id") == [(1,), (2,), (3,)]
     assert rows(ledger.written("c"), "id") == [(3,)]
     reopened = Ledger(spark, str(tmp_path), schema, ["id"], "seen")
-    last_second = reopened.within(seconds_spanned(frame(spark, [(0, at(9))], schema), "seen"))
+    batch = frame(spark, [(0, at(9))], schema)
+    last_second = reopened.within(occupied_spans(batch, "seen", "seen"))
     assert rows(last_second, "id") == [(2,)]
     assert all(".a." in file for file in last_second.inputFiles())
     assert "GreaterThanOrEqual(_second" in executed_plan(last_second)
 
 
+def test_a_straggler_does_not_make_a_ledger_read_all_days_since(spark, tmp_path):
+    schema = "id bigint, seen timestamp"
+    ledger = Ledger(spark, str(tmp_path), schema, ["id"], "seen")
+    days = [(day, at(86_400 * day)) for day in range(3)]
+    for row in days:
+        ledger.add(frame(spark, [row], schema), f"day{row[0]}")
+    batch = frame(spark, [days[0], days[2]], schema)
+    compared = ledger.within(occupied_spans(batch, "seen", "seen"))
+    assert rows(compared, "id") == [(0,), (2,)]
+    assert not any(".day1." in file for file in compared.inputFiles())
+
+
 def test_a_daily_run_replaces_its_dates_even_with_nothing(spark, tmp_path):
     schema = "day date, run int"
     daily = DailyTable(spark, str(tmp_path), schema, "day")

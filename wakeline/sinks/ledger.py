@@ -2,21 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.columns import ColumnOrName, any_of, floor_div
 from wakeline.operators.keyed import without_keys
 from wakeline.session import cached
 from wakeline.sinks.stored import Commit, StoredTable
 from wakeline.sources.filesystem import child_names, touch
 
+_MOST_SPANS = 64
+_SHORT_SPAN_SECONDS = 3600
 
-def seconds_spanned(rows: DataFrame, time: str) -> range:
-    """The epoch seconds from the first row's time to the last's; empty if there are no rows."""
-    first, last = rows.agg(F.min(F.unix_seconds(time)), F.max(F.unix_seconds(time))).first()
+
+def occupied_spans(rows: DataFrame, since: ColumnOrName, until: ColumnOrName) -> list[range]:
+    """A few ranges of epoch seconds that cover the time from `since` to `until` of every row.
+
+    A single range would do, but one straggler would stretch it over all the time in between. The
+    rows are read twice, and so should be cached or stored.
+    """
+    whole = _whole_span(rows, since, until)
+    if len(whole) <= _SHORT_SPAN_SECONDS:
+        return [whole] if whole else []
+    part = floor_div(F.unix_seconds(since) - whole.start, len(whole) // _MOST_SPANS + 1)
+    parts = rows.groupBy(part).agg(*_bounds(since, until)).collect()
+    return [range(first, last + 1) for _, first, last in sorted(parts)]
+
+
+def _whole_span(rows: DataFrame, since: ColumnOrName, until: ColumnOrName) -> range:
+    first, last = rows.agg(*_bounds(since, until)).first()
     return range(0) if first is None else range(first, last + 1)
 
 
+def _bounds(since: ColumnOrName, until: ColumnOrName) -> list[Column]:
+    return [F.min(F.unix_seconds(since)), F.max(F.unix_seconds(until))]
+
+
+def _overlap(one: range, other: range) -> bool:
+    return max(one.start, other.start) < min(one.stop, other.stop)
+
+
 class TimedTable(StoredTable):
     """A table that is read by ranges of its timestamp column `time`.
 
@@ -37,15 +62,15 @@ class TimedTable(StoredTable):
         self._with_second = StoredTable(spark, path, f"{schema}, _second bigint")
         self._spans: dict[Commit, range] = {}
 
-    def within(self, seconds: range) -> DataFrame:
-        """The rows whose time lies in a range of epoch seconds."""
+    def within(self, spans: Sequence[range]) -> DataFrame:
+        """The rows whose time lies in any of the ranges of epoch seconds."""
         self._spans = {commit: self._span(commit) for commit in self._live()}
         overlapping = [
             commit
-            for commit, span in self._spans.items()
-            if max(span.start, seconds.start) < min(span.stop, seconds.stop)
+            for commit, held in self._spans.items()
+            if any(_overlap(held, span) for span in spans)
         ]
-        in_range = F.col("_second").between(seconds.start, seconds.stop - 1)
+        in_range = any_of(F.col("_second").between(span.start, span.stop - 1) for span in spans)
         return self._with_second._scan(overlapping).where(in_range).drop("_second")
 
     def _span(self, commit: Commit) -> range:
@@ -55,7 +80,7 @@ class TimedTable(StoredTable):
         if notes := child_names(self.spark, commit.path, "_seconds."):
             _, start, stop = notes[0].split(".")
             return range(int(start), int(stop))
-        span = seconds_spanned(self._scan([commit]), self.time)
+        span = _whole_span(self._scan([commit]), self.time, self.time)
         touch(self.spark, f"{commit.path}/_seconds.{span.start}.{span.stop}")
         return span
 
@@ -91,7 +116,7 @@ class Ledger(TimedTable):
             self.append(fresh, label)
         elif not self.has(label):
             with cached(fresh):
-                stored = self.within(seconds_spanned(fresh, self.time))
+                stored = self.within(occupied_spans(fresh, self.time, self.time))
                 self.append(without_keys(fresh, stored.select(*self.keys)), label)
 
     def withdraw(self, rows: DataFrame, label: str) -> None:

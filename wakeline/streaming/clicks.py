@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import SECOND, micros, shifted
+from wakeline.functions.times import micros, shifted
 from wakeline.operators import windows
 from wakeline.operators.envelopes import RECORD_ID
 from wakeline.operators.keyed import earliest, without_keys
 from wakeline.operators.windows import WINDOW
 from wakeline.session import cached
 from wakeline.sinks.keyed import CounterTable, KeyedTable
-from wakeline.sinks.ledger import Ledger, TimedTable, seconds_spanned
+from wakeline.sinks.ledger import Ledger, TimedTable, occupied_spans
 from wakeline.sinks.stored import StoredTable
 from wakeline.sources.tables import CLICK_LOG
 from wakeline.streaming.job import BatchId, StreamJob
@@ -207,15 +207,12 @@ class ClicksAfterChange(StreamJob):
             self._changes.add(rows.where(F.isnotnull("record_offset")), batch.label)
             self._clicks.append(rows.where(F.isnull("record_offset")), batch.label)
         changes, clicks = self._changes.written(batch.label), self._clicks.written(batch.label)
-        reach = self.span // SECOND + 1
 
-        changed = seconds_spanned(changes, "at")
-        nearby = self._clicks.within(range(changed.start, changed.stop + reach))
-        gains = self._count(changes, nearby, seen=1)
+        after_changes = occupied_spans(changes, "at", shifted("at", self.span))
+        gains = self._count(changes, self._clicks.within(after_changes), seen=1)
         if not self._counts.is_new():
-            clicked = seconds_spanned(clicks, "at")
-            nearby = self._changes.within(range(clicked.start - reach, clicked.stop))
-            earlier = without_keys(nearby, changes.select(*RECORD_ID))
+            before_clicks = occupied_spans(clicks, shifted("at", -self.span), "at")
+            earlier = without_keys(self._changes.within(before_clicks), changes.select(*RECORD_ID))
             gains = gains.union(self._count(earlier, clicks, seen=0).where("count > 0"))
         self._counts.append(gains, batch.label)
 

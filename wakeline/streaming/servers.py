@@ -9,7 +9,7 @@ from wakeline.operators.joins import salted_join
 from wakeline.operators.transactions import TRANSACTION
 from wakeline.session import cached
 from wakeline.sinks.keyed import KeyedTable
-from wakeline.sinks.ledger import Ledger, seconds_spanned
+from wakeline.sinks.ledger import Ledger, occupied_spans
 from wakeline.sources.tables import SERVER_LOG
 from wakeline.streaming.job import BatchId, StreamJob
 
@@ -92,9 +92,8 @@ class TransactionAssembly(StreamJob):
 
         touched = self._summaries.lookup(self._summaries.written(batch.label))
         with cached(touched.where(transactions.is_complete())) as complete:
-            times = complete.select(F.explode(F.array("first_ts", "commit_ts")).alias("time"))
             ready = salted_join(
-                self._entries.within(seconds_spanned(times, "time")),
+                self._entries.within(occupied_spans(complete, "first_ts", "commit_ts")),
                 complete.select(*TRANSACTION),
                 TRANSACTION,
                 spread_by=["log_pos"],
