@@ -44,7 +44,8 @@ def rebuild(index: DocumentIndex, rows: DataFrame, table: CapturedTable, label:
     """Build a new version of the index from the source table and switch readers to it.
 
     Fields that the source does not send are taken over from the live documents. The old version
-    stays on disk, and stays in use if the rebuild fails.
+    stays on disk, and stays in use if the rebuild fails. The new documents precede every change,
+    so a stream must go on from a point no later than the one at which `rows` were read.
     """
     rebuilt = build_documents(snapshot_changes(rows, table), table)
     foreign = [name for name in index.mapping.names if name not in rebuilt.columns]

@@ -1,6 +1,7 @@
 """Find the ready-made queries and their SQL by name."""
 
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from importlib import import_module
@@ -16,7 +17,7 @@ _USES = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
 
 def all_queries() -> dict[str, Query]:
     """Every ready-made query, by name."""
-    subjects = sorted(path.parent.name for path in _PLANS.glob("*/queries.py"))
+    subjects = [found.name for found in pkgutil.iter_modules([str(_PLANS)]) if found.ispkg]
     modules = [import_module(f"{__package__}.{subject}.queries") for subject in subjects]
     return {
         name: function

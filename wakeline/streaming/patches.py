@@ -26,6 +26,9 @@ REJECTED_PATCH_SCHEMA = (
 class PartialUpdates(StreamJob):
     """Applies patches to an index as if in `patch_seq` order, however they arrive.
 
+    Patch numbers do not compare with topic offsets, so the index must be one that was loaded, not
+    one that follows a topic. For that, see `TwoWriterIndex`.
+
     Attributes:
         quarantine: The patches that break the index's mapping, with the reason in `status`.
     """
