@@ -27,16 +27,18 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_part: int = 20_000,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join many left rows with few right rows per key. Each part gets a copy of those few.
 
-    `left` is read twice, once to count, and so should be cheap or checkpointed. `how` is `inner`,
-    `left`, `left_semi` or `left_anti`.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. `sizes` has the `left_rows` of each key.
+    Without it `left` is read twice, once to count, and so should be cheap or checkpointed.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied right rows")
-    sizes = left.groupBy(*keys).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
-    parts = _parts(sizes, keys, rows_per_part)
+    if sizes is None:
+        sizes = left.groupBy(*keys).agg(F.count("*").alias("left_rows"))
+    parts = _parts(sizes.withColumn("right_rows", F.lit(1)), keys, rows_per_part)
     spread = _placed(left, parts, keys, _part=_own("_left_parts", spread_by))
     copied = _placed(right, parts, keys, _part=_every("_left_parts"))
     return spread.join(copied, [*keys, "_part"], how).drop("_part")
