@@ -45,6 +45,9 @@ SUBSTITUTIONS = str.maketrans("01345789@$!", "oieastbgasi")
 
 _UNUSUAL = re.compile(r"[^\x00-\x7FÀ-ÖØ-öø-İĲ-ɏ]")
 _STAND_INS = re.compile(r"[0-9@$!]+")
+# Blame for an example is shared among so many of its likeliest terms, in so many rounds. More
+# rounds would also take it from rare insults that always stand beside common ones.
+_CAUSES_PER_EXAMPLE, _BLAME_ROUNDS = 32, 10
 _HIT = pa.struct({"term": pa.string(), "weight": pa.float64(), "count": pa.int64()})
 _MATCHES = pa.struct({"n_words": pa.int64(), "hits": pa.list_(_HIT)})
 
@@ -174,25 +177,24 @@ def _learned_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     return _noisy_or(causes.select("example", "term", "examples").toArrow())
 
 
-_CAUSES_PER_EXAMPLE = 32
-
-
 def _noisy_or(causes: pa.Table) -> dict[str, float]:
     """Estimate how likely each term alone makes a text toxic, by expectation-maximization.
 
     Each toxic example's blame is shared among its terms. A harmless word that merely occurs in
     many near copies of a toxic text loses its share to the terms that explain other examples too.
+    A term's weight is the square root of that chance, so that rare terms still count.
     """
     causes = causes.sort_by([("term", "ascending"), ("example", "ascending")])
     terms, examples = (
         causes[name].combine_chunks().dictionary_encode() for name in ("term", "example")
     )
     term, example = terms.indices.to_numpy(), examples.indices.to_numpy()
-    chances = np.zeros(len(terms.dictionary))
-    chances[term] = 1.1 * causes["examples"].to_numpy() + 1
-    weights = np.full(len(chances), 0.5)
-    for _ in range(100):
-        toxic = 1 - 0.999 * np.exp(np.bincount(example, np.log1p(-weights)[term]))
-        weights = weights * np.bincount(term, 1 / toxic[example]) / chances
-    learned = zip(terms.dictionary.to_pylist(), weights.round(4).tolist())
-    return {name: weight for name, weight in learned if weight >= 0.05}
+    # Each term is assumed to occur in one harmless example more, and in a tenth more overall.
+    trials = np.zeros(len(terms.dictionary))
+    trials[term] = 1.1 * causes["examples"].to_numpy() + 1
+    chances = np.full(len(trials), 0.5)
+    for _ in range(_BLAME_ROUNDS):
+        toxic = 1 - 0.999 * np.exp(np.bincount(example, np.log1p(-chances)[term]))
+        chances = chances * np.bincount(term, 1 / toxic[example]) / trials
+    learned = zip(terms.dictionary.to_pylist(), chances.tolist())
+    return {name: round(chance**0.5, 4) for name, chance in learned if chance >= 0.05}
