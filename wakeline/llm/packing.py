@@ -63,27 +63,24 @@ def pack_pieces(
     pieces = stored(numbered.drop("offset"))
     partial = pieces.where(F.col("length").between(1, capacity - 1)).select(row, "length")
     groups = max(-(-partial.count() // pieces_per_group), 1)
+    name, opener = unused_name(pieces, "row"), unused_name(pieces, "opener")
 
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("sequence_id", "ascending")])
         rows = group["sequence_id"].to_numpy()
         openers, offsets = place(group["length"].to_numpy(), capacity)
-        placement = pa.StructArray.from_arrays([rows[openers], offsets], ["opener", "offset"])
-        return pa.table({"sequence_id": rows, "offset": placement})
+        return pa.table({name: rows, opener: rows[openers], "offset": offsets})
 
     placements = partial.groupBy(F.pmod(F.xxhash64(row), groups)).applyInArrow(
-        pack_group, "sequence_id bigint, offset struct<opener: bigint, offset: bigint>"
+        pack_group, f"{name} bigint, {opener} bigint, offset bigint"
     )
     is_full = F.col("length") == capacity
-    placed = pieces.join(placements, "sequence_id", "left").select(
-        *[pieces[number] for number in range(len(pieces.columns))], "offset"
-    )
-    return placed.withColumns(
-        {
-            "sequence_id": F.when(is_full, row).otherwise(F.col("offset.opener")),
-            "offset": F.when(is_full, 0).otherwise(F.col("offset.offset")),
-        }
-    )
+    place_of = {
+        "sequence_id": F.when(is_full, row).otherwise(F.col(opener)),
+        "offset": F.when(is_full, 0).otherwise(F.col("offset")),
+    }
+    placed = pieces.join(placements, row == F.col(name), "left")
+    return placed.withColumns(place_of).drop(name, opener)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
