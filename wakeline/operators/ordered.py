@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import ColumnOrName, as_column
 from wakeline.session import checkpointed, shuffle_partitions
 
-# `monotonically_increasing_id` holds the partition number above this many bits of row number.
-_ROW_NUMBER_BITS = 33
+_SAMPLES_PER_SLICE = 60
 
 
 @dataclass(frozen=True)
@@ -102,11 +101,14 @@ def in_order(
 ) -> DataFrame:
     """Add one column per measure, taken over each key's rows in ascending `order`.
 
-    Nulls sort first, and null keys are equal. With no keys all rows form one sequence. The slices
-    are checkpointed when this is called, because their borders come from a sample and every later
-    reader must see the same ones.
+    Nulls sort first, and null keys are equal. With no keys all rows form one sequence. The rows
+    are checkpointed when this is called, because the borders of the slices come from a sample of
+    them. They are then shuffled once.
     """
-    sliced = _sliced(rows, keys, order).withColumns(
+    keyed = checkpointed(rows.withColumn("_key", F.struct(*keys) if keys else F.lit(0)))
+    point = F.struct("_key", *order)
+    borders = _borders(keyed, point)
+    sliced = _sliced(keyed, point, borders).withColumns(
         {f"_{name}_value": measure.value for name, measure in measures.items()}
     )
     # Each slice moves whole to a task of its own. Hashing would put several into the same one.
@@ -116,7 +118,7 @@ def in_order(
             for name, measure in measures.items()
         }
     )
-    carried = F.broadcast(_carried(sliced, order, measures))
+    carried = F.broadcast(_carried(sliced, borders, order, measures))
     return within.join(carried, ["_slice", "_key"], "left").select(
         *rows.columns,
         *[
@@ -126,27 +128,36 @@ def in_order(
     )
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    slice_number = F.spark_partition_id()
-    first_id = F.shiftleft(slice_number.cast("bigint"), _ROW_NUMBER_BITS)
-    # Adaptive execution would even out bytes, not rows, and a busy key compresses unusually well.
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    return checkpointed(
-        (ranged.sortWithinPartitions(*keys) if keys else ranged).withColumns(
-            {
-                "_key": F.struct(*keys) if keys else F.lit(0),
-                "_slice": slice_number,
-                "_opens_slice": F.monotonically_increasing_id() == first_id,
-            }
-        )
-    )
+def _borders(rows: DataFrame, point: Column) -> DataFrame:
+    """One row with the ascending `points` that cut the rows into slices of equal count."""
+    slices = shuffle_partitions(rows.sparkSession)
+    one_in = max(rows.count() // (_SAMPLES_PER_SLICE * slices), 1)
+    sampled = rows.where(F.pmod(F.xxhash64(point), one_in) == 0)
+    sample = sampled.agg(F.sort_array(F.collect_set(point)).alias("sample"))
+
+    def border(number: Column) -> Column:
+        return F.get("sample", (F.size("sample") * (number / slices)).cast("int"))
+
+    points = F.array_compact(F.transform(F.sequence(F.lit(1), F.lit(slices)), border))
+    return checkpointed(sample.select(points.alias("points")))
 
 
-def _carried(sliced: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """What each slice inherits. A key that lies in several slices opens at least one of them."""
-    opening_keys = F.broadcast(sliced.where("_opens_slice").select("_key"))
+def _sliced(rows: DataFrame, point: Column, borders: DataFrame) -> DataFrame:
+    """Add `_slice`, the number of borders up to a row's point, by a binary search."""
+    rows, passed, points = rows.withColumn("_slice", F.lit(0)), F.col("_slice"), borders.scalar()
+    for power in reversed(range((shuffle_partitions(rows.sparkSession) - 1).bit_length())):
+        is_beyond = F.get(points, passed + (2**power - 1)) <= point
+        rows = rows.withColumn("_slice", F.when(is_beyond, passed + 2**power).otherwise(passed))
+    return rows
+
+
+def _carried(
+    sliced: DataFrame, borders: DataFrame, order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """What each slice inherits. A key that lies in several slices is the key of a border."""
+    cut_keys = F.broadcast(borders.select(F.explode("points._key").alias("_key")))
     summaries = (
-        sliced.join(opening_keys, "_key", "left_semi")
+        sliced.join(cut_keys, "_key", "left_semi")
         .groupBy("_key", "_slice")
         .agg(
             *[
