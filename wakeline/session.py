@@ -62,19 +62,32 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> str:
     return work_dir or f"{shared_folder(spark).rstrip('/')}/wakeline-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new location in the shared folder, which is removed with its content after the block."""
+    folder = work_folder(spark)
+    try:
+        yield folder
+    finally:
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
+def materialized(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Like `checkpointed`, but through a Parquet table. Use it in loops.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply those estimates, so in a
     loop they grow into numbers that take minutes to compute. A table has its real size.
+
+    The table stays, unless it is put in a `scratch_folder`.
     """
-    path = work_folder(rows.sparkSession)
+    path = f"{scratch}/{uuid.uuid4().hex}" if scratch else work_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
