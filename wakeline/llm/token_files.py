@@ -8,6 +8,7 @@ A token folder holds two Parquet tables, so that Spark commits them on any file
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import accumulate, islice
 from typing import NamedTuple, TypeVar
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.corpus import cut_bytes, flat_bytes, slices, whole_text
 from wakeline.llm.range_coder import BLOCK_IDS, DamagedBlock, decode_blocks, encode_blocks
-from wakeline.llm.tokens import ID_TYPE, Vocabulary
+from wakeline.llm.tokens import ID_TYPE, TEXT_BYTES_AT_ONCE, Vocabulary
 from wakeline.operators.joins import dimension_join
 from wakeline.session import shuffle_partitions
 from wakeline.sources.files import read_table
@@ -60,10 +61,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary = Voc
         F.monotonically_increasing_id().alias("row"),
     )
     shards = rows.repartitionByRange(shuffle_partitions(docs.sparkSession), *order)
-    encoded = shards.sortWithinPartitions(*order).select(
-        "doc_id", vocabulary.ids(docs.sparkSession, whole_text()).alias("ids")
-    )
-    segments = encoded.mapInArrow(_compress, _SEGMENT).withColumn("shard", F.spark_partition_id())
+    texts = shards.sortWithinPartitions(*order).select("doc_id", whole_text().alias("text"))
+    # One function does both steps, as each function of a task takes a Python process of its own.
+    compress = partial(_compress, encode=vocabulary.encoder(docs.sparkSession))
+    segments = texts.mapInArrow(compress, _SEGMENT).withColumn("shard", F.spark_partition_id())
     segments.write.options(**_FILE_OPTIONS).parquet(f"{folder}/segments")
     _write_shard_starts(docs.sparkSession, folder)
 
@@ -91,9 +92,9 @@ def _write_shard_starts(spark: SparkSession, folder: str) -> None:
     spark.createDataFrame(shards, _SHARD).coalesce(1).write.parquet(f"{folder}/shards")
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compress(batches: Iterator[pa.RecordBatch], encode: Callable) -> Iterator[pa.RecordBatch]:
     start = 0
-    for segments in _gathered(_segments(batches), lambda segment: len(segment.blocks)):
+    for segments in _gathered(_segments(batches, encode), lambda segment: len(segment.blocks)):
         coded = _by_lanes(encode_blocks, [ids for segment in segments for ids in segment.blocks])
         for segment in segments:
             size = int(segment.lengths.sum())
@@ -109,13 +110,15 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start += size
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[_Segment]:
-    for batch in filter(len, batches):
-        for part in slices(batch["ids"], _SEGMENT_BLOCKS * BLOCK_IDS * ID_TYPE.itemsize):
-            data, borders = flat_bytes(batch["ids"][part])
+def _segments(batches: Iterator[pa.RecordBatch], encode: Callable) -> Iterator[_Segment]:
+    parts = (batch[part] for batch in batches for part in slices(batch["text"], TEXT_BYTES_AT_ONCE))
+    for docs in filter(len, parts):
+        encoded = encode(docs["text"])
+        for part in slices(encoded, _SEGMENT_BLOCKS * BLOCK_IDS * ID_TYPE.itemsize):
+            data, borders = flat_bytes(encoded[part])
             ids = data.view(ID_TYPE)
             yield _Segment(
-                batch["doc_id"][part].to_pylist(),
+                docs["doc_id"][part].to_pylist(),
                 np.diff(borders) // ID_TYPE.itemsize,
                 [ids[at : at + BLOCK_IDS] for at in range(0, len(ids), BLOCK_IDS)],
             )

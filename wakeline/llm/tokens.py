@@ -21,8 +21,7 @@ from wakeline.llm.corpus import cut_bytes, flat_bytes, over_texts
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-
-_SLICE_BYTES = 8 << 20
+TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -39,19 +38,19 @@ class Vocabulary:
 
     def ids(self, spark: SparkSession, text: Column) -> Column:
         """The ids of a text that is not null, with the end id."""
-        return self._encoded(spark, text, lambda ids: ids, pa.binary())
+        return over_texts(text, self.encoder(spark), pa.binary(), TEXT_BYTES_AT_ONCE)
 
     def count(self, spark: SparkSession, text: Column) -> Column:
         """The number of those ids."""
+        encode = self.encoder(spark)
 
-        def length(ids: pa.Array) -> pa.Array:
-            return pc.divide(pc.binary_length(ids).cast(pa.int64()), ID_TYPE.itemsize)
+        def count_ids(texts: pa.Array) -> pa.Array:
+            return pc.divide(pc.binary_length(encode(texts)).cast(pa.int64()), ID_TYPE.itemsize)
 
-        return self._encoded(spark, text, length, pa.int64())
+        return over_texts(text, count_ids, pa.int64(), TEXT_BYTES_AT_ONCE)
 
-    def _encoded(
-        self, spark: SparkSession, text: Column, finish: Callable, returns: pa.DataType
-    ) -> Column:
+    def encoder(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
+        """`ids` as a function for tasks. Give it about `TEXT_BYTES_AT_ONCE` of texts."""
         path = Path(self.path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         # A worker keeps a broadcast value between tasks, and with it the encoder's known words.
         shared = spark.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
@@ -60,10 +59,9 @@ class Vocabulary:
         def encode(texts: pa.Array) -> pa.Array:
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"])
-            ids = shared.value["encoder"].encode(texts)
-            return finish(pc.binary_join_element_wise(ids, end, b""))
+            return pc.binary_join_element_wise(shared.value["encoder"].encode(texts), end, b"")
 
-        return over_texts(text, encode, returns, _SLICE_BYTES)
+        return encode
 
 
 class Encoder:
