@@ -1,11 +1,14 @@
 """Strict JSON parsing with a declared schema, and the JSON types of parsed values."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from wakeline.functions.columns import ColumnOrName, looked_up
 
+_MARK = f"m{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,7 +41,7 @@ def parse_objects(rows: DataFrame, text: ColumnOrName, schema: StructType) -> Da
         fits = _is_whole(framed)
         is_object = fits | F.exists(F.array(_parse_framed(text, StructType())), _is_whole)
         return F.struct(
-            F.when(is_object, F.get(framed["values"], 0)).alias("parsed"),
+            F.when(is_object, F.get(framed[_MARK], 0).dropFields(_MARK)).alias("parsed"),
             F.when(~fits, F.from_json(text, _as_text(schema))).alias("misfit"),
         )
 
@@ -48,23 +51,23 @@ def parse_objects(rows: DataFrame, text: ColumnOrName, schema: StructType) -> Da
 
 
 def _parse_framed(text: ColumnOrName, schema: StructType) -> Column:
-    """Parse the text inside a frame, because `from_json` ignores whatever follows a value."""
-    frame = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("closed", BooleanType())
-        .add("error", StringType())
-    )
-    framed_text = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    """Parse the text inside a frame, because `from_json` ignores whatever follows a value.
+
+    The text opens a list that a marked object must end. It can close that list, but without
+    knowing `_MARK` it can neither forge the end nor open the list again.
+    """
+    marked = StructType([*schema, StructField(_MARK, BooleanType())])
+    frame = StructType().add(_MARK, ArrayType(marked)).add("error", StringType())
+    framed_text = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
     return F.from_json(framed_text, frame, _STRICT)
 
 
 def _is_whole(framed: Column) -> Column:
+    values = framed[_MARK]
     return (
         framed["error"].isNull()
-        & framed["closed"].isNotNull()
-        & F.get(framed["values"], 0).isNotNull()
-        & (F.size(framed["values"]) == 1)
+        & F.get(values, 0).isNotNull()
+        & F.get(values, 1)[_MARK].isNotNull()
     )
 
 
