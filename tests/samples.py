@@ -56,3 +56,21 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan after the result was computed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows the Parquet scans hand on while the result is computed."""
+
+    def count(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        return sum(count(children.apply(place)) for place in range(children.size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())

@@ -12,7 +12,8 @@ from tests.samples import at, executed_plan, frame
 from wakeline.sinks.files import write_table
 from wakeline.sinks.keyed import CounterTable
 from wakeline.sinks.ledger import Ledger, occupied_spans
-from wakeline.sinks.stored import DailyTable, StoredTable
+from wakeline.sinks.published import DailyTable
+from wakeline.sinks.stored import StoredTable
 
 
 @pytest.fixture
@@ -111,14 +112,14 @@ def test_a_straggler_does_not_make_a_ledger_read_all_days_since(spark, tmp_path)
 
 def test_a_daily_run_replaces_its_dates_even_with_nothing(spark, tmp_path):
     schema = "day date, run int"
-    daily = DailyTable(spark, str(tmp_path), schema, "day")
+    daily = DailyTable(spark, str(tmp_path / "daily"), schema, "day")
     first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
     daily.replace_from(frame(spark, [(first, 1), (second, 1), (third, 1)], schema))
     for run in (2, 3):
         daily.replace_from(frame(spark, [(first, run), (second, run)], schema), since=second)
     assert rows(daily.read()) == [(first, 1), (second, 3)]
-    daily.compact()
-    assert rows(daily.read()) == [(first, 1), (second, 3)]
+    plain = spark.read.parquet(daily.path)
+    assert rows(plain, "day", "run") == [(first, 1), (second, 3)]
 
 
 def test_a_result_folder_is_never_overwritten(spark, tmp_path):

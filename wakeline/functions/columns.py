@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +21,31 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True if at least one condition holds."""
-    return reduce(or_, conditions, F.lit(False))
+    """True if at least one condition holds. Many are nested evenly, to keep the plan shallow."""
+    listed = list(conditions)
+    if len(listed) < 2:
+        return listed[0] if listed else F.lit(False)
+    return any_of(listed[: len(listed) // 2]) | any_of(listed[len(listed) // 2 :])
 
 
-def looked_up(key: ColumnOrName, table: Mapping[str, str]) -> Column:
+def one_of(column: str, numbers: Iterable[int]) -> Column:
+    """Like `isin` on a bigint column, in a form by which Parquet skips pages.
+
+    Of a long list Parquet would use only the least and the greatest value. This is a search tree.
+    """
+
+    def tree(part: list[int]) -> str:
+        if len(part) <= 8:
+            return f"{column} IN ({', '.join(f'{number}L' for number in part)})"
+        half = len(part) // 2
+        below, middle, above = tree(part[:half]), part[half], tree(part[half:])
+        return f"({column} < {middle}L AND {below} OR {column} >= {middle}L AND {above})"
+
+    ordered = sorted(numbers)
+    return F.expr(tree(ordered)) if ordered else F.lit(False)
+
+
+def looked_up(key: ColumnOrName, table: Mapping[str, str | float]) -> Column:
     """The entry of a small, fixed table, or null. Unlike a chain of cases, it reads `key` once."""
     entries = F.create_map(*[F.lit(text) for entry in table.items() for text in entry])
     return F.try_element_at(entries, key)

@@ -18,7 +18,7 @@ from wakeline.plans.inputs import (
 )
 from wakeline.session import work_folder
 from wakeline.sinks.files import write_table
-from wakeline.sinks.stored import DailyTable
+from wakeline.sinks.published import DailyTable
 from wakeline.sources.captured import CUSTOMER_MAPPING, PRODUCTS
 from wakeline.sources.tables import CLICK_LOG
 

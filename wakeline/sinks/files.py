@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wakeline.functions.columns import ColumnOrName
+from wakeline.session import cached
 from wakeline.sources.files import read_table
 
 
@@ -19,10 +20,12 @@ def write_sorted_table(
 ) -> DataFrame:
     """Like `write_table`, in evenly sized files that each cover one range of `sort_by`.
 
-    A filter on the leading column then skips most files by their Parquet statistics.
+    A filter on the leading column then skips most files by their Parquet statistics. The rows are
+    cached, because finding the ranges would otherwise compute them a second time.
     """
-    ranged = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    return write_table(ranged, path, partition_by)
+    with cached(rows):
+        ranged = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+        return write_table(ranged, path, partition_by)
 
 
 def write_json_lines(rows: DataFrame, line: ColumnOrName, path: str) -> None:

@@ -18,9 +18,9 @@ class DocumentIndex(KeyedTable):
     sees. Every write takes a label and is skipped if that label has finished before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, mapping: StructType):
+    def __init__(self, spark: SparkSession, path: str, mapping: StructType, **options):
         merge = partial(entries.merge_entries, mapping=mapping)
-        super().__init__(spark, path, entries.entry_schema(mapping), ["id"], merge)
+        super().__init__(spark, path, entries.entry_schema(mapping), ["id"], merge, **options)
         self.mapping = mapping
 
     def documents(self) -> DataFrame:

@@ -7,15 +7,17 @@ the batch and not the table. The same reduction combines commits when they are r
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from wakeline.functions.columns import all_of, any_of
+from wakeline.functions.columns import all_of, any_of, one_of
 from wakeline.operators.keyed import with_keys, without_keys
 from wakeline.sinks.stored import Commit, StoredTable
 from wakeline.sources.files import Schema
-from wakeline.sources.filesystem import total_bytes
+
+_PLACE = StructField("_place", LongType())
+_SMALL_PAGES = {"parquet.page.row.count.limit": 200, "parquet.block.size": 16 << 20}
 
 
 class KeyedTable(StoredTable):
@@ -24,13 +26,20 @@ class KeyedTable(StoredTable):
     `merge` must be associative and commutative, so that batch borders do not matter.
 
     Attributes:
-        large_bytes: The size from which a read tries to keep the oldest commit out of its shuffle.
-        broadcast_keys: The number of keys up to which they are broadcast.
+        for_lookups: Lay the rows out by a hash of their key, in small pages. This costs each write
+            a shuffle, and lets `lookup` read only the pages of its keys.
+        large_bytes: The size from which it pays to keep rows out of a scan or a shuffle.
+        broadcast_keys, broadcast_bytes: The most keys that are broadcast, and their size.
+        pushed_keys: The most keys that a lookup hands to the file scan.
+        max_update_share: A large base is folded anew when its updates reach this share of its size.
     """
 
     sealed_bytes = math.inf
     large_bytes = 32 << 20
     broadcast_keys = 1_000_000
+    broadcast_bytes = 64 << 20
+    pushed_keys = 2_000
+    max_update_share = 0.25
 
     def __init__(
         self,
@@ -40,10 +49,14 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
+        for_lookups: bool = False,
     ):
         super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self.merge = merge
+        self.for_lookups = for_lookups
+        if for_lookups:
+            self.file_options = _SMALL_PAGES
 
     def update(self, rows: DataFrame, label: str) -> None:
         """Merge rows into the table, unless a write with this label has finished before."""
@@ -52,46 +65,72 @@ class KeyedTable(StoredTable):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`, which should be cached or stored.
 
-        Of a numeric key, only the range from the least to the greatest wanted is read, which is
-        little if keys rise over time. A checked, small number of keys is broadcast; more go through
-        a shuffle.
+        Few keys are found by Parquet's page index, at a cost that does not grow with the table.
+        More need a scan, though of a numeric key only from the least to the greatest wanted. A
+        checked, small number of keys is broadcast; more go through a shuffle.
         """
         live = self._live()
-        stored = self._scan(live)
         if not live:
-            return stored
+            return self._scan(live)
+        keys = wanted.select(*self.keys).to(StructType([self.schema[key] for key in self.keys]))
         numeric = [key for key in self.keys if self.schema[key].dataType == LongType()]
         ranges = [F.struct(F.min(key), F.max(key)) for key in numeric]
-        row_count, *bounds = wanted.agg(F.count("*"), *ranges).first()
-        in_range = all_of(
+        are_few, *bounds = keys.agg(self._are_few(), *ranges).first()
+        nearby = all_of(
             F.isnull(key) | F.col(key).between(*bound) for key, bound in zip(numeric, bounds)
         )
-        keys = wanted.select(*self.keys).distinct()
-        if row_count <= self.broadcast_keys:
-            keys = F.broadcast(keys)
-        return self.merge(with_keys(stored.where(in_range), keys))
+        if self.for_lookups and sum(map(self._size, live)) >= self.large_bytes:
+            places = keys.select(F.xxhash64(*self.keys)).distinct().take(self.pushed_keys + 1)
+            if len(places) <= self.pushed_keys:
+                nearby &= F.isnull(_PLACE.name) | one_of(_PLACE.name, [row[0] for row in places])
+        stored = self._scan(live, _PLACE).where(nearby).drop(_PLACE.name)
+        distinct = F.broadcast(keys.distinct()) if are_few else keys.distinct()
+        return self.merge(with_keys(stored, distinct))
+
+    def _are_few(self) -> Column:
+        """An aggregate: whether the rows' keys may be broadcast."""
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.keys)))
+        return (F.count("*") <= self.broadcast_keys) & (
+            F.zeroifnull(key_bytes) <= self.broadcast_bytes
+        )
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         if len(commits) < 2:
             return self._scan(commits)
         base, updates = self._scan(commits[:1]), self._scan(commits[1:])
-        is_large = total_bytes(self.spark, commits[0].path) >= self.large_bytes
-        if not is_large or updates.count() > self.broadcast_keys:
+        if self._size(commits[0]) < self.large_bytes:
             return self.merge(base.unionByName(updates))
-        # A large base under few updates: only the updated keys go through a shuffle.
-        updated = F.broadcast(updates.select(*self.keys).distinct())
+        # Only the updated keys are merged. For all others a reader's filter reaches the base scan.
+        updated = updates.select(*self.keys).distinct()
+        if updates.agg(self._are_few()).first()[0]:
+            updated = F.broadcast(updated)
         merged = self.merge(with_keys(base, updated).unionByName(updates))
         return without_keys(base, updated).unionByName(merged)
 
+    def _fold_if_due(self) -> None:
+        live = self._live()
+        if len(live) >= self.fold_at:
+            base, *updates = map(self._size, live)
+            if base >= self.large_bytes and sum(updates) >= self.max_update_share * base:
+                self._fold(live)
+        super()._fold_if_due()
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self.keys)
+        if not self.for_lookups:
+            return rows.sortWithinPartitions(*self.keys)
+        # The second hash lets the many rows of one key spread over several files.
+        placed = rows.withColumn(_PLACE.name, F.xxhash64(*self.keys))
+        ranged = placed.repartitionByRange(_PLACE.name, F.xxhash64(*rows.columns))
+        return ranged.sortWithinPartitions(_PLACE.name)
 
 
 class CounterTable(KeyedTable):
     """A table of sums by key. Rows may count down; a key whose sums are all 0 disappears."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
-        super().__init__(spark, path, schema, keys, self._add_up)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], **options
+    ):
+        super().__init__(spark, path, schema, keys, self._add_up, **options)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         counters = [name for name in rows.columns if name not in self.keys]

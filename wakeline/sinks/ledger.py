@@ -1,14 +1,17 @@
 """Append-only stored tables that are read by time range."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from wakeline.functions.columns import ColumnOrName, any_of, floor_div
 from wakeline.operators.keyed import without_keys
 from wakeline.session import cached
 from wakeline.sinks.stored import Commit, StoredTable
+from wakeline.sources.files import Schema
 from wakeline.sources.filesystem import child_names, touch
 
 _MOST_SPANS = 64
@@ -49,17 +52,9 @@ class TimedTable(StoredTable):
     rows. The cost of a read therefore follows the range and not the table's age.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        time: str,
-        partition_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema, partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, time: str):
+        super().__init__(spark, path, schema)
         self.time = time
-        self._with_second = StoredTable(spark, path, f"{schema}, _second bigint")
         self._spans: dict[Commit, range] = {}
 
     def within(self, spans: Sequence[range]) -> DataFrame:
@@ -71,7 +66,8 @@ class TimedTable(StoredTable):
             if any(_overlap(held, span) for span in spans)
         ]
         in_range = any_of(F.col("_second").between(span.start, span.stop - 1) for span in spans)
-        return self._with_second._scan(overlapping).where(in_range).drop("_second")
+        stored = self._scan(overlapping, StructField("_second", LongType()))
+        return stored.where(in_range).drop("_second")
 
     def _span(self, commit: Commit) -> range:
         """A commit's time range. It is measured once, and noted in the name of an empty file."""
@@ -87,7 +83,7 @@ class TimedTable(StoredTable):
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Spark's default timestamp encoding has no Parquet statistics, so a number repeats it.
         with_second = rows.withColumn("_second", F.unix_seconds(self.time))
-        return with_second.sortWithinPartitions(*self.partition_by, "_second")
+        return with_second.sortWithinPartitions("_second")
 
 
 class Ledger(TimedTable):
@@ -98,26 +94,27 @@ class Ledger(TimedTable):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        time: str,
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], time: str
     ):
-        super().__init__(spark, path, schema, time, partition_by)
+        super().__init__(spark, path, schema, time)
         self.keys = list(keys)
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Store the rows whose keys are new. `written(label)` then tells which those were."""
+        if not self.has(label):
+            with self.unseen(rows) as fresh:
+                self.append(fresh, label)
+
+    @contextmanager
+    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """For the length of a block, one row of each key that is not stored yet."""
         fresh = rows.dropDuplicates(self.keys)
         if self.is_new():
-            self.append(fresh, label)
-        elif not self.has(label):
+            yield fresh
+        else:
             with cached(fresh):
                 stored = self.within(occupied_spans(fresh, self.time, self.time))
-                self.append(without_keys(fresh, stored.select(*self.keys)), label)
+                yield without_keys(fresh, stored.select(*self.keys))
 
     def withdraw(self, rows: DataFrame, label: str) -> None:
         """Rewrite the table without the keys of `rows`."""

@@ -5,23 +5,23 @@ write goes to a folder of its own, named after a label such as the batch id, and
 Spark has put `_SUCCESS` in it. A write whose label already counts is skipped. No file is ever
 changed, renamed or deleted, so readers see whole writes only, on object stores too.
 
-A table has one writer at a time and any number of readers.
+A table has one writer at a time and any number of readers. Each lists the folders once, and again
+only if a marker file shows that someone else has begun a write since. The cost of a write therefore
+does not grow with the table's age.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
-from datetime import date
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wakeline.sources.files import Schema
-from wakeline.sources.filesystem import child_names, is_file, total_bytes
+from wakeline.sources.filesystem import child_names, is_file, total_bytes, touch
 
 _LABEL = r"[A-Za-z0-9_-]+"
 _FOLDER = re.compile(rf"commit=(\d+)\.(\d+)\.({_LABEL})\.\w+")
@@ -47,10 +47,12 @@ class StoredTable:
     Attributes:
         fold_at: The number of commits at which the newest are folded into one.
         sealed_bytes: The size from which a commit takes no part in folding.
+        file_options: Options of the Parquet writer.
     """
 
-    fold_at = 16
+    fold_at: float = 16
     sealed_bytes: float = 1 << 30
+    file_options: Mapping[str, object] = {}
 
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
@@ -59,7 +61,9 @@ class StoredTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
-        self._finished: set[Commit] = set()
+        self._by_label: dict[str, Commit] = {}
+        self._current: list[Commit] = []
+        self._sizes: dict[Commit, int] = {}
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -67,19 +71,27 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self._commits())
+        return label in self._commits()
 
     def is_new(self) -> bool:
         """Whether nothing was written yet."""
         return not self._commits()
 
+    def version(self) -> int:
+        """The number of the newest finished write, or 0."""
+        return max((commit.number for commit in self._live()), default=0)
+
     def was_started(self) -> bool:
         """Whether the location holds a table of this kind, even one with no finished write."""
         return bool(child_names(self.spark, self.path, "commit="))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label stored."""
-        return self._scan([commit for commit in self._commits() if commit.label == label])
+        return self._scan([self._by_label[label]] if self.has(label) else [])
+
+    def folder_of(self, label: str) -> str:
+        """Where the finished write with this label lies."""
+        return self._commits()[label].path
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label has finished before."""
@@ -99,53 +111,67 @@ class StoredTable:
     def superseded_paths(self) -> list[str]:
         """The folders that a retention job may remove once no reader or retry needs them."""
         live = set(self._live())
-        return [commit.path for commit in self._commits() if commit not in live]
+        return [commit.path for commit in self._commits().values() if commit not in live]
 
-    def _commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
+    def _commits(self) -> dict[str, Commit]:
+        """The finished writes by label, oldest first."""
+        if not self._current or is_file(self.spark, self._marker(self._current[-1].number + 1)):
+            self._list()
+        return self._by_label
+
+    def _live(self) -> list[Commit]:
+        self._commits()
+        return list(self._current)
+
+    def _list(self) -> None:
+        known = self._current[-1].number if self._current else 0
         folders = map(_FOLDER.fullmatch, child_names(self.spark, self.path, "commit="))
-        attempts = {
+        attempts = [
             Commit(int(folder[1]), int(folder[2]), folder[3], f"{self.path}/{folder[0]}")
             for folder in folders
-            if folder
-        }
-        # A finished write stays finished, so the file system is asked about each one only once.
-        self._finished = {
-            attempt
-            for attempt in attempts
-            if attempt in self._finished or is_file(self.spark, f"{attempt.path}/_SUCCESS")
-        }
-        return sorted(self._finished)
-
-    def _live(self) -> list[Commit]:
-        live: list[Commit] = []
-        for commit in self._commits():
-            if live and live[-1].number == commit.number:
-                raise RuntimeError(f"Two writers made {live[-1].path} and {commit.path}")
-            while live and live[-1].number >= commit.replaces_from:
-                live.pop()
-            live.append(commit)
-        return live
+            if folder and int(folder[1]) > known
+        ]
+        for attempt in sorted(attempts):
+            if is_file(self.spark, f"{attempt.path}/_SUCCESS"):
+                self._remember(attempt)
+
+    def _remember(self, commit: Commit) -> None:
+        live = self._current
+        if live and live[-1].number == commit.number:
+            self._current = []
+            raise RuntimeError(f"Two writers made {live[-1].path} and {commit.path}")
+        while live and live[-1].number >= commit.replaces_from:
+            self._sizes.pop(live.pop(), None)
+        live.append(commit)
+        self._by_label[commit.label] = commit
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_begun/{number:08d}"
+
+    def _size(self, commit: Commit) -> int:
+        if commit not in self._sizes:
+            self._sizes[commit] = total_bytes(self.spark, commit.path)
+        return self._sizes[commit]
 
     def _commit(self, rows: DataFrame, label: str, replaces_from: int | None = None) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label has only letters, digits, '-' and '_': {label!r}")
-        number = max((commit.number for commit in self._commits()), default=0) + 1
+        number = self.version() + 1
         first = number if replaces_from is None else replaces_from
         # The random part keeps a retry out of the folder that a failed attempt left behind.
-        folder = f"commit={number:08d}.{first:08d}.{label}.{uuid.uuid4().hex[:8]}"
-        (
-            self._arrange(self._conform(rows))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        )
+        folder = f"{self.path}/commit={number:08d}.{first:08d}.{label}.{uuid.uuid4().hex[:8]}"
+        writer = self._arrange(self._conform(rows)).write.options(**self.file_options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        touch(self.spark, self._marker(number))
+        writer.parquet(folder, partitionBy=self.partition_by)
+        self._remember(Commit(number, first, label, folder))
 
     def _fold_if_due(self) -> None:
         """Fold the newest commits of similar size, so that a row is rewritten O(log n) times."""
         live = self._live()
         if len(live) < self.fold_at:
             return
-        newest_first = (total_bytes(self.spark, commit.path) for commit in reversed(live))
+        newest_first = map(self._size, reversed(live))
         sizes = list(takewhile(lambda size: size < self.sealed_bytes, newest_first))
         if len(sizes) < self.fold_at:
             return
@@ -159,12 +185,14 @@ class StoredTable:
             label = f"fold-{commits[-1].number}"
             self._commit(self._combine(commits), label, commits[0].replaces_from)
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    def _scan(self, commits: list[Commit], *extra: StructField) -> DataFrame:
+        """The rows as stored, with those `extra` columns that `_arrange` adds."""
+        schema = StructType([*self.schema, *extra])
         if not commits:
             nothing = self.spark.range(1).where("false")
-            return nothing.select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*[commit.path for commit in commits]).select(*self.schema.names)
+            return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[commit.path for commit in commits]).select(*schema.names)
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         """The rows that several commits amount to."""
@@ -179,27 +207,8 @@ class StoredTable:
         return rows
 
 
-class DailyTable(StoredTable):
-    """A table with one folder per date, in which a run replaces all dates from a given one on."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, date_column: str):
-        super().__init__(spark, path, schema, partition_by=[date_column])
-        self.date_column = date_column
-
-    def replace_from(self, rows: DataFrame, since: date = date.min) -> None:
-        """Replace the dates from `since` on. A date that now has no rows is emptied."""
-        label = since.isoformat()
-        replaces_from = 0 if since == date.min else None
-        self._commit(rows.where(F.col(self.date_column) >= label), label, replaces_from)
-
-    def compact(self) -> None:
-        """Store the current rows of all dates as one run."""
-        self.replace_from(self.read())
-
-    def _combine(self, commits: list[Commit]) -> DataFrame:
-        parts, replaced_from = [], date.max.isoformat()
-        for commit in reversed(commits):
-            if commit.label < replaced_from:
-                parts.append(self._scan([commit]).where(F.col(self.date_column) < replaced_from))
-                replaced_from = commit.label
-        return reduce(DataFrame.union, parts, self._scan([]))
+def store_version(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the whole content of the stored table at `path`, and return them as stored."""
+    table = StoredTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows, new_label("version"))
+    return table.read()

@@ -10,10 +10,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file or a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def child_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names in a folder that start with `prefix`. A missing folder has none."""
-    file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
-    return [found.getPath().getName() for found in file_system.globStatus(pattern)]
+    file_system, location = _resolve(spark, folder)
+    children = file_system.listStatus(location) if file_system.isDirectory(location) else []
+    names = (child.getPath().getName() for child in children)
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -35,10 +43,12 @@ def row_groups(spark: SparkSession, path: str) -> int:
     return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, for code that does not know Spark's defaults."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

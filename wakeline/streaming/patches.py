@@ -73,7 +73,9 @@ class TwoWriterIndex(StreamJob):
             "id string, at timestamp, is_delete boolean, patch_seq bigint,"
             f" value {self.field.dataType.simpleString()}"
         )
-        self._claims = KeyedTable(self.spark, f"{state_dir}/claims", schema, ["id"], _contenders)
+        self._claims = KeyedTable(
+            self.spark, f"{state_dir}/claims", schema, ["id"], _contenders, for_lookups=True
+        )
 
     @staticmethod
     def combined(records: DataFrame, patches: DataFrame) -> DataFrame:

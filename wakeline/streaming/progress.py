@@ -1,6 +1,7 @@
 """Replication that records how each batch went, for dashboards and alerts."""
 
 import time
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ PROGRESS_SCHEMA = (
 class MeasuredReplication(Replication):
     """A `Replication` that also writes one row of figures per batch."""
 
-    @property
+    @cached_property
     def progress(self) -> StoredTable:
         """Per batch: its rows by kind, its throughput, and the delays from commit to index.
 

@@ -8,6 +8,7 @@ from wakeline.functions.times import period_start, utc_date
 from wakeline.operators.envelopes import RECORD_ID, with_operation
 from wakeline.sinks.keyed import CounterTable
 from wakeline.sinks.ledger import Ledger
+from wakeline.sinks.published import PublishedLedger
 from wakeline.sources.tables import TOPIC_RECORD
 from wakeline.streaming.job import BatchId, StreamJob
 
@@ -16,14 +17,14 @@ class Archiving(StreamJob):
     """Lands every record once and undecoded.
 
     Attributes:
-        archive: The records, in one folder per UTC `broker_date`.
+        archive: The records as plain Parquet, in one folder per UTC `broker_date`.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
         schema = f"{TOPIC_RECORD}, broker_date date"
-        self.archive = Ledger(
-            spark, f"{state_dir}/archive", schema, RECORD_ID, "broker_ts", ["broker_date"]
+        self.archive = PublishedLedger(
+            spark, f"{state_dir}/archive", schema, "broker_date", RECORD_ID, "broker_ts"
         )
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
