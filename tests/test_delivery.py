@@ -4,16 +4,27 @@ import io
 import json
 import urllib.error
 import urllib.request
+from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
+from pyspark.sql import functions as F
 
-from tests.compare import duckdb_records, rows
+from tests.compare import assert_equals_sql, duckdb_records, rows
 from tests.odd_tables import land
 from tests.samples import envelope, topic
+from wakeline.operators.envelopes import TOPIC_ORDER
+from wakeline.operators.keyed import latest
 from wakeline.plans.catalog import equivalent_sql
-from wakeline.plans.replication.queries import replicate_to_index, replicate_to_search_service
+from wakeline.plans.replication.queries import (
+    bootstrap_search_service,
+    replicate_to_index,
+    replicate_to_search_service,
+    snapshot_then_follow,
+    write_audit,
+)
 from wakeline.sinks.bulk import Answer, BulkPolicy, HttpEndpoint
+from wakeline.sinks.spool import spool_requests
 from wakeline.sources.captured import PRODUCT_MAPPING, PRODUCTS
 from wakeline.sources.tables import PRODUCT_TOPIC
 from wakeline.streaming.delivery import ServiceReplication
@@ -22,28 +33,71 @@ from wakeline.streaming.job import BatchId
 IMPATIENT = BulkPolicy(max_actions=2, max_attempts=3, first_pause_seconds=0)
 
 
-def test_posting_the_spooled_requests_gives_the_index(spark, odd_rows, tmp_path):
-    data_dir, work_dir = tmp_path / "data", tmp_path / "work folder"
-    for delivery in range(3):
-        land(data_dir, PRODUCT_TOPIC, odd_rows[PRODUCT_TOPIC][delivery::3])
-        receipts = replicate_to_search_service(spark, str(data_dir), str(work_dir))
-
-    service = {}
-    for request in sorted(work_dir.glob("requests/*.ndjson")):
+def posted(requests_dir: Path) -> tuple[dict, int]:
+    """The documents that a service holds after the stored requests, and the number of actions."""
+    service, actions = {}, 0
+    for request in sorted(requests_dir.glob("*/part-*")):
         lines = map(json.loads, request.read_bytes().splitlines())
         for action in lines:
+            actions += 1
             if "delete" in action:
                 service.pop(action["delete"]["_id"], None)
             else:
                 service.setdefault(action["update"]["_id"], {}).update(next(lines)["doc"])
+    return service, actions
+
+
+def assert_every_write_has_its_receipt(receipts, data_dir, work_dir):
+    changes = equivalent_sql(write_audit)
+    writes = f"""
+        SELECT id, partition_id, record_offset, write_action FROM ({changes})
+        UNION ALL SELECT id, NULL, NULL, 'upsert' FROM product_rows
+    """
+    assert_equals_sql(receipts.select(receipts.columns[:4]), writes, data_dir)
+    newest = latest(receipts, ["id"], TOPIC_ORDER)
+    assert newest.where("status != 'spooled'").isEmpty()
+    index = f"SELECT * EXCLUDE origin FROM ({equivalent_sql(snapshot_then_follow)})"
+    live = newest.where("write_action = 'upsert'")
+    assert_equals_sql(live.select("id", "description", "value", "ts", "derived"), index, data_dir)
+
+    service, actions = posted(work_dir / "requests")
+    assert actions == receipts.where("status = 'spooled'").count()
+    expected = {row["id"]: row["description"] for row in duckdb_records(index, data_dir)}
+    assert {id: document["description"] for id, document in service.items()} == expected
+
+
+def test_posting_the_spooled_requests_gives_the_index(spark, odd_rows, tmp_path):
+    data_dir, work_dir = tmp_path / "data", tmp_path / "work folder"
+    for delivery in range(3):
+        land(data_dir, PRODUCT_TOPIC, odd_rows[PRODUCT_TOPIC][delivery::3])
+        receipts = replicate_to_search_service(spark, str(data_dir), str(work_dir))
 
     index = duckdb_records(equivalent_sql(replicate_to_index), data_dir)
     expected = {row["id"]: row for row in index}
     for row in expected.values():
         time = row.pop("ts")
         row["timestamp"] = time and f"{time.isoformat(timespec='milliseconds')}Z"
-    assert service == expected
-    assert rows(receipts.select("outcome", "attempts").distinct()) == [("delivered", 1)]
+    assert posted(work_dir / "requests")[0] == expected
+    outcomes = rows(receipts.select("outcome", "status", "attempts").distinct())
+    assert outcomes == [("spooled", None, None), ("superseded", None, None)]
+    assert receipts.count() == len(duckdb_records(equivalent_sql(write_audit), data_dir))
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_a_snapshot_and_its_topic_fill_a_service(spark, data_dirs, tmp_path, tables):
+    receipts = bootstrap_search_service(spark, str(data_dirs[tables]), str(tmp_path))
+    assert_every_write_has_its_receipt(receipts, data_dirs[tables], tmp_path)
+
+
+def test_a_failed_write_leaves_no_request(spark, tmp_path):
+    actions = spark.range(8).withColumn("action", F.lit('{"delete":{"_id":"a"}}\n'))
+    folder = tmp_path / "requests"
+    with pytest.raises(PySparkException):
+        spool_requests(actions.where("assert_true(id < 7) IS NULL"), str(folder), "1", 1)
+    assert not folder.exists()
+    for _ in range(2):
+        spool_requests(actions, str(folder), "1", 1)
+    assert len(list(folder.glob("*/part-*"))) == posted(folder)[1] == 8
 
 
 def test_passing_failures_are_retried_and_refusals_become_dead_letters(spark, tmp_path):

@@ -119,6 +119,14 @@ def test_extreme_records_do_not_stop_the_stream(spark, job):
     assert len(rows(document_sizes(job.index.documents(), PRODUCT_MAPPING))) == 2
 
 
+def test_text_after_an_envelope_cannot_pose_as_part_of_it(spark, job):
+    good = envelope("c", "a")
+    # Made up to close whatever brackets a parser may have put around the text.
+    tails = ['],"closed":true} junk', '],"x":[1', ',{}],"x":[1', f'],"values":[{good}', ",null]}"]
+    job.write_batch(topic(spark, [good + tail for tail in [*tails, f",{good}"]]), batch(0))
+    assert rows(job.quarantine.read(), "reason") == [("malformed",)] * 6
+
+
 def test_strict_mode_fails_before_it_writes(spark, job):
     job.strict = True
     with pytest.raises(RejectedRecordError, match="partition 0"):
@@ -147,7 +155,7 @@ def test_redrive_applies_only_what_is_still_newest(spark, job):
     log = [bare("c", "a", "old"), envelope("u", "a", "new"), envelope("c", "b"), bare("d", "b")]
     job.write_batch(topic(spark, [*log, "{"]), batch(0))
     for _ in range(2):
-        assert rows(job.redrive(run=0), "record_offset", "applied") == [(0, False), (3, True)]
+        assert rows(job.redrive(), "record_offset", "applied") == [(0, False), (3, True)]
     assert rows(job.index.documents(), "id", "description") == [("a", "new")]
     assert rows(job.quarantine.read(), "record_value") == [("{",)]
     assert job.audit.read().count() == 4

@@ -9,10 +9,9 @@ from wakeline.operators.envelopes import LOG_ORDER, RECORD_ID
 from wakeline.operators.search import bool_must
 from wakeline.plans.inputs import mentions_product, product_index, product_stream, product_table
 from wakeline.session import work_folder
-from wakeline.sinks.bulk import Endpoint, SpoolEndpoint
+from wakeline.sinks.bulk import Endpoint
 from wakeline.sources.captured import CUSTOMER_MAPPING, CUSTOMERS, PRODUCT_MAPPING, PRODUCTS
 from wakeline.sources.files import InputTable
-from wakeline.sources.filesystem import qualified
 from wakeline.sources.tables import CONSUMER_COMMITS, CUSTOMER_TOPIC, DOC_PATCHES, PRODUCT_TOPIC
 from wakeline.streaming.delivery import ServiceReplication
 from wakeline.streaming.evolving import EvolvingReplication
@@ -89,7 +88,7 @@ def redrive_rejected_records(
 
     `applied` is true for those that are their document's newest change, and so show in the index.
     """
-    recovered = _follow(spark, PRODUCT_TOPIC, data_dir, work_dir).redrive(run=0)
+    recovered = _follow(spark, PRODUCT_TOPIC, data_dir, work_dir).redrive()
     return recovered.select(*RECORD_ID, "op", "id", "row.description", "row.value", "applied")
 
 
@@ -109,15 +108,31 @@ def replicate_to_search_service(
     work_dir: str | None = None,
     endpoint: Endpoint | None = None,
 ) -> DataFrame:
-    """Send the product changes as bulk requests and return each document's receipt.
+    """Send the product changes as bulk requests and return the receipt of each change.
 
-    Without an `endpoint` no service is contacted: the requests are spooled to the work folder.
+    Without an `endpoint` no service is contacted. The requests are then stored in the work folder,
+    and their receipts read `spooled` and have no status.
     """
     work = work_folder(spark, work_dir)
-    endpoint = endpoint or SpoolEndpoint(qualified(spark, f"{work}/requests"))
     job = ServiceReplication(spark, work, PRODUCTS, PRODUCT_MAPPING, endpoint)
     job.catch_up(product_stream(spark, data_dir))
-    return job.receipts.read().drop("action")
+    return job.receipts.read().drop("broker_ts", "action", "fields")
+
+
+def bootstrap_search_service(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    endpoint: Endpoint | None = None,
+) -> DataFrame:
+    """Fill a search service from the product table and then its topic, and list every write."""
+    work = work_folder(spark, work_dir)
+    job = ServiceReplication(spark, work, PRODUCTS, PRODUCT_MAPPING, endpoint)
+    job.load_snapshot(product_table(spark, data_dir))
+    job.catch_up(product_stream(spark, data_dir))
+    fields = [f"fields.{name}" for name in _REPLICATED_FIELDS]
+    status = F.col("outcome").alias("status")
+    return job.receipts.read().select("id", *RECORD_ID, "write_action", *fields, status)
 
 
 def replicate_evolving_schema(

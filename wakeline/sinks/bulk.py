@@ -17,7 +17,6 @@ from http import HTTPStatus
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,20 +71,6 @@ class HttpEndpoint:
         ]
 
 
-@dataclass(frozen=True)
-class SpoolEndpoint:
-    """A shared folder that takes the requests as files, to be posted later in name order."""
-
-    folder: str
-
-    def __call__(self, name: str, actions: Sequence[str]) -> list[Answer]:
-        file_system, folder = FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(f"{folder}/{name}.ndjson") as file:
-            file.write("".join(actions).encode())
-        return [Answer(HTTPStatus.ACCEPTED)] * len(actions)
-
-
 @dataclass(frozen=True)
 class BulkPolicy:
     """How large a request may be, and how patiently it is tried again."""

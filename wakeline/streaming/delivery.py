@@ -1,4 +1,4 @@
-"""Replicate a change topic into an outside search service."""
+"""Replicate a table's snapshot and its change topic into an outside search service."""
 
 from functools import partial
 
@@ -9,29 +9,37 @@ from pyspark.sql.types import StructType
 from wakeline.operators import envelopes
 from wakeline.operators.documents import build_documents, with_json
 from wakeline.operators.envelopes import RECORD_ID, TOPIC_ORDER
-from wakeline.operators.keyed import latest
+from wakeline.operators.keyed import latest, without_keys
 from wakeline.session import cached
 from wakeline.sinks import bulk
 from wakeline.sinks.keyed import KeyedTable
+from wakeline.sinks.ledger import Ledger
+from wakeline.sinks.spool import spool_requests
 from wakeline.sources.captured import CapturedTable
+from wakeline.sources.filesystem import is_file, touch
 from wakeline.streaming.job import BatchId, StreamJob
 from wakeline.streaming.replication import quarantine_table
 
-RECEIPT_SCHEMA = (
-    "id string, partition_id bigint, record_offset bigint, write_action string, outcome string,"
-    " status int, attempts int, error string, action string"
-)
+_WRITE_ID = ("id", *RECORD_ID)
+_WRITE = "id string, partition_id bigint, record_offset bigint, write_action string"
+_OUTCOME = "outcome string, status int, attempts int, error string, action string"
+_CARRIED = (*_WRITE_ID, "write_action", "broker_ts", "fields")
+_SNAPSHOT = BatchId("snapshot", -1)
 
 
 class ServiceReplication(StreamJob):
-    """Sends each document's newest change of a batch to a bulk endpoint.
+    """Hands each document's newest write of a batch to a bulk endpoint.
 
-    The service applies whatever comes last, so order is kept on this side: a change is sent only
-    if it is newer than the document's receipt.
+    Without an `endpoint` nothing is sent. The requests are then stored in `requests_dir`, by
+    default in the state folder, to be posted in the order of their folders' names.
+
+    The service applies whatever comes last, so order is kept on this side: a write is handed over
+    only if it is newer than the last one of its document.
 
     Attributes:
-        receipts: Per document, the last change sent and its `outcome`: `delivered` or
-            `dead_letter`. A dead letter keeps its `action`, so that it can be sent again.
+        receipts: One lasting row per write, with its `fields` and its `outcome`. That is
+            `delivered` or `dead_letter` by the service's own answer, `spooled` if a stored request
+            carries the write, and `superseded` if a newer write made it needless.
         quarantine: The records that could not be decoded.
     """
 
@@ -41,48 +49,96 @@ class ServiceReplication(StreamJob):
         state_dir: str,
         table: CapturedTable,
         mapping: StructType,
-        endpoint: bulk.Endpoint,
+        endpoint: bulk.Endpoint | None = None,
         policy: bulk.BulkPolicy | None = None,
+        requests_dir: str | None = None,
     ):
         super().__init__(spark, state_dir)
         self.table = table
         self.mapping = mapping
         self.endpoint = endpoint
         self.policy = policy or bulk.BulkPolicy()
+        self.requests_dir = requests_dir or f"{state_dir}/requests"
         self.quarantine = quarantine_table(spark, state_dir)
-        newest = partial(latest, keys=["id"], order=TOPIC_ORDER)
-        self.receipts = KeyedTable(spark, f"{state_dir}/receipts", RECEIPT_SCHEMA, ["id"], newest)
+        receipt = StructType.fromDDL(f"{_WRITE}, broker_ts timestamp, {_OUTCOME}")
+        self.receipts = Ledger(
+            spark, f"{state_dir}/receipts", receipt.add("fields", mapping), _WRITE_ID, "broker_ts"
+        )
+        self._newest = KeyedTable(
+            spark,
+            f"{state_dir}/newest",
+            f"{_WRITE}, {_OUTCOME}",
+            ["id"],
+            partial(latest, keys=["id"], order=TOPIC_ORDER),
+            for_lookups=True,
+        )
 
     def dead_letters(self) -> DataFrame:
-        """The documents whose newest change the service refused."""
-        return self.receipts.read().where(F.col("outcome") == "dead_letter")
+        """The documents whose newest write was refused, each with the `action` to send again."""
+        return self._newest.read().where(F.col("outcome") == "dead_letter")
+
+    def load_snapshot(self, rows: DataFrame) -> None:
+        """Hand over the source table's rows. A finished snapshot is not repeated."""
+        marker = f"{self.state_dir}/_snapshot_loaded"
+        if not is_file(self.spark, marker):
+            self._write(envelopes.snapshot_changes(rows, self.table), _SNAPSHOT)
+            touch(self.spark, marker)
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        """Send what the batch makes due, and store the receipts."""
+        """Hand over what the batch makes due, and store a receipt for each of its changes."""
         with cached(envelopes.decode(rows, self.table)) as decoded:
             self.quarantine.add(envelopes.rejects(decoded), batch.label)
-            due = self._due_actions(envelopes.usable(decoded))
-            answered = bulk.send(due, self.endpoint, self.policy, f"{batch.number:012d}")
-            self.receipts.append(_receipts(answered), batch.label)
+            self._write(envelopes.usable(decoded), batch)
+
+    def _write(self, changes: DataFrame, batch: BatchId) -> None:
+        # Each step comes before those that it was derived from, so a retry derives the same.
+        if not self.receipts.has(batch.label):
+            with (
+                self.receipts.unseen(self._writes(changes)) as writes,
+                cached(self._due(writes)) as due,
+            ):
+                others = without_keys(writes, due.select(*_WRITE_ID))
+                receipts = self._hand_over(due, f"{batch.number + 1:012d}").unionByName(
+                    _unanswered(others, "superseded")
+                )
+                self.receipts.append(receipts, batch.label)
+        handed_over = self.receipts.written(batch.label).where("outcome != 'superseded'")
+        self._newest.append(handed_over, batch.label)
 
-    def _due_actions(self, changes: DataFrame) -> DataFrame:
-        documents = build_documents(changes, self.table, *RECORD_ID, envelopes.write_action())
+    def _writes(self, changes: DataFrame) -> DataFrame:
+        origin = [*RECORD_ID, "broker_ts"]
+        documents = build_documents(changes, self.table, *origin, envelopes.write_action())
+        fields = [name if name in documents.columns else F.lit(None) for name in self.mapping.names]
+        return documents.withColumn("fields", F.struct(*fields).cast(self.mapping))
+
+    def _due(self, writes: DataFrame) -> DataFrame:
         position = F.struct(*TOPIC_ORDER)
-        sent = self.receipts.lookup(documents).select("id", position.alias("_sent"))
+        sent = self._newest.lookup(writes).select("id", position.alias("_sent"))
         due = (
-            latest(documents, ["id"], TOPIC_ORDER)
+            latest(writes, ["id"], TOPIC_ORDER)
             .join(sent, "id", "left")
             .where(F.isnull("_sent") | (position > F.col("_sent")))
         )
         action = bulk.bulk_action("id", "is_deleted", "document").alias("action")
-        return with_json(due, self.mapping).select("id", *RECORD_ID, "write_action", action)
+        return with_json(due, self.mapping).select(*_CARRIED, action)
+
+    def _hand_over(self, due: DataFrame, name: str) -> DataFrame:
+        if self.endpoint:
+            return _answered(bulk.send(due, self.endpoint, self.policy, name))
+        spool_requests(due, self.requests_dir, name, self.policy.max_actions)
+        return _unanswered(due, "spooled")
+
+
+def _unanswered(writes: DataFrame, outcome: str) -> DataFrame:
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_OUTCOME)}
+    return writes.select(*_CARRIED).withColumns(blank | {"outcome": F.lit(outcome)})
 
 
-def _receipts(answered: DataFrame) -> DataFrame:
+def _answered(sent: DataFrame) -> DataFrame:
     status = F.col("status")
     was_already_gone = (F.col("write_action") == "delete") & (status == 404)
     delivered = status.between(200, 299) | was_already_gone
-    return answered.withColumns(
+    return sent.withColumns(
         {
             "outcome": F.when(delivered, "delivered").otherwise("dead_letter"),
             "action": F.when(~delivered, F.col("action")),

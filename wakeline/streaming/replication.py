@@ -14,7 +14,6 @@ from wakeline.operators.joins import salted_join
 from wakeline.session import cached
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sinks.ledger import Ledger
-from wakeline.sinks.stored import StoredTable
 from wakeline.sources.captured import PRODUCT_MAPPING, PRODUCTS, CapturedTable
 from wakeline.sources.files import stream_table
 from wakeline.sources.filesystem import is_file, touch
@@ -100,22 +99,25 @@ class Replication(StreamJob):
         )
         self.audit.add(acknowledgements, batch.label)
 
-    def redrive(self, run: int) -> DataFrame:
+    def redrive(self) -> DataFrame:
         """Move the quarantined records that only lack their payload wrapper into the index.
 
-        They keep their offsets, so one that a newer change has overtaken alters nothing. Returns
-        their change records, with `applied` true for those that the index now shows. Calling it
-        again with the same `run` finishes an interrupted attempt.
+        They keep their offsets, so one that a newer change has overtaken alters nothing. They leave
+        the quarantine last, so the next call finishes an interrupted one. Their batch number in the
+        audit is -1. Returns all records that were ever recovered, with `applied` true for those
+        that the index now shows.
         """
-        batch = BatchId("redrive", run)
-        found = envelopes.recover_unwrapped(self.quarantine.read(), self.table)
-        log = StoredTable(self.spark, f"{self.state_dir}/recovered", found.schema)
-        log.append(found, batch.label)
-        recovered = log.written(batch.label)
-        self.write_changes(recovered, batch.label)
-        self.acknowledge(recovered, batch)
-        self.quarantine.withdraw(recovered, batch.label)
-
+        batch = BatchId(f"redrive-{self.quarantine.version()}", -1)
+        with cached(envelopes.recover_unwrapped(self.quarantine.read(), self.table)) as found:
+            path = f"{self.state_dir}/recovered"
+            log = Ledger(self.spark, path, found.schema, RECORD_ID, "broker_ts")
+            if not found.isEmpty():
+                log.add(found, batch.label)
+                self.write_changes(found, batch.label)
+                self.acknowledge(found, batch)
+                self.quarantine.withdraw(found, batch.label)
+
+        recovered = log.read()
         with_text_id = recovered.withColumn("id", F.col("id").cast("string"))
         shown = self.index.lookup(with_text_id).select("id", "_version")
         compared = salted_join(with_text_id, shown, ["id"], spread_by=RECORD_ID)
