@@ -254,10 +254,17 @@ class OddTables:
             self.time(),
             self.op() or "x",
             self.pick(["1", "1", "2", "3", "4", "5", "6", "", None]),
-            self.pick([None, "{}"]),
-            self.pick([None, "", f'{{"n":{position}}}']),
+            self.row_image(position),
+            self.row_image(position),
         )
 
+    def row_image(self, position: int) -> str | None:
+        id = self.pick([1, 1, "1", 2, "02", "", 'é"', 2**70, 1.5, True, None, *range(3, 9)])
+        extra = self.pick([{}, {}, {"is_deleted": True}, {"x": 1.0, "y": [None, {"z": "%s}"}]}])
+        text = json.dumps({"n": position, "id": id, "gap": None, **extra})
+        broken = [None, "", "{}", "[]", json.dumps(text), text[:-1], f'{text},"op":"d"']
+        return self.pick(broken) if self.chance(0.2) else text
+
     def commit(self, number: int) -> tuple:
         offset = 2**33 + self.random.randrange(-5, 320)
         return number, self.pick(["indexer", "archiver"]), self.pick([0, 1, 9]), offset, self.time()

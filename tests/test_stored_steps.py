@@ -1,16 +1,20 @@
 """What the ready-made queries leave on disk, beyond the result that they return."""
 
 import json
+from collections import Counter
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import rows
+from tests.compare import assert_equals_sql, rows
+from tests.odd_tables import land
 from tests.samples import at, envelope, frame, topic
 from wakeline.jobs.takeover import take_over
 from wakeline.operators.envelopes import RejectedRecordError
-from wakeline.plans.catalog import all_queries
+from wakeline.plans.catalog import all_queries, equivalent_sql
 from wakeline.sources.captured import CUSTOMERS, PRODUCTS
-from wakeline.sources.tables import CONSUMER_COMMITS
+from wakeline.sources.tables import CONSUMER_COMMITS, PRODUCT_ROWS, PRODUCT_TOPIC, SERVER_LOG
 from wakeline.streaming.evolving import EvolvingReplication
 from wakeline.streaming.job import BatchId
 
@@ -20,10 +24,7 @@ QUERIES = all_queries()
 @pytest.mark.parametrize(
     ("name", "column"),
     [
-        ("archive_change_topic", "broker_date"),
-        ("capture_and_route", "topic"),
         ("replicate_all_tables", "topic"),
-        ("net_changes_per_day", "commit_date"),
         ("compact_topic", "partition_id"),
     ],
 )
@@ -33,6 +34,28 @@ def test_each_value_has_a_folder_of_its_own(spark, data_dirs, tmp_path, name, co
     assert folders == {f"{column}={value}" for (value,) in rows(result, column)}
 
 
+@pytest.mark.parametrize(
+    ("name", "source", "folder", "column"),
+    [
+        ("archive_change_topic", PRODUCT_TOPIC, "archive", "broker_date"),
+        ("capture_and_route", SERVER_LOG, "topics", "topic"),
+        ("net_changes_per_day", PRODUCT_TOPIC, "net", "commit_date"),
+    ],
+)
+def test_after_three_runs_another_system_finds_each_row_once_in_its_top_folder(
+    spark, odd_rows, tmp_path, name, source, folder, column
+):
+    land(tmp_path, PRODUCT_ROWS, odd_rows[PRODUCT_ROWS])
+    for delivery in range(3):
+        land(tmp_path, source, odd_rows[source][delivery::3])
+        result = QUERIES[name](spark, str(tmp_path), str(tmp_path / "work"))
+    assert_equals_sql(result, equivalent_sql(QUERIES[name]), tmp_path)
+    published, found = tmp_path / "work" / folder, Counter()
+    for file in published.rglob("*.parquet"):
+        found[unquote(str(file.parent.relative_to(published)))] += pq.read_metadata(file).num_rows
+    assert found == Counter(f"{column}={value}" for (value,) in rows(result, column))
+
+
 def test_conforming_patches_and_rejects_are_stored_apart(spark, data_dirs, tmp_path):
     checked = QUERIES["conform_to_mapping"](spark, str(data_dirs["odd"]), str(tmp_path))
     for folder, condition in {"documents": "status = 'ok'", "rejects": "status <> 'ok'"}.items():

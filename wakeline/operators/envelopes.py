@@ -69,6 +69,11 @@ def is_delete() -> Column:
     return F.col("op") == "d"
 
 
+def is_placed() -> Column:
+    """Whether a change record tells where in the database log, and when, it was committed."""
+    return F.isnotnull("log_pos") & F.isnotnull("commit_ms")
+
+
 def write_action() -> Column:
     """What a change record does to the index: `delete` or `upsert`."""
     return F.when(is_delete(), "delete").otherwise("upsert").alias("write_action")
@@ -126,7 +131,8 @@ def decode(records: DataFrame, table: CapturedTable, *keep: ColumnOrName) -> Dat
         }
     )
     is_reject = F.col("reason").isNotNull()
-    return decoded.withColumn("reason", _reason(table)).select(
+    reason = reject_reason(F.isnotnull("misfit") & _has_mistyped_field(table))
+    return decoded.withColumn("reason", reason).select(
         *CHANGE_COLUMNS,
         *keep,
         "reason",
@@ -134,14 +140,15 @@ def decode(records: DataFrame, table: CapturedTable, *keep: ColumnOrName) -> Dat
     )
 
 
-def _reason(table: CapturedTable) -> Column:
+def reject_reason(has_mistyped_field: Column) -> Column:
+    """Why a `parsed` envelope with its `op` and `id` is no usable change, or null if it is one."""
     op = F.col("op")
     return (
         F.when(F.isnull("parsed"), "malformed")
         .when(F.isnull("parsed.payload"), "missing_payload")
         .when(op.isNull() | ~op.isin(*OPERATION_NAMES), "unknown_op")
         .when(~op.isin(*ROW_OPS), "unsupported_op")
-        .when(F.isnotnull("misfit") & _has_mistyped_field(table), "malformed")
+        .when(has_mistyped_field, "malformed")
         .when(F.isnull("id"), "missing_key")
     )
 
@@ -190,7 +197,7 @@ def committed_once(changes: DataFrame, carry: Sequence[str] = ("op", "row")) ->
     Changes without a log position or a commit time cannot be placed in history and are left out.
     Besides the columns that place a change, only those to `carry` are shuffled and returned.
     """
-    placed = changes.where(F.isnotnull("log_pos") & F.isnotnull("commit_ms"))
+    placed = changes.where(is_placed())
     narrow = placed.select(*RECORD_ID, "broker_ts", "id", "log_pos", "commit_ms", *carry)
     return earliest(narrow, ["id", "log_pos"], TOPIC_ORDER)
 

@@ -6,7 +6,12 @@ from wakeline.operators.capture import IncludeLists
 from wakeline.operators.transactions import replay_groups
 from wakeline.session import work_folder
 from wakeline.sources.tables import SERVER_LOG
-from wakeline.streaming.servers import Mirroring, Routing, TransactionAssembly
+from wakeline.streaming.servers import (
+    Mirroring,
+    Routing,
+    TransactionAssembly,
+    capture_and_replicate,
+)
 
 CAPTURED = IncludeLists(schemas=("public",), databases=("inventory",))
 
@@ -23,6 +28,18 @@ def capture_and_route(
     return job.topics.read().drop("commit_ts")
 
 
+def capture_then_replicate(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    include: IncludeLists = CAPTURED,
+) -> DataFrame:
+    """Publish each captured table's changes on its topic, and replicate each topic to an index."""
+    work, log = work_folder(spark, work_dir), SERVER_LOG.stream(spark, data_dir)
+    job = capture_and_replicate(log, include, f"{work}/topics", f"{work}/indexes", work)
+    return job.documents().selectExpr("topic", "id", "record_offset AS log_pos", "op", "document")
+
+
 def replicate_all_tables(
     spark: SparkSession,
     data_dir: str,

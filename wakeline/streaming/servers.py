@@ -1,19 +1,26 @@
 """Jobs on the log of whole database servers: route it, mirror it, regroup it into transactions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import transactions
+from wakeline.operators import any_table, transactions
 from wakeline.operators.capture import IncludeLists, capture, surviving_writes, table_writes
+from wakeline.operators.envelopes import RECORD_ID, REJECT_SCHEMA, TOPIC_ORDER, write_action
 from wakeline.operators.joins import salted_join
+from wakeline.operators.keyed import latest
 from wakeline.operators.transactions import TRANSACTION
 from wakeline.session import cached
 from wakeline.sinks.keyed import KeyedTable
 from wakeline.sinks.ledger import Ledger, occupied_spans
-from wakeline.sources.tables import SERVER_LOG
+from wakeline.sinks.published import PublishedLedger
+from wakeline.sources.files import stream_table
+from wakeline.sources.tables import SERVER_LOG, TOPIC_RECORD
 from wakeline.streaming.job import BatchId, StreamJob
 
 ENTRY_ID = ("server_name", "log_pos")
+_TOPIC_RECORD_ID = ("topic", *RECORD_ID)
 ROUTED_SCHEMA = (
     "topic string, server_name string, log_pos bigint, op string, row_key string,"
     " before_json string, after_json string, commit_ts timestamp"
@@ -31,8 +38,8 @@ class Routing(StreamJob):
     def __init__(self, spark: SparkSession, state_dir: str, include: IncludeLists):
         super().__init__(spark, state_dir)
         self.include = include
-        self.topics = Ledger(
-            spark, f"{state_dir}/topics", ROUTED_SCHEMA, ENTRY_ID, "commit_ts", ["topic"]
+        self.topics = PublishedLedger(
+            spark, f"{state_dir}/topics", ROUTED_SCHEMA, "topic", ENTRY_ID, "commit_ts"
         )
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
@@ -40,6 +47,75 @@ class Routing(StreamJob):
         self.topics.add(capture(rows, self.include), batch.label)
 
 
+class Publishing(StreamJob):
+    """Publishes the entries of the included tables as change envelopes, as a connector would.
+
+    Attributes:
+        topics: The raw records, each once, in one folder per `topic`. Any job on a change topic
+            can follow such a folder.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, include: IncludeLists, topics_dir: str):
+        super().__init__(spark, state_dir)
+        self.include = include
+        self.topics = PublishedLedger(
+            spark, topics_dir, TOPIC_RECORD, "topic", _TOPIC_RECORD_ID, "broker_ts"
+        )
+
+    def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
+        """Publish the captured entries that are new."""
+        self.topics.add(any_table.encode_entries(capture(rows, self.include)), batch.label)
+
+
+class TopicIndexing(StreamJob):
+    """Replicates many topics at once, each into an index of JSON documents of its own.
+
+    Attributes:
+        quarantine: The unusable records and the truncates, each with a reason.
+        audit: One acknowledgement per change, stored only after its index holds the change.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, indexes_dir: str):
+        super().__init__(spark, state_dir)
+        record = "topic string, partition_id bigint, record_offset bigint, id string"
+        newest = partial(latest, keys=["topic", "id"], order=TOPIC_ORDER)
+        entry = f"{record}, op string, document string"
+        self._indexes = KeyedTable(spark, indexes_dir, entry, ["topic", "id"], newest, ["topic"])
+        self.quarantine, self.audit = (
+            Ledger(spark, f"{state_dir}/{name}", schema, _TOPIC_RECORD_ID, "broker_ts")
+            for name, schema in {
+                "quarantine": f"topic string, {REJECT_SCHEMA}",
+                "audit": f"{record}, write_action string, broker_ts timestamp",
+            }.items()
+        )
+
+    def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
+        """Upsert and delete the batch's documents, then acknowledge them."""
+        with cached(any_table.decode_documents(rows)) as decoded:
+            changes = decoded.where(F.isnull("reason"))
+            self._indexes.update(changes.select(*self._indexes.schema.names), batch.label)
+            self.quarantine.add(decoded.where(F.isnotnull("reason")), batch.label)
+            self.audit.add(changes.select("*", write_action()), batch.label)
+
+    def documents(self) -> DataFrame:
+        """The live documents of all indexes. A filter on `topic` reads only that index."""
+        return self._indexes.read().where(F.col("op") != "d")
+
+
+def capture_and_replicate(
+    log: DataFrame, include: IncludeLists, topics_dir: str, indexes_dir: str, state_dir: str
+) -> TopicIndexing:
+    """Publish a streamed server log on its tables' topics, then replicate those topics.
+
+    Each stage has a checkpoint of its own, and the second reads nothing but the stored topics.
+    """
+    spark = log.sparkSession
+    Publishing(spark, f"{state_dir}/capture", include, topics_dir).catch_up(log)
+    indexing = TopicIndexing(spark, state_dir, indexes_dir)
+    indexing.catch_up(stream_table(spark, topics_dir, TOPIC_RECORD))
+    return indexing
+
+
 class Mirroring(StreamJob):
     """Mirrors every included table, truncates too, in one job.
 
@@ -82,6 +158,7 @@ class TransactionAssembly(StreamJob):
             transactions.SUMMARY_SCHEMA,
             TRANSACTION,
             transactions.merge_summaries,
+            for_lookups=True,
         )
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
