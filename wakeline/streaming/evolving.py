@@ -21,9 +21,6 @@ from wakeline.sources.captured import CapturedTable
 from wakeline.streaming.job import BatchId, StreamJob
 from wakeline.streaming.replication import quarantine_table
 
-# No database table has more columns. Rows that do are using their field names as data.
-MAX_FIELDS = 4096
-
 # The column type of a field that was only ever sent as one kind. Anything else is kept as text.
 _COLUMN_TYPES = {("integer",): "bigint", ("number",): "double", ("boolean",): "boolean"}
 
@@ -39,53 +36,60 @@ def column_name(field: str) -> str:
 
 
 class EvolvingTable(KeyedTable):
-    """A keyed table with one column per field seen so far.
+    """A keyed table that is stored with one column per field seen so far, however many there are.
 
     Every commit has the columns of its time, and each column's metadata names its field and the
-    kinds it was sent as. Older commits are brought to the newest columns as they are read, so a
-    schema change rewrites nothing.
+    kinds it was sent as, so a schema change rewrites nothing. Between reading and writing, a row
+    holds only its own fields, in the maps `_texts` and `_sent_as`.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: StructField):
-        bookkeeping = "_deleted boolean, _version array<bigint>, _sent_as map<string, string>"
+        bookkeeping = (
+            "_deleted boolean, _version array<bigint>, _sent_as map<string, string>,"
+            " _texts map<string, string>"
+        )
         schema = StructType([key, *StructType.fromDDL(bookkeeping)])
         newest = partial(latest, keys=[key.name], order=["_version"])
         super().__init__(spark, path, schema, [key.name], newest)
+        self._fields_to_write: FieldKinds | None = None
 
     def fields(self) -> FieldKinds:
         """The fields seen so far, each with the kinds of value it has had."""
-        newest = [self.spark.read.parquet(commit.path).schema for commit in self._live()[-1:]]
-        described = [column.metadata for schema in newest for column in schema]
-        return {about["field"]: about["kinds"].split() for about in described if "field" in about}
+        newest = self._live()[-1:]
+        return _described(self.spark.read.parquet(newest[0].path)) if newest else {}
 
-    def upsert(self, rows: DataFrame, fields: FieldKinds, label: str) -> None:
-        """Merge rows that have a text column for each of `fields`, which include all known ones."""
-        self.append(self._typed(self.merge(rows), fields), label)
+    def update(self, rows: DataFrame, label: str) -> None:
+        """Reduce the rows to each key's latest, and store those with all the columns they need."""
+        if not self.has(label):
+            with cached(self.merge(rows)) as newest:
+                self._fields_to_write = _with_new_fields(self.fields(), newest)
+                self.append(newest, label)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             return super()._scan(commits)
-        fields = self.fields()
-        parts = [self._typed(self.spark.read.parquet(commit.path), fields) for commit in commits]
+        parts = [self._packed(self.spark.read.parquet(commit.path)) for commit in commits]
         return reduce(DataFrame.union, parts)
 
-    def _combine(self, commits: list[Commit]) -> DataFrame:
-        return self._typed(super()._combine(commits), self.fields())
+    def _packed(self, stored: DataFrame) -> DataFrame:
+        pairs = [f"{_literal(name)}, string(`{column_name(name)}`)" for name in _described(stored)]
+        every = F.expr(f"map({', '.join(pairs)})").cast("map<string, string>")
+        texts = F.map_filter(every, lambda _, text: text.isNotNull())
+        return stored.select(*self.schema.names[:-1], texts.alias("_texts"))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return as_columns(super()._arrange(rows), self._fields_to_write or self.fields())
 
-    def _typed(self, rows: DataFrame, fields: FieldKinds) -> DataFrame:
-        """Give `rows` one typed and described column per field, null where they have none."""
-        present = set(rows.columns)
 
-        def typed(field: str, kinds: Sequence[str]) -> Column:
-            name = column_name(field)
-            value = F.col(name) if name in present else F.lit(None)
-            about = {"field": field, "kinds": " ".join(kinds)}
-            return value.cast(_COLUMN_TYPES.get(tuple(kinds), "string")).alias(name, metadata=about)
+def as_columns(rows: DataFrame, fields: FieldKinds) -> DataFrame:
+    """Replace `_texts` by one typed and described column per field, null where a row has none."""
 
-        return rows.select(*self.schema.names, *[typed(*field) for field in fields.items()])
+    def typed(field: str, kinds: Sequence[str]) -> Column:
+        column_type = _COLUMN_TYPES.get(tuple(kinds), "string")
+        value = F.expr(f"CAST(_texts[{_literal(field)}] AS {column_type})")
+        return value.alias(column_name(field), metadata={"field": field, "kinds": " ".join(kinds)})
+
+    return rows.select(*rows.drop("_texts").columns, *[typed(*field) for field in fields.items()])
 
 
 class EvolvingReplication(StreamJob):
@@ -103,38 +107,34 @@ class EvolvingReplication(StreamJob):
         self._rows = EvolvingTable(spark, f"{state_dir}/rows", key)
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        """Widen the columns to what the batch needs, and merge its changes."""
+        """Merge the batch's changes, adding and widening columns as they need."""
         sent = F.when(~is_delete(), _sent_fields(self.table.key)).alias("sent")
         with cached(envelopes.decode(rows, self.table, sent)) as decoded:
-            changes = envelopes.usable(decoded)
-            fields = _widened(self._rows.fields(), changes)
-            texts = changes.select(
+            changes = envelopes.usable(decoded).select(
                 F.col("id").alias(self.table.key),
                 is_delete().alias("_deleted"),
                 F.array(*TOPIC_ORDER).alias("_version"),
                 F.transform_values("sent", lambda _, value: value["kind"]).alias("_sent_as"),
-                *[F.col("sent")[field]["text"].alias(column_name(field)) for field in fields],
+                F.transform_values("sent", lambda _, value: value["text"]).alias("_texts"),
             )
-            self._rows.upsert(texts, fields, batch.label)
+            self._rows.update(changes, batch.label)
             self.quarantine.add(envelopes.rejects(decoded), batch.label)
 
     def rows(self) -> DataFrame:
         """The live rows, with one column per field seen so far."""
-        return self._live().drop("_deleted", "_version", "_sent_as")
+        texts = self._live().select(self.table.key, "_texts")
+        return as_columns(texts, self._rows.fields())
 
     def field_values(self) -> DataFrame:
         """One row per live row and non-null field: `field_name`, `kind` and `field_value` as text.
 
         The kinds are string, integer, big_integer, number, boolean, object and array.
         """
-        pair = "struct<field_name: string, field_value: string>"
-        fields = self._rows.fields()
-        texts = [F.struct(F.lit(field), column_name(field)).cast(pair) for field in fields]
-        pairs = F.array(*texts).cast(f"array<{pair}>")
+        pairs = F.explode_outer("_texts").alias("field_name", "field_value")
         kind = F.try_element_at("_sent_as", "field_name").alias("kind")
         return (
             self._live()
-            .select(self.table.key, "_sent_as", F.inline(pairs))
+            .select(self.table.key, "_sent_as", pairs)
             .where(F.isnotnull("field_value"))
             .select(self.table.key, "field_name", kind, "field_value")
         )
@@ -159,13 +159,21 @@ def _sent_fields(key: str) -> Column:
     return F.transform_values(fields, described)
 
 
-def _widened(known: FieldKinds, changes: DataFrame) -> FieldKinds:
-    """The known fields and kinds, plus those of a batch. New fields go last."""
-    kind = F.nullif(F.col("value.kind"), F.lit("null"))
-    found = changes.select(F.explode("sent")).groupBy("key").agg(F.collect_set(kind))
+def _described(stored: DataFrame) -> FieldKinds:
+    notes = [column.metadata for column in stored.schema if "field" in column.metadata]
+    return {note["field"]: note["kinds"].split() for note in notes}
+
+
+def _with_new_fields(known: FieldKinds, rows: DataFrame) -> FieldKinds:
+    """The known fields and kinds, plus those of some rows. New fields go last."""
+    kind = F.nullif(F.col("value"), F.lit("null"))
+    found = rows.select(F.explode("_sent_as")).groupBy("key").agg(F.collect_set(kind))
     fields = dict(known)
-    for field, kinds in sorted(found.take(MAX_FIELDS + 1)):
+    for field, kinds in sorted(found.collect()):
         fields[field] = sorted({*fields.get(field, ()), *kinds})
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The rows have more than {MAX_FIELDS} different fields")
     return fields
+
+
+def _literal(text: str) -> str:
+    """Any text as SQL. Thousands of expressions are built far faster from SQL than from columns."""
+    return f"string(X'{text.encode().hex()}')"
