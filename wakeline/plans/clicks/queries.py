@@ -42,14 +42,23 @@ def window_end_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_window_counts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    input_ended: bool = False,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Emit each minute's click count once, when it closes, and set the late clicks aside."""
+    """Emit each minute's click count once, when it closes, and set the late clicks aside.
+
+    A window that only the event times have passed is returned, but is not stored as final unless
+    the `input_ended`. Set `bytes_per_batch` if the files land in arrival order. Otherwise only a
+    single batch of all of them respects that order.
+    """
     job = clicks.ClosedWindowCounts(spark, work_folder(spark, work_dir), MINUTE, WATERMARK_DELAY)
-    # Stored files are in no order, so only a single batch of all of them respects arrival order.
-    job.catch_up(CLICK_LOG.stream(spark, data_dir, bytes_per_batch=None))
-    job.finish()
-    return job.closed.read()
+    job.catch_up(CLICK_LOG.stream(spark, data_dir, bytes_per_batch=bytes_per_batch))
+    if input_ended:
+        job.finish()
+    return job.counts()
 
 
 def deduplicate_click_stream(

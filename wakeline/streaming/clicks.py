@@ -117,9 +117,7 @@ class ClosedWindowCounts(StreamJob):
         counted = f"{_WINDOW_SCHEMA}, click_count bigint"
         self.closed = StoredTable(spark, f"{state_dir}/closed", counted)
         self.late = StoredTable(spark, f"{state_dir}/late", CLICK_LOG.schema)
-        self._open = StoredTable(
-            spark, f"{state_dir}/open", f"{counted}, event_ts timestamp, arrival_ts timestamp"
-        )
+        self._open = StoredTable(spark, f"{state_dir}/open", f"{counted}, event_ts timestamp")
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Set the late clicks aside, count the others and emit the windows that this closes."""
@@ -131,28 +129,31 @@ class ClosedWindowCounts(StreamJob):
         self.late.append(clicks.where(is_late), batch.label)
         counts = (
             clicks.where(~is_late)
-            .select(*WINDOW, F.lit(1).alias("click_count"), "event_ts", "arrival_ts")
+            .select(*WINDOW, F.lit(1).alias("click_count"), "event_ts")
             .unionByName(self._open.read())
             .groupBy(*WINDOW)
-            .agg(
-                F.sum("click_count").alias("click_count"),
-                F.max("event_ts").alias("event_ts"),
-                F.max("arrival_ts").alias("arrival_ts"),
-            )
+            .agg(F.sum("click_count").alias("click_count"), F.max("event_ts").alias("event_ts"))
         )
         with cached(counts):
-            horizon = self._horizon(counts, F.least(F.max("event_ts"), F.max("arrival_ts")))
+            horizons = [self._horizon(counts, "event_ts"), self._horizon(rows, "arrival_ts")]
+            horizon = None if None in horizons else min(horizons)
             self._emit(counts, closed_until, horizon, batch.label)
 
+    def counts(self) -> DataFrame:
+        """The `closed` windows, and those that `finish` would close now. These may still grow."""
+        waiting = self._open.read().where(~_ends_by(self._closed_until()))
+        passed = waiting.where(_ends_by(self._horizon(waiting, "event_ts")))
+        return self.closed.read().unionByName(passed.drop("event_ts"))
+
     def finish(self) -> None:
         """Declare that no more clicks will arrive, so that the event times alone close windows."""
         counts = self._open.read()
-        horizon = self._horizon(counts, F.max("event_ts"))
+        horizon = self._horizon(counts, "event_ts")
         if not counts.where(_ends_by(horizon)).isEmpty():
             self._emit(counts, self._closed_until(), horizon, f"finish-{horizon}")
 
-    def _horizon(self, counts: DataFrame, front: Column) -> int | None:
-        return counts.select(F.unix_micros(front) - micros(self.delay)).first()[0]
+    def _horizon(self, rows: DataFrame, time: str) -> int | None:
+        return rows.select(F.unix_micros(F.max(time)) - micros(self.delay)).first()[0]
 
     def _closed_until(self) -> int | None:
         if self.closed.is_new():
