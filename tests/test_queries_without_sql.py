@@ -20,6 +20,7 @@ from wakeline.plans.integrity.queries import flag_abnormal_changes
 from wakeline.plans.records.queries import build_index_documents, decode_change_log, table_snapshot
 from wakeline.plans.servers.queries import transaction_replay_groups
 from wakeline.plans.topics import queries as topics
+from wakeline.sinks.stored import StoredTable
 from wakeline.sources.tables import PRODUCT_ROWS, PRODUCT_TOPIC
 
 EPOCH = datetime(1970, 1, 1)
@@ -230,6 +231,8 @@ def test_planted_faults_are_flagged_and_kept_from_the_index(spark, tmp_path):
     update(1, 0.0103)
     before_slip = values[2]
     update(2, 0.1, "decimal_slip")
+    held = {len(log): "repeats_suspect", len(log) + 1: "no_log_position"}
+    log += [envelope("u", "2", "renamed", values[2], lsn=len(log)), envelope("u", "8", value=1e9)]
     update(3, 0, "zeroed")
     update(4, -1, "turned_negative")
     update(5, 1.7, "unusual_jump")
@@ -240,8 +243,11 @@ def test_planted_faults_are_flagged_and_kept_from_the_index(spark, tmp_path):
     land(tmp_path, PRODUCT_TOPIC, topic_rows(log))
 
     work = str(tmp_path / "work")
-    suspects = flag_abnormal_changes(spark, str(tmp_path), work)
-    assert dict(rows(suspects, "record_offset", "reason")) == planted
+    for _ in range(2):
+        suspects = flag_abnormal_changes(spark, str(tmp_path), work)
+        assert dict(rows(suspects, "record_offset", "reason")) == planted
+    kept_back = StoredTable(spark, f"{work}/held", "record_offset bigint, reason string").read()
+    assert rows(kept_back) == sorted((planted | held).items())
     indexed = dict(rows(product_index(spark, work).documents(), "id", "value"))
     assert (indexed["1"], indexed["2"], indexed["6"]) == (values[1], before_slip, None)
     assert "7" not in indexed

@@ -11,7 +11,7 @@ from wakeline.functions.columns import finite
 from wakeline.functions.times import MINUTE, period_start
 from wakeline.operators.envelopes import RECORD_ID, after_snapshot, is_delete
 from wakeline.operators.joins import dimension_join
-from wakeline.operators.ordered import in_order, previous
+from wakeline.operators.ordered import greatest_until, in_order, previous
 from wakeline.session import checkpointed
 
 # A mass update moves at least this many rows, and this many times a usual minute's, by one ratio.
@@ -89,9 +89,21 @@ def suspect_moves(moves: DataFrame, wide_move: float | None) -> DataFrame:
     return compared.where(~(is_jump & corrects).eqNullSafe(True)).drop("last")
 
 
-def cleared(changes: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The changes that may go on to the index."""
-    return changes.join(suspects, ["id", "log_pos"], "left_anti")
+def screened(committed: DataFrame, moves: DataFrame, suspects: DataFrame, field: str) -> DataFrame:
+    """Give each change the `reason` to keep it from the index, or null.
+
+    Every change carries its whole row. So a row stays suspect, as `repeats_suspect`, for as long as
+    its changes repeat the value of a suspect move.
+    """
+    judged = moves.join(suspects.select("id", "log_pos", "reason"), ["id", "log_pos"], "left")
+    verdicts = judged.withColumn("last_move", F.struct("log_pos", "new_value", "reason"))
+    last = F.col("last_move")
+    repeats = last["reason"].isNotNull() & (F.col("row")[field] == last["new_value"])
+    reason = F.when(last["log_pos"] == F.col("log_pos"), last["reason"]).when(
+        repeats & ~is_delete(), "repeats_suspect"
+    )
+    followed = greatest_until(committed, verdicts, ["id"], "log_pos", "last_move", "record_offset")
+    return followed.select(*committed.columns, reason.alias("reason"))
 
 
 def _size(ratio: Column) -> Column:

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import anomalies, integrity
+from wakeline.jobs.screening import screen_and_index
+from wakeline.operators import integrity
 from wakeline.operators.documents import build_documents
-from wakeline.operators.entries import versioned_documents
-from wakeline.operators.envelopes import LOG_ORDER, after_snapshot
 from wakeline.plans import inputs
-from wakeline.session import checkpointed, work_folder
-from wakeline.sinks.files import write_table
+from wakeline.session import work_folder
 from wakeline.sources.captured import CUSTOMER_MAPPING, PRODUCTS
 from wakeline.sources.tables import INDEX_DOCS
 
@@ -51,16 +49,10 @@ def flag_abnormal_changes(
 ) -> DataFrame:
     """Learn how product values usually move, set the suspect changes aside and index the rest.
 
-    Returns the suspects, each with its old and new value and a reason.
+    Returns the suspects, each with its old and new value and a reason. The work folder's `held`
+    table has all changes that were kept from the index. Each run judges the whole topic afresh.
     """
     work = work_folder(spark, work_dir)
-    commits = checkpointed(inputs.product_commits(spark, data_dir))
-    snapshot = inputs.product_snapshot(spark, data_dir)
-    moves = anomalies.value_moves(commits, snapshot, "value")
-    model = write_table(anomalies.learn_moves(moves), f"{work}/model").first()
-    suspects = write_table(anomalies.suspect_moves(moves, model.wide_move), f"{work}/suspects")
-
-    cleared = after_snapshot(anomalies.cleared(commits, suspects), snapshot)
-    documents = versioned_documents(cleared, PRODUCTS, LOG_ORDER)
-    inputs.product_index(spark, work).upsert(documents, "cleared")
-    return suspects
+    changes = inputs.product_changes(spark, data_dir)
+    snapshot, index = inputs.product_snapshot(spark, data_dir), inputs.product_index(spark, work)
+    return screen_and_index(changes, snapshot, PRODUCTS, "value", index, work)
