@@ -1,4 +1,4 @@
-"""Search or export a stored index."""
+"""Search a stored index or an outside service, or export an index."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,14 @@ from pyspark.sql.types import StructType
 
 from wakeline.operators.documents import in_json_form, live
 from wakeline.operators.entries import BOOKKEEPING, entry_schema
+from wakeline.operators.mapping import with_fields
 from wakeline.operators.search import Step, bool_must
+from wakeline.operators.terms import search_postings
 from wakeline.sinks.files import write_table
 from wakeline.sinks.index import DocumentIndex
 from wakeline.sources.captured import PRODUCT_MAPPING
 from wakeline.sources.files import read_table
+from wakeline.sources.service import Client, scan_service
 
 
 def scan_index(spark: SparkSession, index: str, mapping: StructType = PRODUCT_MAPPING) -> DataFrame:
@@ -32,12 +35,38 @@ def search(
 ) -> DataFrame:
     """Write all documents that meet the clauses to `result_dir`, and return them as stored.
 
-    The hits pass through `step` on the way, if there is one. Nothing is shuffled.
+    The hits pass through `step` on the way, if there is one. A compacted index is just scanned.
+    Otherwise the ids updated since are merged first, and the clauses reach the scan of all others.
     """
     hits = bool_must(scan_index(spark, index, mapping), clauses)
     return write_table(hits.transform(step) if step else hits, result_dir)
 
 
+def search_service(
+    spark: SparkSession,
+    client: Client,
+    index: str,
+    query: dict,
+    result_dir: str,
+    step: Step | None = None,
+    mapping: StructType = PRODUCT_MAPPING,
+    tasks: int = 8,
+) -> DataFrame:
+    """Like `search`, for an index of an outside service, which `tasks` read in pages of 100.
+
+    A hit has its `id`, its JSON `document` and the mapped fields, null where they do not fit.
+    """
+    found = scan_service(spark, client, index, query, tasks)
+    hits = with_fields(found, "document", mapping).select(*found.columns, *mapping.names)
+    return write_table(hits.transform(step) if step else hits, result_dir)
+
+
+def search_terms(spark: SparkSession, terms: str, clauses: Sequence[Sequence[str]]) -> DataFrame:
+    """Answer a search from the inverted index stored at `terms`. See `search_postings`."""
+    postings = read_table(spark, terms, "term string, id string, frequency bigint")
+    return search_postings(postings, clauses)
+
+
 def export(
     spark: SparkSession, index: str, export_dir: str, mapping: StructType = PRODUCT_MAPPING
 ) -> DataFrame:

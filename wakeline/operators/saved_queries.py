@@ -72,6 +72,31 @@ def best_matches(documents: DataFrame, queries: DataFrame, text: str, size: int)
     )
 
 
+def triggers(queries: DataFrame) -> DataFrame:
+    """List each query under the terms of one clause, without which it cannot match.
+
+    That is the clause whose terms the fewest queries name, as no documents are known yet. The
+    result has the queries' columns and the `term`. `trigger_terms` gives the terms to look for.
+    """
+    clauses = _normalized(queries).select("query_id", F.posexplode("clauses").alias("at", "terms"))
+    named = checkpointed(clauses.select("query_id", "at", F.explode("terms").alias("term")))
+    chosen = (
+        salted_join(named, named.groupBy("term").count(), ["term"], spread_by=["query_id"])
+        .repartition("query_id")
+        .groupBy("query_id", "at")
+        .agg(F.sum("count").alias("count"), F.collect_list("term").alias("terms"))
+        .groupBy("query_id")
+        .agg(F.min_by("terms", F.struct("count", "at")).alias("terms"))
+    )
+    return queries.join(chosen, "query_id").withColumn("term", F.explode("terms")).drop("terms")
+
+
+def trigger_terms(documents: DataFrame, text: str) -> DataFrame:
+    """The distinct terms under which `triggers` lists the queries that the documents may match."""
+    held = F.array_append(tokens(text), _ANY)
+    return documents.select(F.explode(held).alias("term")).distinct()
+
+
 def _bm25(doc_total: int, mean_length: float) -> Column:
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.size("tokens") / mean_length)
 

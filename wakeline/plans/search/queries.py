@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.jobs.search import search as run_search
+from wakeline.jobs.search import search_terms
 from wakeline.operators import saved_queries, search, terms
 from wakeline.plans.inputs import SEARCH_TERM, live_documents, mentions_product, product_stream
 from wakeline.session import work_folder
 from wakeline.sinks.files import write_sorted_table, write_table
 from wakeline.sources.captured import PRODUCTS
+from wakeline.sources.filesystem import is_file
 from wakeline.sources.tables import CLICK_LOG, INDEX_DOCS, LONG_TEXTS, SAVED_QUERIES
 from wakeline.streaming.search import Percolation, TermIndexing
 
@@ -81,9 +83,14 @@ def build_term_index(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def search_term_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Find products of steel or copper through the stored inverted index, reading no document."""
-    postings = build_term_index(spark, data_dir, work_dir)
-    return terms.search_postings(postings, [[SEARCH_TERM], ["steel", "copper"]])
+    """Find products of steel or copper through the stored inverted index, reading no document.
+
+    The index is the one that `build_term_index` left in `work_dir`. It is built only if absent.
+    """
+    work = work_folder(spark, work_dir)
+    if not is_file(spark, f"{work}/terms/_SUCCESS"):
+        build_term_index(spark, data_dir, work)
+    return search_terms(spark, f"{work}/terms", [[SEARCH_TERM], ["steel", "copper"]])
 
 
 def long_text_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wakeline.operators import entries, saved_queries
 from wakeline.operators.documents import build_documents, live
@@ -10,7 +10,7 @@ from wakeline.operators.envelopes import RECORD_ID, changes_of
 from wakeline.operators.terms import term_frequencies
 from wakeline.session import cached
 from wakeline.sinks.index import DocumentIndex
-from wakeline.sinks.keyed import CounterTable
+from wakeline.sinks.keyed import CounterTable, KeyedTable
 from wakeline.sinks.ledger import Ledger
 from wakeline.sources.captured import CapturedTable
 from wakeline.streaming.job import BatchId, StreamJob
@@ -35,7 +35,7 @@ class TermIndexing(StreamJob):
         self.text = text
         self.terms = CounterTable(spark, f"{state_dir}/terms", TERM_SCHEMA, ["term", "id"])
         mapping = StructType().add(text, StringType())
-        self._texts = DocumentIndex(spark, f"{state_dir}/texts", mapping)
+        self._texts = DocumentIndex(spark, f"{state_dir}/texts", mapping, for_lookups=True)
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Add the terms of the changed documents' new texts and take back those of the old."""
@@ -57,6 +57,9 @@ class TermIndexing(StreamJob):
 class Percolation(StreamJob):
     """Matches every written document against a table of saved queries.
 
+    Each version of that table is indexed by term once. A batch then reads only the queries that
+    its own terms can trigger.
+
     Attributes:
         alerts: One row per change and saved query that its text matches.
     """
@@ -72,7 +75,12 @@ class Percolation(StreamJob):
         super().__init__(spark, state_dir)
         self.table = table
         self.text = text
-        self.queries = queries
+        listed = StructType([StructField("term", StringType()), *queries.schema])
+        checksum = queries.select(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+        path = f"{state_dir}/queries-{(checksum or 0) % 2**64:016x}"
+        self._queries = KeyedTable(spark, path, listed, ["term"], _as_they_are, for_lookups=True)
+        if self._queries.is_new():
+            self._queries.append(saved_queries.triggers(queries), "indexed")
         alert = [*RECORD_ID, "query_id"]
         self.alerts = Ledger(spark, f"{state_dir}/alerts", ALERT_SCHEMA, alert, "broker_ts")
 
@@ -80,6 +88,14 @@ class Percolation(StreamJob):
         """Raise the alerts of the batch's changes that were not raised before."""
         origin = [*RECORD_ID, "broker_ts"]
         documents = live(build_documents(changes_of(rows, self.table), self.table, *origin))
-        written = documents.select(*origin, "id", self.text).distinct()
-        found = saved_queries.matches(written, self.queries, self.text, key=RECORD_ID)
-        self.alerts.add(found, batch.label)
+        with (
+            cached(documents.select(*origin, "id", self.text).distinct()) as written,
+            cached(saved_queries.trigger_terms(written, self.text)) as terms,
+        ):
+            queries = self._queries.lookup(terms).drop("term").dropDuplicates(["query_id"])
+            found = saved_queries.matches(written, queries, self.text, key=RECORD_ID)
+            self.alerts.add(found, batch.label)
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
