@@ -6,7 +6,8 @@ from wakeline.operators import topics
 from wakeline.operators.documents import build_documents
 from wakeline.operators.envelopes import RECORD_ID, TOPIC_ORDER, changes_of, write_action
 from wakeline.operators.keyed import latest
-from wakeline.sinks.stored import StoredTable, new_label
+from wakeline.session import cached, checkpointed
+from wakeline.sinks.stored import store_version
 from wakeline.sources.captured import CapturedTable
 
 
@@ -15,16 +16,12 @@ def take_over(
 ) -> tuple[DataFrame, DataFrame]:
     """Read on from a group's committed offsets; store and return its owed writes and new offsets.
 
-    The offsets are stored last, so they never point past a write that is missing.
+    The topic is scanned once. The offsets are stored last, so they never point past a write that
+    is missing.
     """
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        target = StoredTable(rows.sparkSession, f"{result_dir}/{name}", rows.schema)
-        target.replace(rows, new_label("takeover"))
-        return target.read()
-
-    offsets = topics.committed_offsets(commits, group)
-    changes = changes_of(topics.unconsumed(records, offsets), table)
-    documents = build_documents(changes, table, *RECORD_ID, write_action())
-    owed = stored(latest(documents, ["id"], TOPIC_ORDER), "writes")
-    return owed, stored(topics.advanced_offsets(records, offsets), "offsets")
+    offsets = checkpointed(topics.committed_offsets(commits, group))
+    with cached(topics.unconsumed(records, offsets)) as unread:
+        documents = build_documents(changes_of(unread, table), table, *RECORD_ID, write_action())
+        owed = store_version(latest(documents, ["id"], TOPIC_ORDER), f"{result_dir}/writes")
+        advanced = topics.advanced_offsets(unread, offsets)
+        return owed, store_version(advanced, f"{result_dir}/offsets")

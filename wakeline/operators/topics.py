@@ -1,13 +1,15 @@
 """Work on raw topic records and consumer offsets that needs no row schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, VariantType
 
+from wakeline.functions.columns import any_of
 from wakeline.functions.json_values import json_type, parse_objects
 from wakeline.functions.times import millis_between, shifted
 from wakeline.operators.envelopes import RECORD_ID, envelope_schema
@@ -15,6 +17,8 @@ from wakeline.operators.joins import dimension_join
 from wakeline.operators.keyed import latest
 from wakeline.operators.ordered import greatest_until, in_order, least_from, previous
 
+MAX_PUSHED_OFFSETS = 1_024
+
 
 def named_sources(topics: Mapping[str, DataFrame]) -> DataFrame:
     """The records of several topics in one table, told apart by `source_name`."""
@@ -115,12 +119,28 @@ def committed_offsets(commits: DataFrame, group: str) -> DataFrame:
 
 
 def unconsumed(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The records from each partition's `next_offset` on, or all of a partition that has none."""
+    """The records from each partition's `next_offset` on, or all of a partition that has none.
+
+    Up to `MAX_PUSHED_OFFSETS` offsets become a filter, by which the scan skips consumed files.
+    More are joined.
+    """
+    starts = offsets.select("partition_id", "next_offset").take(MAX_PUSHED_OFFSETS + 1)
+    if len(starts) <= MAX_PUSHED_OFFSETS:
+        return records.where(_from_offsets(sorted(starts))) if starts else records
     placed = dimension_join(records, offsets, ["partition_id"], ["record_offset"], how="left")
     is_owed = F.isnull("next_offset") | (F.col("record_offset") >= F.col("next_offset"))
     return placed.where(is_owed).drop("next_offset")
 
 
+def _from_offsets(starts: Sequence[tuple[int, int]]) -> Column:
+    """Unlisted partitions are named by ranges, because Parquet cannot skip by NOT IN."""
+    partition, listed = F.col("partition_id"), [number for number, _ in starts]
+    owed = [(partition == number) & (F.col("record_offset") >= start) for number, start in starts]
+    gaps = [(low + 1, high - 1) for low, high in pairwise(listed) if high > low + 1]
+    outside = [partition < listed[0], partition > listed[-1]]
+    return any_of([*owed, *outside, *[partition.between(*gap) for gap in gaps]])
+
+
 def advanced_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Each partition's `next_offset` once all records are consumed. It never moves back."""
     past_records = records.select("partition_id", (F.col("record_offset") + 1).alias("next_offset"))
@@ -137,13 +157,12 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     `end_offset` is one past the highest offset the broker held at the commit. `time_lag_ms` is how
     long the first unconsumed record had been waiting. Broker times need not rise with offsets.
     """
-    stored = records.select(*RECORD_ID, "broker_ts").distinct()
-    by_time = stored.select(
+    by_time = records.select(
         "partition_id",
         F.col("broker_ts").alias("commit_ts"),
         (F.col("record_offset") + 1).alias("end_offset"),
     )
-    by_offset = stored.select(
+    by_offset = records.select(
         "partition_id",
         F.col("record_offset").alias("next_offset"),
         F.struct("record_offset", "broker_ts").alias("waiting"),
