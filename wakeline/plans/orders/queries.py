@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators.orders import customer_documents, live_orders, order_pages, orphans
-from wakeline.plans.inputs import customer_changes
+from wakeline.plans.inputs import customer_changes, product_stream, product_table
 from wakeline.session import work_folder
 from wakeline.sinks.files import write_table
 from wakeline.sources.tables import ORDER_CHANGES
-from wakeline.streaming.orders import OrderTotals
+from wakeline.streaming.orders import OrderDocuments, OrderTotals
 
 
 def customer_order_documents(
@@ -39,6 +39,17 @@ def live_order_totals(spark: SparkSession, data_dir: str, work_dir: str | None =
     return job.totals.read()
 
 
+def live_order_documents(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Keep one search document per order current, as orders and their products change."""
+    job = OrderDocuments(spark, work_folder(spark, work_dir))
+    job.load_snapshot(product_table(spark, data_dir))
+    orders = ORDER_CHANGES.stream(spark, data_dir)
+    job.catch_up(job.combined(orders, product_stream(spark, data_dir)))
+    return job.documents()
+
+
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the live orders that have no live customer, and why."""
     orders = live_orders(ORDER_CHANGES.read(spark, data_dir))

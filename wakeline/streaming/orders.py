@@ -1,13 +1,26 @@
-"""An aggregate that follows a change stream, taking back what updates and deletes withdraw."""
+"""Totals and search documents that follow the change stream of orders."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators import envelopes
+from wakeline.operators.documents import build_documents
+from wakeline.operators.envelopes import RECORD_ID, TOPIC_ORDER
+from wakeline.operators.joins import salted_join
+from wakeline.operators.keyed import latest
 from wakeline.operators.orders import ORDER_STATE_SCHEMA, latest_states, order_states
 from wakeline.session import cached
 from wakeline.sinks.keyed import CounterTable, KeyedTable
+from wakeline.sources.captured import PRODUCTS
 from wakeline.streaming.job import BatchId, StreamJob
+from wakeline.streaming.replication import quarantine_table
 
+_PRODUCT_STATE = (
+    "partition_id bigint, record_offset bigint, product_status string, description string,"
+    " value double"
+)
 _PAIR = ("product_id", "customer_id")
 _SUMS = "order_count bigint, total_quantity bigint"
 
@@ -31,12 +44,9 @@ class OrderTotals(StreamJob):
             f"product_id string, {_SUMS}, customer_count bigint",
             ["product_id"],
         )
-        self._pairs = CounterTable(
-            spark, f"{state_dir}/pairs", f"product_id string, customer_id bigint, {_SUMS}", _PAIR
-        )
-        self._orders = KeyedTable(
-            spark, f"{state_dir}/orders", ORDER_STATE_SCHEMA, ["order_id"], latest_states
-        )
+        pair_sums = f"product_id string, customer_id bigint, {_SUMS}"
+        self._pairs = CounterTable(spark, f"{state_dir}/pairs", pair_sums, _PAIR, for_lookups=True)
+        self._orders = _order_table(spark, state_dir)
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         """Add the batch's net effect to the totals."""
@@ -50,6 +60,96 @@ class OrderTotals(StreamJob):
             self._orders.append(incoming, batch.label)
 
 
+class OrderDocuments(StreamJob):
+    """Keeps one search document per live order, with the present fields of its product.
+
+    A batch first stores what it says of orders and products. It then builds anew the documents of
+    its own orders and of all orders of its products. Run the job on `combined(orders, records)`.
+
+    Attributes:
+        quarantine: The product records that are no usable change.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        super().__init__(spark, state_dir)
+        self.quarantine = quarantine_table(spark, state_dir)
+        self._orders = _order_table(spark, state_dir)
+        self._products = KeyedTable(
+            spark,
+            f"{state_dir}/products",
+            f"product_id string, {_PRODUCT_STATE}",
+            ["product_id"],
+            partial(latest, keys=["product_id"], order=TOPIC_ORDER),
+            for_lookups=True,
+        )
+        # An order stays listed under a product that it has left, which merely costs a rewrite.
+        self._ordered = KeyedTable(
+            spark,
+            f"{state_dir}/ordered",
+            "product_id string, order_id bigint",
+            ["product_id"],
+            lambda pairs: pairs.distinct(),
+            for_lookups=True,
+        )
+        # While an order stays as it is, so does its product, whose changes only move on.
+        self._index = KeyedTable(
+            spark,
+            f"{state_dir}/index",
+            "order_id bigint, log_pos bigint, is_live boolean, product_id string, quantity int,"
+            f" {_PRODUCT_STATE}",
+            ["order_id"],
+            partial(latest, keys=["order_id"], order=["log_pos", *TOPIC_ORDER]),
+        )
+
+    @staticmethod
+    def combined(order_changes: DataFrame, product_records: DataFrame) -> DataFrame:
+        """Both streams as one, so that they share a checkpoint and the index has one writer."""
+        return order_changes.unionByName(product_records, allowMissingColumns=True)
+
+    def load_snapshot(self, products: DataFrame) -> None:
+        """Before the first batch, store the product table's rows. Later calls do nothing."""
+        if self._products.is_new():
+            rows = envelopes.snapshot_changes(products, PRODUCTS)
+            self._products.append(_product_states(rows), "snapshot")
+
+    def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
+        """Upsert and delete the documents that the batch's orders and products touch."""
+        records = rows.select(*RECORD_ID, "record_key", "record_value", "broker_ts")
+        with cached(envelopes.decode(records, PRODUCTS)) as decoded:
+            self.quarantine.add(envelopes.rejects(decoded), batch.label)
+            self._products.update(_product_states(envelopes.usable(decoded)), batch.label)
+        self._orders.update(order_states(rows.dropna(subset="order_id")), batch.label)
+        changed = self._orders.written(batch.label)
+        self._ordered.append(changed.where("is_live AND product_id IS NOT NULL"), batch.label)
+
+        affected = self._ordered.lookup(self._products.written(batch.label))
+        with (
+            cached(affected.select("order_id").union(changed.select("order_id"))) as touched,
+            cached(self._orders.lookup(touched)) as orders,
+        ):
+            products = self._products.lookup(orders)
+            documents = salted_join(orders, products, ["product_id"], ["order_id"], how="left")
+            self._index.append(documents, batch.label)
+
+    def documents(self) -> DataFrame:
+        """The documents. `product_status` is `live`, `deleted` or `unknown`."""
+        status = F.coalesce("product_status", F.lit("unknown")).alias("product_status")
+        stored = self._index.read().where("is_live")
+        return stored.select("order_id", "product_id", "quantity", status, "description", "value")
+
+
+def _order_table(spark: SparkSession, state_dir: str) -> KeyedTable:
+    path, key = f"{state_dir}/orders", ["order_id"]
+    return KeyedTable(spark, path, ORDER_STATE_SCHEMA, key, latest_states, for_lookups=True)
+
+
+def _product_states(changes: DataFrame) -> DataFrame:
+    status = F.when(F.col("is_deleted"), "deleted").otherwise("live").alias("product_status")
+    return build_documents(changes, PRODUCTS, *RECORD_ID).select(
+        F.col("id").alias("product_id"), *RECORD_ID, status, "description", "value"
+    )
+
+
 def _effects(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """For each order that moves on: its old contribution, negated, and its new one."""
 
