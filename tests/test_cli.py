@@ -5,9 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.compare import assert_equals_sql
+from tests.compare import assert_equals_sql, rows
+from tests.test_delivery import posted
 from wakeline.cli import main
 from wakeline.plans.catalog import all_queries, equivalent_sql
+from wakeline.plans.replication.queries import snapshot_then_follow
 from wakeline.session import SHARED_FOLDER_SETTING, shared_folder, work_folder
 
 QUERIES = all_queries()
@@ -22,6 +24,18 @@ def test_replicate_and_then_search(spark, data_dirs, tmp_path):
     assert_equals_sql(hits, equivalent_sql(QUERIES["replicate_then_search"]), data)
 
 
+def test_either_target_starts_from_a_snapshot(spark, data_dirs, tmp_path):
+    data = data_dirs["odd"]
+    sources = f"--snapshot {data}/product_rows.parquet --source {data}/product_topic.parquet"
+    for target in ("index", "requests"):
+        locations = f"--{target} {tmp_path}/{target} --state {tmp_path}/{target}-state"
+        main(f"replicate {sources} {locations}".split())
+    main(f"search --index {tmp_path}/index --select id --output {tmp_path}/ids".split())
+    ids = spark.read.parquet(f"{tmp_path}/ids")
+    assert_equals_sql(ids, f"SELECT id FROM ({equivalent_sql(snapshot_then_follow)})", data)
+    assert rows(ids) == sorted((id,) for id in posted(tmp_path / "requests")[0])
+
+
 @pytest.mark.parametrize(
     ("command", "name"),
     [

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tests.odd_tables import land
 from tests.samples import at, envelope, executed_plan, frame, topic_rows
+from wakeline.jobs.search import search_service
 from wakeline.plans.inputs import product_index
 from wakeline.sources.broker import as_topic_records
 from wakeline.sources.captured import PRODUCTS
-from wakeline.sources.database import read_uuid_keyed
+from wakeline.sources.database import read_source_table
 from wakeline.sources.files import stream_table
 from wakeline.sources.service import scan_service, terms_query
 from wakeline.sources.tables import PRODUCT_TOPIC, TOPIC_RECORD
@@ -51,7 +52,7 @@ def test_every_uuid_lies_in_exactly_one_range(spark, count):
     numbers = [0, 2**128 - 1, 2**128 // 7, *[random.Random(n).getrandbits(128) for n in range(99)]]
     ids = frame(spark, [(str(uuid.UUID(int=number)),) for number in numbers], "id string")
     session = Mock()
-    read_uuid_keyed(session, "jdbc:postgresql://db.example/shop", PRODUCTS, count, {})
+    read_source_table(session, "jdbc:postgresql://db.example/shop", PRODUCTS, count, {})
     ranges = session.read.jdbc.call_args.kwargs["predicates"]
     assert len(ranges) == count
     hits = sum(F.expr(condition).cast("int") for condition in ranges)
@@ -83,6 +84,15 @@ def test_a_scroll_delivers_every_hit_beyond_its_page_size(spark, slices):
     assert rows(hits) == sorted((str(n), f'{{"value": {n}}}') for n in range(250))
 
 
+def test_service_hits_pass_through_a_step(spark, tmp_path):
+    def doubled(hits):
+        return hits.where("value >= 100").select("id", (F.col("value") * 2).alias("twice"))
+
+    query, result_dir = terms_query("description", [["product"]]), str(tmp_path / "hits")
+    search_service(spark, scrolling_service(), "products", query, result_dir, doubled, tasks=2)
+    assert rows(spark.read.parquet(result_dir)) == [(str(n), 2.0 * n) for n in range(100, 250)]
+
+
 def test_a_partial_answer_fails_the_scan(spark):
     query = terms_query("description", [["product"]])
     with pytest.raises(PythonException, match="only a part"):

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.jobs.search import search
+from wakeline.jobs.search import search, search_service
 from wakeline.jobs.windows import count_clicks, measure_lag
 from wakeline.operators.envelopes import LOG_ORDER, TOPIC_ORDER
 from wakeline.operators.search import has_term
@@ -16,11 +16,19 @@ from wakeline.session import build_session
 from wakeline.sinks.bulk import HttpEndpoint
 from wakeline.sinks.files import write_table
 from wakeline.sinks.index import DocumentIndex
-from wakeline.sources.broker import stream_topic
-from wakeline.sources.captured import CUSTOMER_MAPPING, CUSTOMERS, PRODUCT_MAPPING, PRODUCTS
-from wakeline.sources.files import stream_table
-from wakeline.sources.service import HttpClient, scan_service, terms_query
-from wakeline.sources.tables import TOPIC_RECORD
+from wakeline.sources.broker import RECORDS_PER_BATCH, stream_topic
+from wakeline.sources.captured import (
+    CUSTOMER_MAPPING,
+    CUSTOMERS,
+    PRODUCT_MAPPING,
+    PRODUCTS,
+    CapturedTable,
+    product_images,
+)
+from wakeline.sources.database import read_source_table
+from wakeline.sources.files import read_table, stream_table
+from wakeline.sources.service import HttpClient, terms_query
+from wakeline.sources.tables import PRODUCT_ROWS, TOPIC_RECORD
 from wakeline.streaming.delivery import ServiceReplication
 from wakeline.streaming.progress import MeasuredReplication
 
@@ -36,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
-    if options.command == "replicate" and options.service:
+    if options.command == "replicate" and not options.index:
         if options.strict or options.order != "offset":
             parser.error("--strict and --order apply to --index only")
     spark = SparkSession.getActiveSession() or build_session(options.master)
@@ -45,28 +53,45 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _replicate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     table, mapping = _TABLES[options.table]
+    if options.index:
+        index, order = DocumentIndex(spark, options.index, mapping), _ORDERS[options.order]
+        job = MeasuredReplication(table, index, options.state, order, options.strict)
+    else:
+        endpoint = HttpEndpoint(options.service) if options.service else None
+        job = ServiceReplication(
+            spark, options.state, table, mapping, endpoint, requests_dir=options.requests
+        )
+    if options.snapshot:
+        job.load_snapshot(_snapshot(spark, options.snapshot, table))
     if options.brokers:
-        records = stream_topic(spark, options.brokers, options.source)
+        records = stream_topic(spark, options.brokers, options.source, options.batch_records)
     else:
         records = stream_table(spark, options.source, TOPIC_RECORD, spread=True)
-    if options.service:
-        endpoint = HttpEndpoint(options.service)
-        job = ServiceReplication(spark, options.state, table, mapping, endpoint)
-        job.start(records, options.every).awaitTermination()
-        return job.receipts.read().groupBy("outcome").count()
-    index = DocumentIndex(spark, options.index, mapping)
-    job = MeasuredReplication(table, index, options.state, _ORDERS[options.order], options.strict)
     job.start(records, options.every).awaitTermination()
-    return job.progress.read().orderBy("finished_at", ascending=False)
+    if options.index:
+        return job.progress.read().orderBy("finished_at", ascending=False)
+    return job.receipts.read().groupBy("outcome").count()
+
+
+def _snapshot(spark: SparkSession, location: str, table: CapturedTable) -> DataFrame:
+    """The table's rows as envelopes carry them, from Parquet files or from its database."""
+    if location.startswith("jdbc:"):
+        rows = read_source_table(spark, location, table, spark.sparkContext.defaultParallelism)
+    else:
+        rows = read_table(spark, location, PRODUCT_ROWS.schema if table is PRODUCTS else table.row)
+    return product_images(rows) if table is PRODUCTS else rows
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    mapping = _TABLES[options.table][1]
+    step = (lambda hits: hits.selectExpr(*options.select)) if options.select else None
     if options.service:
-        query = terms_query(options.field, options.any_of)
-        hits = scan_service(spark, HttpClient(options.service), options.index, query, options.tasks)
-        return write_table(hits, options.output)
+        client, query = HttpClient(options.service), terms_query(options.field, options.any_of)
+        return search_service(
+            spark, client, options.index, query, options.output, step, mapping, options.tasks
+        )
     clauses = [has_term(options.field, terms) for terms in options.any_of]
-    return search(spark, options.index, clauses, options.output, mapping=_TABLES[options.table][1])
+    return search(spark, options.index, clauses, options.output, step, mapping)
 
 
 def _count(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -110,9 +135,14 @@ def _parser() -> argparse.ArgumentParser:
     follow.set_defaults(run=_replicate)
     follow.add_argument("--source", required=True, help="topic files, or a topic with --brokers")
     follow.add_argument("--brokers", help="Kafka bootstrap servers")
+    follow.add_argument(
+        "--batch-records", type=int, default=RECORDS_PER_BATCH, help="the most in a Kafka batch"
+    )
+    follow.add_argument("--snapshot", help="the table's earlier rows: Parquet files or a JDBC URL")
     target = follow.add_mutually_exclusive_group(required=True)
     target.add_argument("--index", help="the folder of the stored index")
     target.add_argument("--service", help="the bulk URL of an outside search service")
+    target.add_argument("--requests", help="a folder that takes the bulk requests as files")
     follow.add_argument("--state", required=True, help="the folder for checkpoint and quarantine")
     follow.add_argument("--table", choices=_TABLES, default="products")
     follow.add_argument("--order", choices=_ORDERS, default="offset", help="which change is later")
@@ -128,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--table", choices=_TABLES, default="products")
     find.add_argument("--field", default="description", help="the text field to search")
     find.add_argument("--any-of", nargs="+", action="append", default=[], help="a clause's terms")
+    find.add_argument("--select", nargs="+", help="SQL expressions to pass each hit through")
 
     count = commands.add_parser("count", help="count clicks in fixed windows")
     count.set_defaults(run=_count)

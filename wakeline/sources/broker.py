@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A longer backlog is worked off in several batches, so that a failure costs one of them at most.
+RECORDS_PER_BATCH = 10_000_000
+
 
 def stream_topic(
-    spark: SparkSession, servers: str, topic: str, records_per_batch: int | None = None
+    spark: SparkSession, servers: str, topic: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Read a topic from its earliest offsets, in the same columns as a topic stored in files."""
     reader = (
@@ -15,9 +18,8 @@ def stream_topic(
         .option("startingOffsets", "earliest")
         # Splits a busy partition's offsets over several tasks.
         .option("minPartitions", spark.sparkContext.defaultParallelism)
+        .option("maxOffsetsPerTrigger", records_per_batch)
     )
-    if records_per_batch:
-        reader = reader.option("maxOffsetsPerTrigger", records_per_batch)
     return as_topic_records(reader.load())
 
 

@@ -5,20 +5,30 @@ from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from wakeline.sources.captured import CapturedTable
 
 
-def read_uuid_keyed(
-    spark: SparkSession, url: str, table: CapturedTable, tasks: int, properties: Mapping[str, str]
+def read_source_table(
+    spark: SparkSession,
+    url: str,
+    table: CapturedTable,
+    tasks: int,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a table keyed by random UUIDs, one range of its primary key per task.
+    """Read a table, one range of its primary key per task. A text key must be a random UUID.
 
-    Spark's own JDBC partitioning serves numeric keys, but cannot split a UUID column.
+    Times without a zone stay without one, so that the session's zone does not shift them.
     """
-    ranges = uuid_ranges(table.key, tasks)
     name = f"{table.namespace}.{table.name}"
-    return spark.read.jdbc(url, name, predicates=ranges, properties=dict(properties))
+    settings = {"preferTimestampNTZ": "true", **(properties or {})}
+    if table.row[table.key].dataType == StringType():
+        ranges = uuid_ranges(table.key, tasks)
+        return spark.read.jdbc(url, name, predicates=ranges, properties=settings)
+    extent = f"(SELECT min({table.key}) AS low, max({table.key}) AS high FROM {name}) extent"
+    low, high = spark.read.jdbc(url, extent, properties=settings).first()
+    return spark.read.jdbc(url, name, table.key, low or 0, high or 0, tasks, properties=settings)
 
 
 def uuid_ranges(key: str, count: int) -> list[str]:
