@@ -7,7 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_equals_sql, duckdb_records, rows
 from tests.odd_tables import land
+from tests.samples import at
+from tests.test_capture import assert_equals_a_replay
+from tests.test_delivery import assert_every_write_has_its_receipt
 from wakeline.plans.catalog import all_queries, equivalent_sql
+from wakeline.sinks.keyed import KeyedTable
 from wakeline.sinks.stored import StoredTable
 from wakeline.sources import tables
 from wakeline.streaming.replication import quarantine_table
@@ -18,15 +22,20 @@ STREAMED = {
     "apply_partial_updates": [tables.DOC_PATCHES],
     "archive_change_topic": [tables.PRODUCT_TOPIC],
     "assemble_transactions": [tables.SERVER_LOG],
+    "bootstrap_search_service": [tables.PRODUCT_TOPIC],
     "capture_and_route": [tables.SERVER_LOG],
+    "capture_then_replicate": [tables.SERVER_LOG],
     "change_rate_per_minute": [tables.PRODUCT_TOPIC],
     "change_stream_source": [tables.PRODUCT_TOPIC],
     "click_sessions": [tables.CLICK_LOG],
     "clicks_after_change": [tables.PRODUCT_TOPIC, tables.CLICK_LOG],
+    "closed_window_counts": [tables.CLICK_LOG],
     "deduplicate_click_stream": [tables.CLICK_LOG],
+    "live_order_documents": [tables.ORDER_CHANGES, tables.PRODUCT_TOPIC],
     "live_order_totals": [tables.ORDER_CHANGES],
     "maintain_term_index": [tables.PRODUCT_TOPIC],
     "percolate_changes": [tables.PRODUCT_TOPIC],
+    "redrive_rejected_records": [tables.PRODUCT_TOPIC],
     "replay_by_log_position": [tables.PRODUCT_TOPIC],
     "replicate_all_tables": [tables.SERVER_LOG],
     "replicate_customers": [tables.CUSTOMER_TOPIC],
@@ -37,10 +46,22 @@ STREAMED = {
     "two_writer_index": [tables.PRODUCT_TOPIC, tables.DOC_PATCHES],
     "write_audit": [tables.PRODUCT_TOPIC],
 }
+CHECKS_WITHOUT_SQL = {
+    "bootstrap_search_service": assert_every_write_has_its_receipt,
+    "capture_then_replicate": assert_equals_a_replay,
+}
 DELIVERIES = 3
 STOP = "stopped by the test"
 
 
+def part_of(table: list[tuple], delivery: int, name: str) -> list[tuple]:
+    """Rows come in any order, but for the one job that needs its clicks in arrival order."""
+    if name != "closed_window_counts":
+        return table[delivery::DELIVERIES]
+    size = len(table) // DELIVERIES + 1
+    return sorted(table, key=lambda click: click[-1])[delivery * size : (delivery + 1) * size]
+
+
 @pytest.fixture(scope="module")
 def fragile_folders():
     """While a folder is in this set, a job stops right after each write that it finishes there."""
@@ -49,12 +70,13 @@ def fragile_folders():
 
     def commit_and_stop(table, *arguments, **options):
         commit(table, *arguments, **options)
-        if Path(table.path).parent in folders:
+        if folders & set(Path(table.path).parents):
             raise InterruptedError(STOP)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "_commit", commit_and_stop)
         patch.setattr(StoredTable, "fold_at", 2)
+        patch.setattr(KeyedTable, "large_bytes", 0)
         yield folders
 
 
@@ -64,10 +86,10 @@ def runs(spark, odd_rows, fragile_folders, tmp_path_factory, run_ahead):
     root = tmp_path_factory.mktemp("restarts")
 
     def run_until_done(query, data_dir, work_dir):
-        for _ in range(10):
+        for _ in range(20):
             try:
                 return query(spark, str(data_dir), str(work_dir))
-            except StreamingQueryException as failure:
+            except (StreamingQueryException, InterruptedError) as failure:
                 assert STOP in str(failure)
         raise AssertionError("The job makes no progress")
 
@@ -77,12 +99,15 @@ def runs(spark, odd_rows, fragile_folders, tmp_path_factory, run_ahead):
             land(data_dir, table, odd_rows[table])
         for delivery in range(DELIVERIES):
             for table in STREAMED[name]:
-                land(data_dir, table, odd_rows[table][delivery::DELIVERIES])
+                land(data_dir, table, part_of(odd_rows[table], delivery, name))
             if delivery == 1:
                 fragile_folders.add(work_dir)
             result = run_until_done(QUERIES[name], data_dir, work_dir)
             fragile_folders.discard(work_dir)
-        assert_equals_sql(result, equivalent_sql(QUERIES[name]), data_dir)
+        if name in CHECKS_WITHOUT_SQL:
+            CHECKS_WITHOUT_SQL[name](result, data_dir, work_dir)
+        else:
+            assert_equals_sql(result, equivalent_sql(QUERIES[name]), data_dir)
         if name in SIDE_TABLE_CHECKS:
             SIDE_TABLE_CHECKS[name](spark, data_dir, str(work_dir))
 
@@ -114,3 +139,12 @@ SIDE_TABLE_CHECKS = {
 @pytest.mark.parametrize("name", STREAMED)
 def test_batches_and_stops_do_not_matter(runs, name):
     runs[frozenset([name])].result()
+
+
+def test_a_punctual_click_after_a_restart_still_counts(spark, tmp_path):
+    counts = []
+    for delivery in ([(10, 10), (63, 61)], [(59, 62)]):
+        land(tmp_path, tables.CLICK_LOG, [(1, "p", 1, "web", *map(at, pair)) for pair in delivery])
+        closed = QUERIES["closed_window_counts"](spark, str(tmp_path), str(tmp_path / "work"))
+        counts.append(rows(closed, "window_start", "click_count"))
+    assert counts == [[(at(0), 1)], [(at(0), 2)]]
