@@ -148,10 +148,11 @@ def _pairs(analyzed: DataFrame, forms: DataFrame, key: Sequence[str]) -> DataFra
     useful = held.join(F.broadcast(idle.limit(_IDLE_TERMS)), "term", "left_anti")
     candidates = tiled_join(useful, anchors, ["term"], key, ["form"], sizes)
 
-    # A document that holds several anchor terms is found by each of them. The first keeps it.
-    is_first = ~F.arrays_overlap("earlier_terms", "tokens")
     others_match = F.forall("others", lambda clause: F.arrays_overlap(clause, "tokens"))
-    return candidates.join(analyzed, list(key)).where(is_first & others_match)
+    matched = candidates.join(analyzed, list(key)).where(others_match)
+    # A document that holds several anchor terms is found by each of them. The join has brought
+    # these rows together already, so dropping them takes no further shuffle.
+    return matched.drop("term", "doc_count", "others").dropDuplicates([*key, "form"])
 
 
 def _rank_clauses(forms: DataFrame, doc_counts: DataFrame) -> DataFrame:
@@ -183,10 +184,9 @@ def _rank_clauses(forms: DataFrame, doc_counts: DataFrame) -> DataFrame:
 def _anchors(ranked: DataFrame) -> DataFrame:
     """One row per term of a form's rarest clause, with all that checking a candidate takes."""
     rarest, others = F.get("ranked", 0)["terms"], F.slice("ranked", 2, F.size("ranked"))
-    return ranked.select("*", F.posexplode(rarest).alias("place", "anchor")).select(
+    return ranked.select("*", F.explode(rarest).alias("anchor")).select(
         "form",
         "anchor.*",
-        F.slice(rarest["term"], 1, F.col("place")).alias("earlier_terms"),
         F.transform(others, lambda clause: clause["terms"]["term"]).alias("others"),
         F.flatten("ranked.terms").alias("known_terms"),
     )
