@@ -171,9 +171,18 @@ def window_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lags.select(*RECORD_ID, "broker_ts", "lag_ms")
 
 
-def window_close(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the counts per minute and product, each emitted when Spark's watermark passes it."""
-    clicks = CLICK_LOG.stream(spark, data_dir, bytes_per_batch=None)
+def window_close(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream the counts per minute and product, each emitted when Spark's watermark passes it.
+
+    Set `bytes_per_batch` if the files land in arrival order. Otherwise the watermark of one batch
+    would drop the punctual clicks of the next, so by default a backlog is one batch.
+    """
+    clicks = CLICK_LOG.stream(spark, data_dir, bytes_per_batch=bytes_per_batch)
     counts = windows.watermarked_counts(
         clicks, "event_ts", times.MINUTE, WATERMARK_DELAY, ["product_id"], "click_count"
     )
