@@ -79,7 +79,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     - `restriction`: From 0 (nothing found, or public domain) to 1 (all rights reserved). Tags are
       exact and so overrule notices. Among findings of one kind the strictest counts.
 
-    An empty or null text has no words and no findings.
+    An empty or null text has no words and no findings. Each row is scanned whole and on its own,
+    so repeated rows stay repeated and an empty table stays empty. Input columns of these four names
+    are replaced; all others pass through, nulls too.
     """
     families = {plain_words(phrase): family for phrase, family in notices.items()}
     matcher = PhraseMatcher({phrase: phrase for phrase in [*families, TAG]})

@@ -85,7 +85,9 @@ class QualityRules:
         their share of the characters of all distinct lines.
 
         The reasons are `too_short`, `repetitive` and `lost_text`, in that order. An empty or null
-        text has figures of 0 and is too short.
+        text has figures of 0 and is too short. A figure right at its limit passes. Each row is
+        judged whole and on its own, so repeated rows stay repeated and an empty table stays empty.
+        Input columns of the added names are replaced; all others pass through, nulls too.
         """
         counts = over_texts(whole_text(), _count_words, _WORD_COUNTS)
         lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(r"\S"))

@@ -56,7 +56,10 @@ class MinHash:
         return over_texts(text, compute, pa.binary())
 
     def with_fingerprints(self, docs: DataFrame) -> DataFrame:
-        """Add each document's `fingerprint`."""
+        """Add the `fingerprint` of each row's whole text, replacing any column of that name.
+
+        A null text counts as empty. Repeated rows stay repeated, and an empty table stays empty.
+        """
         return docs.withColumn("fingerprint", self.fingerprint(whole_text()))
 
     def likeness(self, left: Column, right: Column) -> Column:

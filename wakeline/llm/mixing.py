@@ -54,7 +54,9 @@ class Mixture:
             so many, everything that has weight is repeated `max_epochs` times.
 
     The result depends only on the rows and the seed. The repeats of a row are taken or left
-    together, and a null or negative token count is 0.
+    together, and a null or negative token count is 0. A document is never cut, however long it is.
+    A leaf without tokens gives nothing, and so does an empty table. An input column `epoch` is
+    replaced; all others pass through.
     """
 
     levels: Sequence[Level]

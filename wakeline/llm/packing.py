@@ -23,7 +23,8 @@ def cut_pieces(docs: DataFrame, ids: Column, capacity: int = SEQUENCE_TOKENS) ->
     """Give each document one row per piece, with `piece`, `start`, `length` and its `ids`.
 
     All pieces but the first are `capacity` long. Null or empty `ids` give no piece; an empty text
-    has its end id and so gives one.
+    has its end id and so gives one. Input columns of these four names are replaced; all others are
+    repeated on each piece.
     """
 
     def pieces_of(all_ids: Column) -> Column:
@@ -55,7 +56,9 @@ def pack_pieces(
 
     The pieces are dealt by row number to even groups, which are packed independently, so no value
     in the data can overload a task. Larger groups waste a little less. Repeated rows are placed
-    once each. A row whose length is null or not from 1 to `capacity` gets nulls.
+    once each, and pieces of equal length in the order of their rows. A row whose length is null or
+    not from 1 to `capacity` gets nulls, and an empty table stays empty. Input columns of the two
+    names are replaced; all others pass through, nulls too.
     """
     row = F.col("sequence_id")
     # A sequence is named after the row that opens it, so the groups need not agree on numbers.

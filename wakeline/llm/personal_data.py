@@ -60,7 +60,9 @@ class SpanClassifier:
 
         A span has its `kind`, its `start` and `end` in code points from 0, the end exclusive, and
         the classifier's `score`. Those that are `certain` by their form stay at any score. Spans of
-        different kinds may overlap.
+        different kinds may overlap. Each row is searched whole and on its own, so repeated rows
+        stay repeated and an empty table stays empty. An input column `spans` is replaced; all
+        others pass through, nulls too.
         """
         weights = F.create_map(*[F.lit(part) for entry in self.weights.items() for part in entry])
         certain_kinds = [kind.name for kind in self.kinds if kind.certain]

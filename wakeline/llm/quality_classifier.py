@@ -122,7 +122,12 @@ class QualityClassifier:
         return cls(ngrams, rule.weights(state))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add the `score`: how likely the label is 1. An empty text is scored by the bias alone."""
+        """Add the `score`: how likely the label is 1.
+
+        An empty or null text is scored by the bias alone. Only the whole text counts, so equal
+        texts tie, repeated rows stay repeated and an empty table stays empty. An input column
+        `score` is replaced; all others pass through, nulls too.
+        """
         ngrams, weights = self.ngrams, docs.sparkSession.sparkContext.broadcast(self.weights)
 
         def dot_products(texts: pa.Array) -> pa.Array:

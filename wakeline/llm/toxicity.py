@@ -105,7 +105,9 @@ class ToxicityLexicon:
         """Add `n_words`, the `hits` (`term`, `weight`, `count`), their `density` and the `score`.
 
         Further hits of one term count less and less. An empty or null text has density 0, and with
-        it the score of every text without hits.
+        it the score of every text without hits. Only the whole text counts, so equal texts tie,
+        repeated rows stay repeated and an empty table stays empty. Input columns of these four
+        names are replaced; all others pass through, nulls too.
         """
         # Values of None mark the exceptions.
         entries = [*((term, (term, float(weight))) for term, weight in self.terms.items())]
