@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but
-the last return the columns that they were given. The operators' docstrings tell what becomes of
-null ids and texts, repeated rows and empty tables; no stage fails on them.
+the last return the columns that they were given, whatever their names. Texts are read whole, a null
+text counts as empty but stays null, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +16,27 @@ from wakeline.llm.tokens import Vocabulary
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the lexicon, learned from the folder's labels, finds toxic."""
+    """Drop the documents that the lexicon, learned from the folder's labels, finds toxic.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     scored = presets.toxicity_lexicon(spark, sf_dir).score(_beside_rows(docs, "text"))
     return scored.where(~presets.TOXICITY.is_positive()).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    Repeated rows are copies, and so are all empty texts. A null id counts as the greatest.
+    """
     return LshForest().join(docs).first_of_each_class()
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the changed texts anew."""
+    """Replace personal data by the name of its kind, and count the changed texts anew.
+
+    Every row stays, and one without personal data is not altered at all.
+    """
     found = SpanClassifier.train(docs).find(_beside_rows(docs, "text"))
     changed = found.select("row", redacted(F.col("text"), F.col("spans")).alias("text"))
     row = F.col("row").withField("text", F.col("text"))
@@ -38,13 +47,16 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mix of domains, languages and sources. A document drawn twice is two rows."""
+    """Draw the mix of domains, languages and sources. A document drawn twice is two rows.
+
+    A null language or source is a group of its own, and repeated rows are drawn together.
+    """
     rows = _beside_rows(docs, "doc_id", "text", "lang", "source")
     return presets.mixture().mix(rows, Vocabulary().count(spark, whole_text())).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence."""
+    """Place every piece of every row in a sequence. Repeated rows and null ids are placed too."""
     return presets.packing_plan(docs)
 
 
