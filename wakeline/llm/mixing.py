@@ -96,17 +96,20 @@ class Mixture:
         path = F.col("path")
         weights = [level.weight(path[depth]) for depth, level in enumerate(self.levels)]
         supply = F.when(F.least(F.lit(1), *weights) > 0, F.col("tokens") * self.max_epochs)
-        nodes = leaves.agg((F.sum("tokens") * self.budget_share).alias("budget")).select(
-            F.array().cast("array<string>").alias("path"), "budget"
-        )
-        for depth, weight in enumerate(weights):
-            children = leaves.groupBy(F.slice(path, 1, depth + 1).alias("path")).agg(
-                F.sum(supply).alias("supply")
-            )
-            children = children.where("supply > 0").select(
-                "*", weight.alias("weight"), F.slice(path, 1, depth).alias("parent")
+
+        def level_nodes(depth: int) -> DataFrame:
+            nodes = leaves.groupBy(F.slice(path, 1, depth + 1).alias("path"))
+            return (
+                nodes.agg(F.sum(supply).alias("supply"))
+                .where("supply > 0")
+                .withColumns({"weight": weights[depth], "parent": F.slice(path, 1, depth)})
             )
-            nodes = _split(children.join(nodes.withColumnRenamed("path", "parent"), "parent"))
+
+        whole_budget = leaves.select(F.sum("tokens") * self.budget_share).scalar()
+        nodes = _split(level_nodes(0).withColumn("budget", whole_budget))
+        for depth in range(1, len(self.levels)):
+            parents = nodes.withColumnRenamed("path", "parent")
+            nodes = _split(level_nodes(depth).join(parents, "parent"))
         budget = F.round(F.zeroifnull("budget")).cast("bigint")
         return leaves.join(nodes, "path", "left").withColumn("budget", budget)
 
