@@ -4,7 +4,6 @@ A write is first committed to a staging table beside the published one. Its file
 into place, so a reader needs to know nothing about commits, and sees no row twice or half-written.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -26,7 +25,6 @@ class PublishedTable:
         self.path = path
         self.column = column
         self._staging = StoredTable(spark, f"{path}_staging", schema, [column])
-        self._staging.fold_at = math.inf
         self.schema = self._staging.schema
         touch(spark, f"{path}/_created")
 
@@ -58,7 +56,7 @@ class PublishedLedger(PublishedTable):
         """Publish the rows whose keys are new. After a stop, a second call does what is missing."""
         if not self._staging.has(label):
             with self._keys.unseen(rows) as fresh:
-                self._staging.append(fresh, label)
+                self._staging.replace(fresh, label)
         if not self._keys.has(label):
             self._keys.append(self._staging.written(label), label)
         staged = self._staging.folder_of(label)
@@ -77,7 +75,7 @@ class DailyTable(PublishedTable):
         stopped is simply started again.
         """
         label = new_label("run")
-        self._staging.append(rows.where(F.col(self.column) >= since.isoformat()), label)
+        self._staging.replace(rows.where(F.col(self.column) >= since.isoformat()), label)
         staged = self._staging.folder_of(label)
         new = set(self._folders(staged))
         # A year beyond 9999 is written with a plus, which sorts before the digits.

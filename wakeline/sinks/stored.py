@@ -50,7 +50,7 @@ class StoredTable:
         file_options: Options of the Parquet writer.
     """
 
-    fold_at: float = 16
+    fold_at = 16
     sealed_bytes: float = 1 << 30
     file_options: Mapping[str, object] = {}
 
