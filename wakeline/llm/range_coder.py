@@ -2,7 +2,7 @@
 
 Three predictions are mixed into one distribution for the next id: how often each id has occurred
 (order 0), what last followed the previous id (order 1), and what last followed the previous two
-(order 2). The weights of the mixture follow how often each order was right lately. Every block
+(order 2). The weights of the mixture are learned by online expectation-maximization. Every block
 starts with an empty model, so it can be read, and be damaged, without affecting another one.
 
 Coding is sequential within a block. Many blocks therefore advance side by side, one lane of each
@@ -20,7 +20,6 @@ from collections.abc import Sequence
 import numpy as np
 
 from wakeline.llm.tokens import ID_TYPE
-from wakeline.llm.words import distinct
 
 BLOCK_IDS = 4096
 
@@ -31,12 +30,15 @@ _CERTAIN = 1 << _PROBABILITY_BITS
 # The range has at most 56 bits. Whenever it falls to 24, one word of code is settled.
 _WORD_BITS, _FLOOR_BITS = 32, 24
 _WORD = np.dtype(">u4")
-_CONTEXT_BITS = 11
+_CONTEXT_BITS = 10
+_ENTRY = np.dtype([(name, np.uint16) for name in ("symbol", "slots_before", "slots", "follower")])
 # The order-0 distribution is brought up to date after so many ids.
 _RECOUNTS = frozenset({64, 256, 768, 1536, 2816})
-# With each id a weight loses 1/32, and gains if its order was right. The two stay below 31/32.
-_DECAY_BITS = 5
-_REWARD = np.int32((_CERTAIN - (_CERTAIN >> 5)) >> _DECAY_BITS)
+# With each id, a weight moves 1/32 of the way to its order's share of that id's probability. Shares
+# have 10 more bits while they are computed, and are scaled to leave order 0 a weight of its own.
+_STEP_BITS, _SHARE_BITS = np.int32(5), np.int32(10)
+_FULL_SHARE = np.int32((_CERTAIN - (_CERTAIN >> 5)) << _SHARE_BITS)
+_LEAST_WEIGHT = np.int32(_CERTAIN >> 8)
 
 
 class DamagedBlock(ValueError):
@@ -44,143 +46,164 @@ class DamagedBlock(ValueError):
 
 
 class _Model:
-    """The mixture of every lane. Symbols are numbered through the alphabets of all lanes."""
+    """The mixture of every lane.
 
-    def __init__(self, alphabet_sizes: np.ndarray, steps: int):
+    The tables are read at random places, so they are kept small: 16 bits for every number, and all
+    that is known of a symbol side by side in one `_ENTRY`.
+    """
+
+    def __init__(self, alphabet_sizes: np.ndarray, history: np.ndarray):
         lanes = len(alphabet_sizes)
-        self.first_symbol = (np.cumsum(alphabet_sizes) - alphabet_sizes).astype(np.int32)
-        self.history = np.empty((steps, lanes), np.int32)
+        self._history = history
         self._sizes = alphabet_sizes
-        self._counts = np.ones(alphabet_sizes.sum(), np.int32)
+        self._first_entry = np.cumsum(alphabet_sizes) - alphabet_sizes
+        self._entries = np.zeros(alphabet_sizes.sum(), _ENTRY)
+        self._entries["slots"] = 1
+        self._entries["symbol"] = self._within_lanes(self._entries["slots"])
         self._counted = self._seen = 0
         self._recount()
-        self._after_one = np.repeat(self.first_symbol, alphabet_sizes)
-        self._after_two = np.repeat(self.first_symbol, 1 << _CONTEXT_BITS)
+        self._after_one = self._entries["follower"]
+        self._after_two = np.zeros(lanes << _CONTEXT_BITS, np.uint16)
         self._lane_contexts = np.arange(lanes) << _CONTEXT_BITS
-        self._context_one, self._context_two = self.first_symbol, self._lane_contexts
-        self._previous = np.zeros(lanes, np.int32)
-        self._weight_one, self._weight_two = np.zeros((2, lanes), np.int32)
-        self._predict()
+        self._context_one, self._context_two = self._first_entry, self._lane_contexts
+        self._previous = np.zeros(lanes, np.uint16)
+        # These have a row for order 1 and a row for order 2.
+        self._guesses = np.zeros((2, lanes), np.uint16)
+        self._weights = np.zeros((2, lanes), np.int32)
+        self._mix()
+
+    def _within_lanes(self, sizes: np.ndarray) -> np.ndarray:
+        """The sum of the earlier sizes in each entry's lane. Sums across lanes may wrap around."""
+        before = np.cumsum(sizes, dtype=np.uint16) - sizes
+        return before - before[self._first_entry].repeat(self._sizes)
 
     def _recount(self) -> None:
         """Give each symbol one slot, and one more for each time it was seen."""
-        np.add.at(self._counts, self.history[self._counted : self._seen].ravel(), np.int32(1))
+        counts = self._entries["slots"].copy()
+        for symbols in self._history[self._counted : self._seen]:
+            np.add.at(counts, self._first_entry + symbols, np.uint16(1))
         self._counted = self._seen
-        self._slots_before = np.append(np.int32(0), np.cumsum(self._counts, dtype=np.int32))
-        self._first_slot = self._slots_before[self.first_symbol]
+        self._entries["slots"], self._entries["slots_before"] = counts, self._within_lanes(counts)
         self._slots = (self._sizes + self._seen).astype(np.int32)
+        self._first_slot = np.cumsum(self._slots) - self._slots
         self._slot_symbols = None
 
-    def _predict(self) -> None:
-        self._guess_one = self._after_one.take(self._context_one)
-        self._guess_two = self._after_two.take(self._context_two)
-        # An unknown context guesses the first symbol. It gets no say.
-        self._mass_one = self._weight_one * (self._guess_one != self.first_symbol)
-        self._mass_two = self._weight_two * (self._guess_two != self.first_symbol)
-        self._slot_mass = (_CERTAIN - self._mass_one - self._mass_two) // self._slots
+    def _mix(self) -> None:
+        # An unknown context guesses symbol 0, and gets no say.
+        self._masses = self._weights * self._guesses.astype(bool)
+        self._slot_mass = (_CERTAIN - self._masses[0] - self._masses[1]) // self._slots
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds a point. A guess's mass opens its symbol's interval."""
         if self._slot_symbols is None:
-            self._slot_symbols = np.arange(len(self._counts), dtype=np.int32).repeat(self._counts)
-        for guess, mass, masses_before in (
-            (self._guess_two, self._mass_two, self._mass_one * (self._guess_one < self._guess_two)),
-            (self._guess_one, self._mass_one, 0),
-        ):
-            start = (self._slots_before.take(guess) - self._first_slot) * self._slot_mass
-            point = np.maximum(point - mass, np.minimum(point, start + masses_before))
+            self._slot_symbols = self._entries["symbol"].repeat(self._entries["slots"])
+        guessed = self._entries.take(self._first_entry + self._guesses)
+        starts = guessed["slots_before"] * self._slot_mass
+        starts[1] += self._masses[0] * (self._guesses[0] < self._guesses[1])
+        for order in (1, 0):
+            point = np.maximum(point - self._masses[order], np.minimum(point, starts[order]))
         slot = np.minimum(point // self._slot_mass, self._slots - 1)
-        return self._slot_symbols.take(slot + self._first_slot)
+        return self._slot_symbols.take(self._first_slot + slot)
 
     def advance(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of a symbol's interval, and learn that it came."""
-        index = symbol.astype(np.intp)
-        slot = self._slots_before.take(index)
-        right_one, right_two = self._guess_one == symbol, self._guess_two == symbol
-        start = (slot - self._first_slot) * self._slot_mass
-        start += self._mass_one * (self._guess_one < symbol)
-        start += self._mass_two * (self._guess_two < symbol)
-        size = (self._slots_before[1:].take(index) - slot) * self._slot_mass
-        size += self._mass_one * right_one
-        size += self._mass_two * right_two
-
-        self._weight_one += _REWARD * (right_one > right_two) - (self._weight_one >> _DECAY_BITS)
-        self._weight_two += _REWARD * right_two - (self._weight_two >> _DECAY_BITS)
+        index = self._first_entry + symbol
+        entry = self._entries.take(index)
+        below = self._masses * (self._guesses < symbol)
+        own = self._masses * (self._guesses == symbol)
+        start = entry["slots_before"] * self._slot_mass + below[0] + below[1]
+        size = entry["slots"] * self._slot_mass + own[0] + own[1]
+
+        shares = own * (_FULL_SHARE // size) >> _SHARE_BITS
+        self._weights += (shares - self._weights + _LEAST_WEIGHT) >> _STEP_BITS
         self._after_one[self._context_one] = self._after_two[self._context_two] = symbol
-        place = symbol - self.first_symbol
-        pair = (self._previous * 1237 + place) & ((1 << _CONTEXT_BITS) - 1)
+        pair = (self._previous * 1237 + symbol) & ((1 << _CONTEXT_BITS) - 1)
         self._context_one, self._context_two = index, self._lane_contexts + pair
-        self._previous = place
-        self.history[self._seen] = symbol
+        self._guesses[0] = entry["follower"]
+        self._guesses[1] = self._after_two.take(self._context_two)
+        self._history[self._seen] = self._previous = symbol
         self._seen += 1
         if self._seen in _RECOUNTS:
             self._recount()
-        self._predict()
+        self._mix()
         return start, size
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Encode arrays of 1 to `BLOCK_IDS` ids. It is fastest with a thousand or more at once."""
-    alphabets = [distinct(ids) for ids in blocks]
-    lengths = np.array([len(ids) for ids in blocks])
-    model = _Model(np.array([len(alphabet) for alphabet in alphabets]), lengths.max())
-    symbol_of = np.zeros(max(int(alphabet[-1]) for alphabet in alphabets) + 1, np.int32)
-    model.history[:] = model.first_symbol
-    for lane, (ids, alphabet) in enumerate(zip(blocks, alphabets)):
-        symbol_of[alphabet] = model.first_symbol[lane] + np.arange(len(alphabet))
-        model.history[: len(ids), lane] = symbol_of.take(ids)
-
-    low, width = np.zeros(len(blocks), np.int64), _full_range(len(blocks))
-    words = np.zeros((lengths.max() + 1, len(blocks)), np.int64)
-    written = np.zeros(len(blocks), np.intp)
-    codes, ends = [b""] * len(blocks), set(lengths.tolist())
-    for coded, symbol in enumerate(model.history, 1):
+    lanes, lengths = len(blocks), np.array([len(ids) for ids in blocks])
+    alphabets, history = _as_symbols(blocks)
+    model = _Model(np.array([len(alphabet) for alphabet in alphabets]), history)
+    low, width = np.zeros(lanes, np.int64), _full_range(lanes)
+    # A lane's words lie `lanes` apart.
+    words, written = np.zeros(history.size, np.int64), np.arange(lanes)
+    codes, ends = [b""] * lanes, set(lengths.tolist())
+    for coded, symbol in enumerate(history, 1):
         start, size = model.advance(symbol)
         unit = width >> _PROBABILITY_BITS
         low += unit * start
         width = unit * size
-        narrow = np.flatnonzero(width < 1 << _FLOOR_BITS)
+        (narrow,) = (width < 1 << _FLOOR_BITS).nonzero()
         settled, places = low[narrow], written[narrow]
-        words[places, narrow] = settled >> _FLOOR_BITS
-        written[narrow] = places + 1
+        words[places], written[narrow] = settled >> _FLOOR_BITS, places + lanes
         low[narrow] = (settled & ((1 << _FLOOR_BITS) - 1)) << _WORD_BITS
         width[narrow] <<= _WORD_BITS
         for lane in np.flatnonzero(lengths == coded) if coded in ends else ():
-            codes[lane] = _closed(words[: written[lane], lane], low[lane])
+            codes[lane] = _closed(words[lane : written[lane] : lanes], low[lane])
     return list(map(_packed, blocks, alphabets, codes))
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     """Decode blocks to their ids, or raise `DamagedBlock`."""
     lengths, checksums, alphabets, codes = zip(*map(_unpacked, blocks))
-    model = _Model(np.array([len(alphabet) for alphabet in alphabets]), max(lengths))
+    history = np.empty((max(lengths), len(blocks)), np.uint16)
+    model = _Model(np.array([len(alphabet) for alphabet in alphabets]), history)
     # With one byte in front, the 56 bits that fill the range end at the border of a word.
     padded = [bytes(1) + code + bytes(7) for code in codes]
     words = np.frombuffer(b"".join(padded), _WORD).astype(np.uint32)
     read = np.cumsum([0, *map(len, padded[:-1])]) // _WORD.itemsize + 1
     above_low = words[read - 1].astype(np.int64) << _WORD_BITS | words[read]
     width = _full_range(len(blocks))
-    for _ in range(max(lengths)):
+    for _ in history:
         unit = width >> _PROBABILITY_BITS
         # The mask matters only to lanes that are damaged or past their end.
         point = (above_low // unit).astype(np.int32) & (_CERTAIN - 1)
         start, size = model.advance(model.symbol_at(point))
         above_low -= unit * start
         width = unit * size
-        narrow = np.flatnonzero(width < 1 << _FLOOR_BITS)
+        (narrow,) = (width < 1 << _FLOOR_BITS).nonzero()
         read[narrow] = places = read[narrow] + 1
         above_low[narrow] = above_low[narrow] << _WORD_BITS | words.take(places, mode="clip")
         width[narrow] <<= _WORD_BITS
 
-    decoded = [
-        alphabet.take(model.history[:length, lane] - model.first_symbol[lane])
-        for lane, (length, alphabet) in enumerate(zip(lengths, alphabets))
-    ]
+    lanes = zip(alphabets, _transposed(history), lengths)
+    decoded = [alphabet.take(symbols[:length]) for alphabet, symbols, length in lanes]
     if tuple(map(zlib.crc32, decoded)) != checksums:
         raise DamagedBlock("A block's ids do not match its checksum")
     return decoded
 
 
+def _as_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each block's alphabet, and its symbols in a column that is filled up with zeros."""
+    symbol_of = np.zeros(max(int(ids.max()) for ids in blocks) + 1, np.uint16)
+    alphabets, symbols = [], np.zeros((len(blocks), max(map(len, blocks))), np.uint16)
+    for ids, row in zip(blocks, symbols):
+        ids, occurs = ids.astype(np.intp), np.zeros(len(symbol_of), bool)
+        occurs[ids] = True
+        alphabets.append(alphabet := occurs.nonzero()[0])
+        symbol_of[alphabet] = np.arange(len(alphabet), dtype=np.uint16)
+        row[: len(ids)] = symbol_of.take(ids)
+    return alphabets, _transposed(symbols)
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """Copy in strips that stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for at in range(0, len(matrix), 64):
+        result[:, at : at + 64] = matrix[at : at + 64].T
+    return result
+
+
 def _full_range(lanes: int) -> np.ndarray:
     return np.full(lanes, 1 << (_WORD_BITS + _FLOOR_BITS), np.int64)
 

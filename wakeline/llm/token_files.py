@@ -50,18 +50,14 @@ class _Segment(NamedTuple):
 def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary = Vocabulary()) -> None:
     """Encode all texts into a new token folder.
 
-    Null ids come first, and rows of one id are all written, in the order of their texts' hashes.
-    There are as many shards as shuffle partitions at most. Copies of one row may span several.
+    Null ids come first. Rows of one id are all written, in no particular order, and may span
+    several shards. There are as many shards as shuffle partitions at most.
     """
-    order = ["doc_id", "text_hash", "row"]
     rows = docs.select(
-        F.col("doc_id").cast("bigint"),
-        "text",
-        F.xxhash64("text").alias("text_hash"),
-        F.monotonically_increasing_id().alias("row"),
+        F.col("doc_id").cast("bigint"), "text", F.monotonically_increasing_id().alias("row")
     )
-    shards = rows.repartitionByRange(shuffle_partitions(docs.sparkSession), *order)
-    texts = shards.sortWithinPartitions(*order).select("doc_id", whole_text().alias("text"))
+    shards = rows.repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id", "row")
+    texts = shards.sortWithinPartitions("doc_id", "row").withColumn("text", whole_text())
     # One function does both steps, as each function of a task takes a Python process of its own.
     compress = partial(_compress, encode=vocabulary.encoder(docs.sparkSession))
     segments = texts.mapInArrow(compress, _SEGMENT).withColumn("shard", F.spark_partition_id())

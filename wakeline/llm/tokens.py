@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wakeline.llm.corpus import cut_bytes, flat_bytes, over_texts
 
@@ -78,6 +79,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(json.loads(definition))
+        self._unsplit = _without_splitting(self._tokenizer)
         all_ids = range(self._tokenizer.get_vocab_size())
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(n) or "") for n in all_ids])
         self._memory_bytes = memory_bytes
@@ -87,7 +89,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         if not self._by_word:
-            ids = [self._library_ids([text]).tobytes() for text in texts.to_pylist()]
+            ids = [_library_ids(self._tokenizer, [text]).tobytes() for text in texts.to_pylist()]
             return pa.array(ids, pa.binary())
         data, text_borders = flat_bytes(texts)
         is_border = np.append(data <= max(_WORD_STOPS), True)
@@ -99,15 +101,26 @@ class Encoder:
         return cut_bytes(ids, id_borders[np.searchsorted(borders, text_borders)])
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, numbers = numbered.dictionary, numbered.indices[known:]
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._tokenized(self._words[known:])])
-        found = self._ids.take(numbers)
-
-        earlier_uses = np.pad(0.9 * self._uses, (0, len(self._words) - known))
-        self._uses = earlier_uses + np.bincount(numbers.to_numpy(), minlength=len(self._words))
+        numbered = words.dictionary_encode()
+        wanted, numbers = numbered.dictionary, numbered.indices.to_numpy()
+        # The known words are the many, so they are looked for among the wanted and not vice versa.
+        among_wanted = pc.index_in(self._words, wanted).fill_null(-1).to_numpy()
+        (known,) = (among_wanted >= 0).nonzero()
+        places = np.full(len(wanted), -1)
+        places[among_wanted[known]] = known
+        (new,) = (places < 0).nonzero()
+        spelled = wanted.take(new).cast(pa.string())
+        is_plain = np.array(pc.match_substring_regex(spelled, _PLAIN_WORD), bool)
+        for part, tokenizer in ((new[is_plain], self._unsplit), (new[~is_plain], self._tokenizer)):
+            if len(part):
+                ids = self._tokenized(wanted.take(part), tokenizer)
+                places[part] = len(self._words) + np.arange(len(part))
+                self._words = pa.concat_arrays([self._words, wanted.take(part)])
+                self._ids = pa.concat_arrays([self._ids, ids])
+        found = self._ids.take(places).take(numbers)
+
+        self._uses = np.pad(0.9 * self._uses, (0, len(new)))
+        self._uses[places] += np.bincount(numbers)
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             dropped = len(self._words) // 4
             kept = np.argpartition(self._uses, dropped)[dropped + 1 :]
@@ -115,26 +128,36 @@ class Encoder:
             self._uses = self._uses[kept]
         return found
 
-    def _tokenized(self, words: pa.Array) -> pa.Array:
+    def _tokenized(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
         """Encode runs of words as one text, which is faster, and cut the ids by their widths."""
         data, borders = flat_bytes(words)
         opens_run = ~_ends_word(data, borders[:-1])
         opens_run[::256] = True
         runs = cut_bytes(data, borders[np.append(opens_run, True)])
-        ids = self._library_ids(runs.cast(pa.string()).to_pylist())
+        ids = _library_ids(tokenizer, runs.cast(pa.string()).to_pylist())
         ids_before = np.searchsorted(np.cumsum(self._token_bytes[ids]), borders, side="right")
         return cut_bytes(ids, ids_before * ID_TYPE.itemsize)
 
-    def _library_ids(self, texts: list[str]) -> np.ndarray:
-        encode = self._tokenizer.encode_batch_fast
-        ids = (encode([text], add_special_tokens=False)[0].ids for text in texts)
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE)
+
+def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
+    ids = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE)
+
+
+def _without_splitting(tokenizer: Tokenizer) -> Tokenizer:
+    """Splitting is half the work. Plain words need none, unless a token could span two of them."""
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    blank = unsplit.pre_tokenizer.pre_tokenize_str(" ")[0][0]
+    spanning = [id for token, id in tokenizer.get_vocab().items() if blank in token[1:]]
+    return unsplit if all(tokenizer.decode([id]).isspace() for id in spanning) else tokenizer
 
 
 def _byte_set(values) -> np.ndarray:
     return np.isin(np.arange(256), list(values))
 
 
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _BLANKS, _MARKS = b" \t\r\n", b",."
 _WORD_STOPS = _BLANKS + _MARKS
 _IS_BLANK, _IS_MARK = _byte_set(_BLANKS), _byte_set(_MARKS)
@@ -166,6 +189,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         and not definition["model"].get("dropout")
         and all(
             token["content"].isascii()
+            and not token["content"].isalpha()
             and set(token["content"].encode()).isdisjoint(_WORD_STOPS)
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
