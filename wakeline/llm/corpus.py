@@ -47,13 +47,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Like `materialized`, and the shuffles that led to the table leave the disks at once."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialized(rows)
+        return materialized(rows, scratch)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
@@ -76,9 +76,10 @@ def over_texts(
 
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts or binary values into runs that exceed `slice_bytes` by one value at most."""
-    sizes = pc.binary_length(values).to_numpy()
-    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // slice_bytes
+    """Cut texts or binary values into even runs of about `slice_bytes`. No value is cut."""
+    sizes = pc.binary_length(values).to_numpy().astype(np.int64)
+    runs = max(round(sizes.sum() / slice_bytes), 1)
+    run = (np.cumsum(sizes) - sizes) // (sizes.sum() // runs + 1)
     borders = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(values)]
     return map(slice, borders, borders[1:])
 

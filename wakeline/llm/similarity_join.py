@@ -13,7 +13,7 @@ copies means comparing them all. That work is spread evenly and needs bounded me
 """
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Protocol
 
 import numpy as np
@@ -60,6 +60,7 @@ class SimilarityJoin:
 
     Args:
         block_texts, block_shingles: The most of each that a block holds on average.
+        scratch: A `scratch_folder` for the working tables. Results must be stored before it ends.
     """
 
     def __init__(
@@ -70,12 +71,14 @@ class SimilarityJoin:
         block_texts: int = 768,
         block_shingles: int = 500_000,
         max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+        scratch: str | None = None,
     ):
         if len(hashing.bucket_fields) > 64:
             raise ValueError("A signature has at most 64 buckets")
         self._docs, self._hashing, self._threshold = docs, hashing, threshold
         self._block_share = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / block_texts))
         self._max_broadcast_keys = max_broadcast_keys
+        self._stored = partial(stored, scratch=scratch)
 
     def classes(self) -> DataFrame:
         """One row per document.
@@ -130,7 +133,7 @@ class SimilarityJoin:
         sketches = self._docs.select(
             _row_key().alias("row"), over_texts(whole_text(), sketch, _SKETCH).alias("sketch")
         )
-        return stored(sketches.select("row", "sketch.*"))
+        return self._stored(sketches.select("row", "sketch.*"))
 
     @cached_property
     def _nodes(self) -> DataFrame:
@@ -138,7 +141,7 @@ class SimilarityJoin:
         nodes = self._sketches.groupBy("digest", "n_shingles", "signature").agg(
             F.min("row").alias("node"), F.count("*").alias("copies")
         )
-        return stored(nodes.withColumn("number", F.monotonically_increasing_id()))
+        return self._stored(nodes.withColumn("number", F.monotonically_increasing_id()))
 
     @cached_property
     def _residents(self) -> DataFrame:
@@ -146,12 +149,12 @@ class SimilarityJoin:
         keys = [_bucket_key(field) for field in self._hashing.bucket_fields]
         entries = self._nodes.select("number", F.posexplode(F.array(keys)).alias("field", "bucket"))
         buckets = entries.groupBy("bucket").agg(F.min("number").alias("least"), _size())
-        shared = _joined(entries, stored(buckets.where("size > 1")), "bucket", "number")
+        shared = _joined(entries, self._stored(buckets.where("size > 1")), "bucket", "number")
         # A node has one row per field at most. A bucket goes to the least node two steps away.
         reach = F.min("least").over(Window.partitionBy("number"))
-        shared = stored(shared.select("number", "field", "bucket", reach.alias("reach")))
+        shared = self._stored(shared.select("number", "field", "bucket", reach.alias("reach")))
         homes = shared.groupBy("bucket").agg(F.min("reach").alias("neighborhood"), _size())
-        return stored(
+        return self._stored(
             _joined(shared, homes, "bucket", "number")
             .groupBy("neighborhood", "number")
             .agg(F.bit_or(F.expr("shiftleft(1L, field)")).alias("fields"))
@@ -200,9 +203,10 @@ class SimilarityJoin:
             edges = pa.table({"left": nodes, "right": roots, "partners": partners})
             return edges.filter(partners > 0)
 
-        edges = stored(self._searched(summarized, f"left {_ROW}, right {_ROW}, partners bigint"))
+        columns = f"left {_ROW}, right {_ROW}, partners bigint"
+        edges = self._stored(self._searched(summarized, columns))
         partners = edges.groupBy("left").sum("partners").toDF("node", "partners")
-        return stored(
+        return self._stored(
             self._nodes.join(partners, "node", "left")
             .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("partners"))
             .where("n_links > 0")
