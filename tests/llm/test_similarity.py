@@ -61,7 +61,7 @@ def crowded_corpus() -> list[tuple]:
 @pytest.mark.parametrize(
     ("join", "options"),
     [
-        (LshForest().join, {"block_texts": 9, "block_shingles": 5000, "max_broadcast_keys": 0}),
+        (LshForest().join, {"block_texts": 9, "block_bytes": 30_000, "max_broadcast_keys": 0}),
         (MinHash().near_duplicates, {}),
     ],
     ids=["forest in small tiles", "bands"],

@@ -12,6 +12,7 @@ Only step 4 can grow faster than the input: counting the links within a group of
 copies means comparing them all. That work is spread evenly and needs bounded memory.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from typing import Protocol
@@ -27,12 +28,14 @@ from wakeline.llm.tiles import Links, Tile
 from wakeline.llm.words import Hashes, shingle_sets
 from wakeline.operators.graph import connected_components
 from wakeline.operators.joins import salted_join
+from wakeline.session import shuffle_partitions
 
 # So many 8-byte keys may be broadcast to keep texts that are not needed out of a shuffle.
 MAX_BROADCAST_KEYS = 4_000_000
 
+_SMALL_BLOCK = 100
 _ROW = "struct<has_no_id: boolean, doc_id: bigint, text_hash: bigint>"
-_SKETCH = pa.struct({"digest": pa.binary(), "n_shingles": pa.int64(), "signature": pa.binary()})
+_SKETCH = pa.struct({"digest": pa.binary(), "signature": pa.binary()})
 
 
 class Hashing(Protocol):
@@ -59,7 +62,7 @@ class SimilarityJoin:
     documents is the one with the least `doc_id`; null ids come last, and a hash breaks ties.
 
     Args:
-        block_texts, block_shingles: The most of each that a block holds on average.
+        block_texts, block_bytes: The most of each that a block holds on average.
         scratch: A `scratch_folder` for the working tables. Results must be stored before it ends.
     """
 
@@ -69,14 +72,14 @@ class SimilarityJoin:
         hashing: Hashing,
         threshold: float,
         block_texts: int = 768,
-        block_shingles: int = 500_000,
+        block_bytes: int = 4 << 20,
         max_broadcast_keys: int = MAX_BROADCAST_KEYS,
         scratch: str | None = None,
     ):
         if len(hashing.bucket_fields) > 64:
             raise ValueError("A signature has at most 64 buckets")
         self._docs, self._hashing, self._threshold = docs, hashing, threshold
-        self._block_share = F.greatest(F.col("n_shingles") / block_shingles, F.lit(1 / block_texts))
+        self._block_share = F.greatest(F.col("bytes") / block_bytes, F.lit(1 / block_texts))
         self._max_broadcast_keys = max_broadcast_keys
         self._stored = partial(stored, scratch=scratch)
 
@@ -128,18 +131,20 @@ class SimilarityJoin:
             sizes = np.array([len(found) for found in sets])
             digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
             signatures = row_bytes(hashing.signatures(Hashes(np.concatenate(sets), sizes)))
-            return pa.StructArray.from_arrays([digests, sizes, signatures], fields=list(_SKETCH))
+            return pa.StructArray.from_arrays([digests, signatures], fields=list(_SKETCH))
 
         sketches = self._docs.select(
-            _row_key().alias("row"), over_texts(whole_text(), sketch, _SKETCH).alias("sketch")
+            _row_key().alias("row"),
+            F.octet_length(whole_text()).alias("bytes"),
+            over_texts(whole_text(), sketch, _SKETCH).alias("sketch"),
         )
-        return self._stored(sketches.select("row", "sketch.*"))
+        return self._stored(sketches.select("row", "bytes", "sketch.*"))
 
     @cached_property
     def _nodes(self) -> DataFrame:
         """One row per shingle set. `node` is its first row, and `number` a short name for that."""
-        nodes = self._sketches.groupBy("digest", "n_shingles", "signature").agg(
-            F.min("row").alias("node"), F.count("*").alias("copies")
+        nodes = self._sketches.groupBy("digest", "signature").agg(
+            F.min("row").alias("node"), F.count("*").alias("copies"), F.max("bytes").alias("bytes")
         )
         return self._stored(nodes.withColumn("number", F.monotonically_increasing_id()))
 
@@ -169,9 +174,7 @@ class SimilarityJoin:
             tile = Tile(rows, hashing.bucket_fields, hashing.shingle_words, threshold)
             return report(tile, hashing.search(tile))
 
-        sizes = self._residents.groupBy("neighborhood").agg(
-            F.ceil(F.sum(F.least(self._block_share, F.lit(1)))).alias("blocks"), _size()
-        )
+        sizes = self._residents.groupBy("neighborhood").agg(self._blocks().alias("blocks"), _size())
         residents = _joined(self._residents, sizes, "neighborhood", "number")
         tiled = (
             residents.join(self._texts_of(self._residents), "node")
@@ -186,6 +189,12 @@ class SimilarityJoin:
         tiles = tiled.groupBy("neighborhood", "left_block", "right_block")
         return tiles.applyInArrow(search, columns)
 
+    def _blocks(self) -> Column:
+        """As many as memory needs, or more and smaller ones until every task has a tile."""
+        for_memory = F.ceil(F.sum(F.least(self._block_share, F.lit(1))))
+        for_all_tasks = F.lit(math.isqrt(2 * shuffle_partitions(self._docs.sparkSession)))
+        return F.greatest(for_memory, F.least(F.floor(F.count("*") / _SMALL_BLOCK), for_all_tasks))
+
     def _texts_of(self, nodes: DataFrame) -> DataFrame:
         texts = self._docs.select(_row_key().alias("node"), whole_text().alias("text"))
         if nodes.count() <= self._max_broadcast_keys:
