@@ -25,20 +25,26 @@ BLOCK_IDS = 4096
 
 _HEADER = "<HHI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_PROBABILITY_BITS = 20
-_CERTAIN = 1 << _PROBABILITY_BITS
-# The range has at most 56 bits. Whenever it falls to 24, one word of code is settled.
-_WORD_BITS, _FLOOR_BITS = 32, 24
 _WORD = np.dtype(">u4")
-_CONTEXT_BITS = 10
 _ENTRY = np.dtype([(name, np.uint16) for name in ("symbol", "slots_before", "slots", "follower")])
+_CONTEXTS = 2048
+# So many lanes or steps at a time stay in the processor's cache.
+_STRIP = 32
 # The order-0 distribution is brought up to date after so many ids.
 _RECOUNTS = frozenset({64, 256, 768, 1536, 2816})
+
+# NumPy would convert a plain number anew in each of the many small operations that use these.
+_PROBABILITY_BITS = np.array(20)
+_CERTAIN = np.array(1 << _PROBABILITY_BITS, np.int32)
+# The range has at most 56 bits. Whenever it falls to 24, one word of code is settled.
+_WORD_BITS, _FLOOR_BITS = np.array(32), np.array(24)
+_FLOOR_MASK = np.array((1 << _FLOOR_BITS) - 1)
+_PAIR_FACTOR, _CONTEXT_MASK = np.array(1237, np.uint16), np.array(_CONTEXTS - 1, np.uint16)
 # With each id, a weight moves 1/32 of the way to its order's share of that id's probability. Shares
-# have 10 more bits while they are computed, and are scaled to leave order 0 a weight of its own.
-_STEP_BITS, _SHARE_BITS = np.int32(5), np.int32(10)
-_FULL_SHARE = np.int32((_CERTAIN - (_CERTAIN >> 5)) << _SHARE_BITS)
-_LEAST_WEIGHT = np.int32(_CERTAIN >> 8)
+# have 10 more bits while they are computed, and are scaled so that every order keeps some weight.
+_STEP_BITS, _SHARE_BITS = np.array(5, np.int32), np.array(10, np.int32)
+_FULL_SHARE = np.array((_CERTAIN - (_CERTAIN >> 5)) << _SHARE_BITS)
+_LEAST_WEIGHT = np.array(_CERTAIN >> 8)
 
 
 class DamagedBlock(ValueError):
@@ -48,23 +54,22 @@ class DamagedBlock(ValueError):
 class _Model:
     """The mixture of every lane.
 
-    The tables are read at random places, so they are kept small: 16 bits for every number, and all
-    that is known of a symbol side by side in one `_ENTRY`.
+    The tables are read at random places, so they are kept small, at 16 bits for every number, and
+    all that is known of a symbol lies side by side in one `_ENTRY`.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray, history: np.ndarray):
-        lanes = len(alphabet_sizes)
+        lanes, symbols = len(alphabet_sizes), alphabet_sizes.sum()
         self._history = history
         self._sizes = alphabet_sizes
         self._first_entry = np.cumsum(alphabet_sizes) - alphabet_sizes
-        self._entries = np.zeros(alphabet_sizes.sum(), _ENTRY)
-        self._entries["slots"] = 1
-        self._entries["symbol"] = self._within_lanes(self._entries["slots"])
+        self._counts, self._entries = np.ones(symbols, np.uint16), np.zeros(symbols, _ENTRY)
+        self._entries["symbol"] = self._earlier_in_lane(self._counts)
         self._counted = self._seen = 0
         self._recount()
         self._after_one = self._entries["follower"]
-        self._after_two = np.zeros(lanes << _CONTEXT_BITS, np.uint16)
-        self._lane_contexts = np.arange(lanes) << _CONTEXT_BITS
+        self._after_two = np.zeros(lanes * _CONTEXTS, np.uint16)
+        self._lane_contexts = np.arange(lanes) * _CONTEXTS
         self._context_one, self._context_two = self._first_entry, self._lane_contexts
         self._previous = np.zeros(lanes, np.uint16)
         # These have a row for order 1 and a row for order 2.
@@ -72,41 +77,21 @@ class _Model:
         self._weights = np.zeros((2, lanes), np.int32)
         self._mix()
 
-    def _within_lanes(self, sizes: np.ndarray) -> np.ndarray:
-        """The sum of the earlier sizes in each entry's lane. Sums across lanes may wrap around."""
-        before = np.cumsum(sizes, dtype=np.uint16) - sizes
-        return before - before[self._first_entry].repeat(self._sizes)
-
-    def _recount(self) -> None:
-        """Give each symbol one slot, and one more for each time it was seen."""
-        counts = self._entries["slots"].copy()
-        for symbols in self._history[self._counted : self._seen]:
-            np.add.at(counts, self._first_entry + symbols, np.uint16(1))
-        self._counted = self._seen
-        self._entries["slots"], self._entries["slots_before"] = counts, self._within_lanes(counts)
-        self._slots = (self._sizes + self._seen).astype(np.int32)
-        self._first_slot = np.cumsum(self._slots) - self._slots
-        self._slot_symbols = None
-
-    def _mix(self) -> None:
-        # An unknown context guesses symbol 0, and gets no say.
-        self._masses = self._weights * self._guesses.astype(bool)
-        self._slot_mass = (_CERTAIN - self._masses[0] - self._masses[1]) // self._slots
-
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds a point. A guess's mass opens its symbol's interval."""
         if self._slot_symbols is None:
-            self._slot_symbols = self._entries["symbol"].repeat(self._entries["slots"])
-        guessed = self._entries.take(self._first_entry + self._guesses)
-        starts = guessed["slots_before"] * self._slot_mass
+            self._slot_symbols = self._entries["symbol"].repeat(self._counts)
+        guessed = self._first_entry + self._guesses.astype(np.intp)
+        starts = self._slots_before.take(guessed).astype(np.int32) * self._slot_mass
         starts[1] += self._masses[0] * (self._guesses[0] < self._guesses[1])
         for order in (1, 0):
             point = np.maximum(point - self._masses[order], np.minimum(point, starts[order]))
-        slot = np.minimum(point // self._slot_mass, self._slots - 1)
-        return self._slot_symbols.take(self._first_slot + slot)
+        slot = np.minimum(self._first_slot + point // self._slot_mass, self._last_slot)
+        return self._slot_symbols.take(slot)
 
     def advance(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of a symbol's interval, and learn that it came."""
+        self._after_one[self._context_one] = self._after_two[self._context_two] = symbol
         index = self._first_entry + symbol
         entry = self._entries.take(index)
         below = self._masses * (self._guesses < symbol)
@@ -116,8 +101,7 @@ class _Model:
 
         shares = own * (_FULL_SHARE // size) >> _SHARE_BITS
         self._weights += (shares - self._weights + _LEAST_WEIGHT) >> _STEP_BITS
-        self._after_one[self._context_one] = self._after_two[self._context_two] = symbol
-        pair = (self._previous * 1237 + symbol) & ((1 << _CONTEXT_BITS) - 1)
+        pair = (self._previous * _PAIR_FACTOR + symbol) & _CONTEXT_MASK
         self._context_one, self._context_two = index, self._lane_contexts + pair
         self._guesses[0] = entry["follower"]
         self._guesses[1] = self._after_two.take(self._context_two)
@@ -128,6 +112,31 @@ class _Model:
         self._mix()
         return start, size
 
+    def _mix(self) -> None:
+        # An unknown context guesses symbol 0, and gets no say.
+        self._masses = self._weights * self._guesses.astype(bool)
+        self._slot_mass = (_CERTAIN - self._masses[0] - self._masses[1]) // self._slots
+
+    def _recount(self) -> None:
+        """Give each symbol one slot, and one more for each time it was seen."""
+        for lane in range(0, len(self._sizes), _STRIP):
+            first = self._first_entry[lane : lane + _STRIP]
+            symbols = self._history[self._counted : self._seen, lane : lane + _STRIP]
+            seen = np.bincount((symbols + (first - first[0])).ravel()).astype(np.uint16)
+            self._counts[first[0] : first[0] + len(seen)] += seen
+        self._counted = self._seen
+        self._slots_before = self._earlier_in_lane(self._counts)
+        self._entries["slots_before"], self._entries["slots"] = self._slots_before, self._counts
+        self._slots = (self._sizes + self._seen).astype(np.int32)
+        self._last_slot = np.cumsum(self._slots, dtype=np.int32) - 1
+        self._first_slot = self._last_slot + 1 - self._slots
+        self._slot_symbols = None
+
+    def _earlier_in_lane(self, counts: np.ndarray) -> np.ndarray:
+        """The summed counts of the symbols before each one. Sums across lanes may wrap around."""
+        before = np.cumsum(counts, dtype=np.uint16) - counts
+        return before - before[self._first_entry].repeat(self._sizes)
+
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     """Encode arrays of 1 to `BLOCK_IDS` ids. It is fastest with a thousand or more at once."""
@@ -143,10 +152,10 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
         unit = width >> _PROBABILITY_BITS
         low += unit * start
         width = unit * size
-        (narrow,) = (width < 1 << _FLOOR_BITS).nonzero()
+        (narrow,) = (width <= _FLOOR_MASK).nonzero()
         settled, places = low[narrow], written[narrow]
         words[places], written[narrow] = settled >> _FLOOR_BITS, places + lanes
-        low[narrow] = (settled & ((1 << _FLOOR_BITS) - 1)) << _WORD_BITS
+        low[narrow] = (settled & _FLOOR_MASK) << _WORD_BITS
         width[narrow] <<= _WORD_BITS
         for lane in np.flatnonzero(lengths == coded) if coded in ends else ():
             codes[lane] = _closed(words[lane : written[lane] : lanes], low[lane])
@@ -164,14 +173,15 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     read = np.cumsum([0, *map(len, padded[:-1])]) // _WORD.itemsize + 1
     above_low = words[read - 1].astype(np.int64) << _WORD_BITS | words[read]
     width = _full_range(len(blocks))
+    # Only a lane that is damaged or past its end can point beyond this.
+    last_point = np.array(_CERTAIN - 1)
     for _ in history:
         unit = width >> _PROBABILITY_BITS
-        # The mask matters only to lanes that are damaged or past their end.
-        point = (above_low // unit).astype(np.int32) & (_CERTAIN - 1)
+        point = (above_low // unit).astype(np.int32) & last_point
         start, size = model.advance(model.symbol_at(point))
         above_low -= unit * start
         width = unit * size
-        (narrow,) = (width < 1 << _FLOOR_BITS).nonzero()
+        (narrow,) = (width <= _FLOOR_MASK).nonzero()
         read[narrow] = places = read[narrow] + 1
         above_low[narrow] = above_low[narrow] << _WORD_BITS | words.take(places, mode="clip")
         width[narrow] <<= _WORD_BITS
@@ -187,20 +197,21 @@ def _as_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndar
     """Each block's alphabet, and its symbols in a column that is filled up with zeros."""
     symbol_of = np.zeros(max(int(ids.max()) for ids in blocks) + 1, np.uint16)
     alphabets, symbols = [], np.zeros((len(blocks), max(map(len, blocks))), np.uint16)
+    places = np.arange(BLOCK_IDS, dtype=np.uint16)
     for ids, row in zip(blocks, symbols):
-        ids, occurs = ids.astype(np.intp), np.zeros(len(symbol_of), bool)
-        occurs[ids] = True
-        alphabets.append(alphabet := occurs.nonzero()[0])
-        symbol_of[alphabet] = np.arange(len(alphabet), dtype=np.uint16)
+        # Of the places at which an id occurs, exactly one is left in the table.
+        ids, own = ids.astype(np.intp), places[: len(ids)]
+        symbol_of[ids] = own
+        alphabets.append(alphabet := np.sort(ids.compress(symbol_of.take(ids) == own)))
+        symbol_of[alphabet] = places[: len(alphabet)]
         row[: len(ids)] = symbol_of.take(ids)
     return alphabets, _transposed(symbols)
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:
-    """Copy in strips that stay in the processor's cache."""
     result = np.empty(matrix.shape[::-1], matrix.dtype)
-    for at in range(0, len(matrix), 64):
-        result[:, at : at + 64] = matrix[at : at + 64].T
+    for at in range(0, len(matrix), _STRIP):
+        result[:, at : at + _STRIP] = matrix[at : at + _STRIP].T
     return result
 
 
@@ -214,7 +225,7 @@ def _closed(words: np.ndarray, low: int) -> bytes:
     digits, carries = (
         int.from_bytes(part.astype(_WORD).tobytes(), "big") for part in (words, words >> _WORD_BITS)
     )
-    return (digits + (carries << _WORD_BITS)).to_bytes(_WORD.itemsize * len(words), "big")
+    return (digits + (carries << int(_WORD_BITS))).to_bytes(_WORD.itemsize * len(words), "big")
 
 
 def _packed(ids: np.ndarray, alphabet: np.ndarray, code: bytes) -> bytes:

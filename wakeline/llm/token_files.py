@@ -51,7 +51,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary = Voc
     """Encode all texts into a new token folder.
 
     Null ids come first. Rows of one id are all written, in no particular order, and may span
-    several shards. There are as many shards as shuffle partitions at most.
+    several shards; if there can be such rows, pass a stored table, which a retried task reads in
+    the same order. There are as many shards as shuffle partitions at most. An empty or null text is
+    its end id alone, an empty table gives an empty folder, and other columns are ignored.
     """
     rows = docs.select(
         F.col("doc_id").cast("bigint"), "text", F.monotonically_increasing_id().alias("row")

@@ -91,14 +91,9 @@ class Encoder:
         if not self._by_word:
             ids = [_library_ids(self._tokenizer, [text]).tobytes() for text in texts.to_pylist()]
             return pa.array(ids, pa.binary())
-        data, text_borders = flat_bytes(texts)
-        is_border = np.append(data <= max(_WORD_STOPS), True)
-        stops = np.flatnonzero(is_border[:-1])
-        is_border[stops] = _ends_word(data, stops)
-        is_border[text_borders] = True
-        borders = np.flatnonzero(is_border)
-        ids, id_borders = flat_bytes(self._looked_up(cut_bytes(data, borders)))
-        return cut_bytes(ids, id_borders[np.searchsorted(borders, text_borders)])
+        words, words_before_text = _split(texts)
+        ids, borders = flat_bytes(self._looked_up(words))
+        return cut_bytes(ids, borders[words_before_text])
 
     def _looked_up(self, words: pa.Array) -> pa.Array:
         numbered = words.dictionary_encode()
@@ -111,12 +106,11 @@ class Encoder:
         (new,) = (places < 0).nonzero()
         spelled = wanted.take(new).cast(pa.string())
         is_plain = np.array(pc.match_substring_regex(spelled, _PLAIN_WORD), bool)
-        for part, tokenizer in ((new[is_plain], self._unsplit), (new[~is_plain], self._tokenizer)):
-            if len(part):
-                ids = self._tokenized(wanted.take(part), tokenizer)
-                places[part] = len(self._words) + np.arange(len(part))
-                self._words = pa.concat_arrays([self._words, wanted.take(part)])
-                self._ids = pa.concat_arrays([self._ids, ids])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        plain, others = wanted.take(new[is_plain]), wanted.take(new[~is_plain])
+        new_ids = [self._tokenized(plain, self._unsplit), self._tokenized(others, self._tokenizer)]
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         found = self._ids.take(places).take(numbers)
 
         self._uses = np.pad(0.9 * self._uses, (0, len(new)))
@@ -139,6 +133,17 @@ class Encoder:
         return cut_bytes(ids, ids_before * ID_TYPE.itemsize)
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where words end. Also returns how many words precede each text's border."""
+    data, text_borders = flat_bytes(texts)
+    is_border = np.append(data <= max(_WORD_STOPS), True)
+    stops = np.flatnonzero(is_border[:-1])
+    is_border[stops] = _ends_word(data, stops)
+    is_border[text_borders] = True
+    borders = np.flatnonzero(is_border)
+    return cut_bytes(data, borders), np.searchsorted(borders, text_borders)
+
+
 def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
     ids = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
     return np.fromiter(chain.from_iterable(ids), ID_TYPE)
