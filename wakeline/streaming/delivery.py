@@ -94,7 +94,8 @@ class ServiceReplication(StreamJob):
         # Each step comes before those that it was derived from, so a retry derives the same.
         if not self.receipts.has(batch.label):
             with (
-                self.receipts.unseen(self._writes(changes)) as writes,
+                self.receipts.unseen(self._writes(changes)) as unseen,
+                cached(unseen) as writes,
                 cached(self._due(writes)) as due,
             ):
                 others = without_keys(writes, due.select(*_WRITE_ID))
