@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.corpus import flat_bytes, over_texts, row_bytes, whole_text
+from wakeline.llm.corpus import let, over_texts, row_bytes, whole_text
 from wakeline.llm.similarity_join import SimilarityJoin
 from wakeline.llm.tiles import Links, Tile
 from wakeline.llm.words import MIXER, Hashes, shingle_hashes
@@ -64,17 +64,15 @@ class MinHash:
 
     def likeness(self, left: Column, right: Column) -> Column:
         """Estimate the Jaccard similarity from two fingerprints. It is null if either is."""
-        size = self.bands * self.band_rows
+        size, width = self.bands * self.band_rows, F.lit(_VALUE.itemsize)
+        starts = F.sequence(F.lit(1), width * size, width)
 
-        def unpacked(fingerprints: pa.Array) -> np.ndarray:
-            data, _ = flat_bytes(fingerprints.fill_null(bytes(size * _VALUE.itemsize)))
-            return data.view(_VALUE).reshape(-1, size)
+        def agreement(pair: Column) -> Column:
+            ours, theirs = pair[0], pair[1]
+            equal = F.filter(starts, lambda at: ours.substr(at, width) == theirs.substr(at, width))
+            return F.when(ours.isNotNull() & theirs.isNotNull(), F.size(equal) / size)
 
-        @F.arrow_udf("double")
-        def agreement(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-            return pa.array((unpacked(ours) == unpacked(theirs)).mean(axis=1))
-
-        return F.when(left.isNotNull() & right.isNotNull(), agreement(left, right))
+        return let(F.array(left, right), agreement)
 
     def near_duplicates(self, docs: DataFrame, threshold: float = 0.8, **options) -> SimilarityJoin:
         """Join the documents that share a band, and verify their exact Jaccard similarity."""
