@@ -38,8 +38,8 @@ ODD_TEXTS = [
     " \n\t ",
     "x",
     "two  words\r\n",
-    "\x00 ﻿   \x85 é́ 🔧 霧棚灯。 İ ß",
-    "it's <|endoftext|> we'll,, 10.50 ,x\n\n\n y 　 é. à è ×, ",
+    "\x00 \ufeff\u00a0\u2003 \x85 é\u0301 🔧 霧棚灯。 İ ß",
+    "it's <|endoftext|> we'll,, 10.50 ,x\n\n\n y \u3000 é. à è ×, ",
     "7" * 30_000,
     "a" * 30_000,
     prose(40_000, 1),

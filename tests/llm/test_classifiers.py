@@ -107,7 +107,7 @@ def test_disguises_are_seen_through_and_exceptions_are_kept(spark):
     expected = {
         "You IDIOT!": ["idiot"],
         "1d10t, $tup!d, 1o5er and a$$ho1e": ["asshole", "idiot", "loser", "stupid"],
-        "іdіоt ｍｏｒｏｎ sc​um dum̶b": ["dumb", "idiot", "moron", "scum"],
+        "іdіоt ｍｏｒｏｎ sc\u200bum dum\u0336b": ["dumb", "idiot", "moron", "scum"],
         "shut\n  up$$$ “jerk”": ["jerk", "shut up"],
         "An idiot-proof cure for pond scum.": [],
         "A knee jerk by that jerk": ["jerk"],

@@ -43,7 +43,7 @@ def test_the_report_equals_a_plain_search(spark, corpus_dir, texts):
 def test_notices_among_marks_and_look_alikes(spark, tmp_path):
     words = "CC by MIT license Apache licenses émit mİt 4 SPDX identifier OR".split()
     words += ["GNU General\nPublic", "license"]
-    gaps, draw = [" ", " ", " ", "-", "\n", "_", " ", " (", ": ", ""], random.Random(3)
+    gaps, draw = [" ", " ", " ", "-", "\n", "_", "\u00a0", " (", ": ", ""], random.Random(3)
     made = [
         (number, "".join(draw.choice(words) + draw.choice(gaps) for _ in range(number)))
         for number in range(300)

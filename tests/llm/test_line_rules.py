@@ -35,7 +35,7 @@ def test_the_figures_equal_plain_counting(spark, corpus_dir, texts):
 
 
 def test_figures_of_texts_full_of_repeats_and_unusual_blanks(spark, tmp_path):
-    parts, draw = ["a ", "a ", "a ", "a\n", "é#\x0b", "\r\n", " ", "\x1c🔧 "], random.Random(9)
+    parts, draw = ["a ", "a ", "a ", "a\n", "é#\x0b", "\r\n", "\u00a0", "\x1c🔧 "], random.Random(9)
     made = [(number, "".join(draw.choices(parts, k=number))) for number in range(300)]
     land(tmp_path, DOCUMENTS, full_rows(made))
     assert_equals_plain_counting(quality_rule_report(spark, str(tmp_path)), made)

@@ -102,13 +102,13 @@ def test_overlapping_spans_are_redacted_as_one(spark):
         return [{"kind": "x", "start": start, "end": end} for start, end in ranges]
 
     given = [
-        (1, "﻿🔧cdefg﻿ij", spans((4, 7), (2, 5), (3, 4), (9, 10))),
+        (1, "\ufeff🔧cdefg\ufeffij", spans((4, 7), (2, 5), (3, 4), (9, 10))),
         (2, "abcd", spans((0, 2), (2, 4))),
         (3, None, spans()),
     ]
     schema = "n int, text string, spans array<struct<kind: string, start: int, end: int>>"
     result = frame(spark, given, schema).withColumn("text", redacted(F.col("text"), F.col("spans")))
-    assert rows(result, "n", "text") == [(1, "﻿🔧[X]﻿i[X]"), (2, "[X][X]"), (3, None)]
+    assert rows(result, "n", "text") == [(1, "\ufeff🔧[X]\ufeffi[X]"), (2, "[X][X]"), (3, None)]
 
 
 def test_agreement_alone_tells_good_labelers_from_poor_ones():

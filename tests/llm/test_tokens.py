@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.samples import ODD_TEXTS, tokenizer, vocabulary_file
 from wakeline.llm.tokens import DEFAULT_VOCABULARY, ID_TYPE, Encoder
 
-PARTS = [*" \t\r\n,.'!0aZéèà×…。霧🔧\x00\x1c\x85\xa0  　", "'s", "ll", "<|endoftext|>"]
+PARTS = [*" \t\r\n,.'!0aZéèà×…。霧🔧\x00\x1c\x85\xa0\u2003\u2028\u3000", "'s", "ll", "<|endoftext|>"]
 
 
 @cache

@@ -31,6 +31,14 @@ BOILERPLATE = (
 _SENTENCE_END = r"""[.!?…।؟]["'”’»)\]]*+(?:\s|$)|[。！？]"""
 _SEPARATOR = "[|»›•·]"
 _REPEATED_MARKS = "[!?][!?]++"
+_SYMBOL = f"[{re.escape(SYMBOLS)}]"
+
+_WORD_COUNTS = pa.struct(
+    dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_repeat_words"], pa.int64())
+)
+# A byte counts as a character of a word unless it is a blank or continues a UTF-8 sequence.
+_OPENS_WORD_CHAR = np.array([chr(byte) not in BLANKS and byte >> 6 != 2 for byte in range(256)])
+_IS_SYMBOL = np.array([chr(byte) in SYMBOLS for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -70,7 +78,7 @@ class QualityRules:
             .when(is_boilerplate, "boilerplate")
             .when(
                 ~line.rlike(_SENTENCE_END)
-                | crowded_by(_any_of(SYMBOLS), self.max_symbols_per_word)
+                | crowded_by(_SYMBOL, self.max_symbols_per_word)
                 | crowded_by(_REPEATED_MARKS, self.max_repeated_marks_per_word),
                 "punctuation",
             )
@@ -120,18 +128,6 @@ class QualityRules:
         return let(F.transform(F.array_distinct(lines), judged), summary)
 
 
-_WORD_COUNTS = pa.struct(
-    dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_repeat_words"], pa.int64())
-)
-# A byte counts as a character of a word unless it is a blank or continues a UTF-8 sequence.
-_OPENS_WORD_CHAR = np.array([chr(byte) not in BLANKS and byte >> 6 != 2 for byte in range(256)])
-_IS_SYMBOL = np.array([chr(byte) in SYMBOLS for byte in range(256)])
-
-
-def _any_of(characters: str) -> str:
-    return f"[{re.escape(characters)}]"
-
-
 def _count_words(texts: pa.Array) -> pa.Array:
     data, borders = flat_bytes(texts)
     characters, symbols = (
