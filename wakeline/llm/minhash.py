@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.corpus import let, over_texts, row_bytes, whole_text
+from wakeline.llm.corpus import let, row_bytes, slices, whole_text
 from wakeline.llm.similarity_join import SimilarityJoin
 from wakeline.llm.tiles import Links, Tile
 from wakeline.llm.words import MIXER, Hashes, shingle_hashes
@@ -50,10 +50,13 @@ class MinHash:
     def fingerprint(self, text: Column) -> Column:
         """The fingerprint of a text that is not null, as a binary value."""
 
-        def compute(texts: pa.Array) -> pa.Array:
-            return row_bytes(self._least(shingle_hashes(texts, self.shingle_words)))
+        # Unlike with `over_texts`, Spark runs several of these in one Python process.
+        @F.arrow_udf("binary")
+        def fingerprints(texts: pa.Array) -> pa.Array:
+            parts = (shingle_hashes(texts[part], self.shingle_words) for part in slices(texts))
+            return pa.concat_arrays([row_bytes(self._least(shingles)) for shingles in parts])
 
-        return over_texts(text, compute, pa.binary())
+        return fingerprints(text)
 
     def with_fingerprints(self, docs: DataFrame) -> DataFrame:
         """Add the `fingerprint` of each row's whole text, replacing any column of that name.
