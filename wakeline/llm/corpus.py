@@ -66,11 +66,16 @@ def over_texts(
 ) -> Column:
     """Apply a function from an array of texts to an array of results of the type `returns`.
 
-    It is given about `slice_bytes` of whole texts at a time, which bounds its working memory.
+    It is given about `slice_bytes` of whole texts at a time, and each result is handed on at once.
+    That bounds the working memory.
     """
 
-    def compute_in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
+    def compute_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts, slice_bytes):
+                yield compute(texts[part])
+            # A worker outlives its task, and would otherwise keep the most that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute_in_slices, from_arrow_type(returns))(text)
 

@@ -24,6 +24,9 @@ ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TEXT_BYTES_AT_ONCE = 8 << 20
 
+# A column shares its executor with whatever else a job does, and so takes less memory.
+_COLUMN_SLICE_BYTES = 3 << 20
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -39,7 +42,7 @@ class Vocabulary:
 
     def ids(self, spark: SparkSession, text: Column) -> Column:
         """The ids of a text that is not null, with the end id."""
-        return over_texts(text, self.encoder(spark), pa.binary(), TEXT_BYTES_AT_ONCE)
+        return over_texts(text, self.encoder(spark), pa.binary(), _COLUMN_SLICE_BYTES)
 
     def count(self, spark: SparkSession, text: Column) -> Column:
         """The number of those ids."""
@@ -48,7 +51,7 @@ class Vocabulary:
         def count_ids(texts: pa.Array) -> pa.Array:
             return pc.divide(pc.binary_length(encode(texts)).cast(pa.int64()), ID_TYPE.itemsize)
 
-        return over_texts(text, count_ids, pa.int64(), TEXT_BYTES_AT_ONCE)
+        return over_texts(text, count_ids, pa.int64(), _COLUMN_SLICE_BYTES)
 
     def encoder(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
         """`ids` as a function for tasks. Give it about `TEXT_BYTES_AT_ONCE` of texts."""
